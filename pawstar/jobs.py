@@ -63,18 +63,23 @@ rating_sales_corr = _mart("rating_sales_corr")
 from pawstar.plans import batch as B  # noqa: E402
 from pawstar.plans.raw import type_raw_sales  # noqa: E402
 from pawstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER  # noqa: E402
-from pawstar.session import scratch_path  # noqa: E402
+from pawstar.session import scratch_path, spread  # noqa: E402
+
+
+def raw_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The raw sale text table, spread for row-wise typing."""
+    return spread(open_warehouse(spark, warehouse).read("mock_sales"))
 
 
 def load_raw_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """The typed raw sales table: one row per raw line, line id as ``source_id``."""
-    return type_raw_sales(open_warehouse(spark, warehouse).read("mock_sales"))
+    return type_raw_sales(raw_sales(spark, warehouse))
 
 
 def _insert_job(spec):
     def job(spark: SparkSession, warehouse: str) -> DataFrame:
         wh = open_warehouse(spark, warehouse)
-        raw = type_raw_sales(wh.read("mock_sales"))
+        raw = type_raw_sales(raw_sales(spark, warehouse))
         return B.new_members_for(raw, wh.read(spec.table, dimension_ddl(spec)), spec)
 
     job.__name__ = f"insert_new_{spec.name}s"
@@ -92,7 +97,7 @@ insert_new_suppliers = _insert_job(SUPPLIER)
 def load_facts_batch(spark: SparkSession, warehouse: str) -> DataFrame:
     """Facts for every raw row against the stored star plus this run's new members."""
     wh = open_warehouse(spark, warehouse)
-    return B.plan_batch(wh.read("mock_sales"), B.star_inputs(wh)).facts
+    return B.plan_batch(raw_sales(spark, warehouse), B.star_inputs(wh)).facts
 
 
 def _scratch_warehouse(spark: SparkSession, label: str, base: str | None) -> Warehouse:
@@ -102,7 +107,7 @@ def _scratch_warehouse(spark: SparkSession, label: str, base: str | None) -> War
 
 def initial_star_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """First load of the raw rows into an empty star; row count per star table."""
-    raw = open_warehouse(spark, warehouse).read("mock_sales")
+    raw = raw_sales(spark, warehouse)
     target = _scratch_warehouse(spark, "initial-star", None)
     counts = B.load_star(raw, target, "initial")
     return B.counts_frame(spark, counts, "table_name", "row_count")
@@ -110,7 +115,7 @@ def initial_star_load(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def batch_load_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """A whole batch run on top of the stored star; rows written per table."""
-    raw = open_warehouse(spark, warehouse).read("mock_sales")
+    raw = raw_sales(spark, warehouse)
     target = _scratch_warehouse(spark, "batch-run", warehouse)
     counts = B.run_batch(raw, target, "run-1")
     return B.counts_frame(spark, counts, "table_name", "rows_written")
@@ -121,3 +126,77 @@ def refresh_marts(spark: SparkSession, warehouse: str) -> DataFrame:
     target = _scratch_warehouse(spark, "marts", warehouse)
     counts = B.refresh_marts(target, "overwrite")
     return B.counts_frame(spark, counts, "mart_name", "row_count")
+
+
+# ---------------------------------------------------------------- stream loads
+from pawstar.sources.stream import read_message_files  # noqa: E402
+from pawstar.streaming import events as E  # noqa: E402
+from pawstar.streaming import job as SJ  # noqa: E402
+from pawstar.streaming import upserts as U  # noqa: E402
+
+
+def publish_sales_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every raw row as one JSON message of strings, numbered in source order."""
+    return E.encode_events(raw_sales(spark, warehouse))
+
+
+def _messages(spark: SparkSession, warehouse: str) -> DataFrame:
+    return spread(open_warehouse(spark, warehouse).read("sales_messages"))
+
+
+def decode_sales_messages(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Payloads decoded into the 50 text fields; undecodable ones kept whole."""
+    decoded = E.decode_events(_messages(spark, warehouse))
+    return decoded.select("msg_offset", "corrupt_payload", *E.MESSAGE_FIELDS)
+
+
+def clean_sales_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Accepted messages with the stream cleaning rules and defaults applied."""
+    return E.accepted(E.classified_messages(_messages(spark, warehouse))).select(*E.cleaned_columns())
+
+
+def event_status(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per message: OK or REJECTED, with the reason for a skip or rejection."""
+    return E.prepare_messages(_messages(spark, warehouse)).select("msg_offset", "status", "reason")
+
+
+def _stream_events(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Accepted, cleaned messages, written once so that the wide decoding
+    projection runs a single time per job."""
+    return U.accepted_events(_messages(spark, warehouse))
+
+
+def _upsert_job(spec):
+    def job(spark: SparkSession, warehouse: str) -> DataFrame:
+        wh = open_warehouse(spark, warehouse)
+        final, _ = U.upsert_dimension(_stream_events(spark, warehouse), wh.read(spec.table, dimension_ddl(spec)), spec)
+        return final
+
+    job.__name__ = f"upsert_{spec.name}s_stream"
+    job.__doc__ = f"The {spec.name} dimension after last-arrival-wins upserts from all messages."
+    return job
+
+
+upsert_customers_stream = _upsert_job(CUSTOMER)
+upsert_sellers_stream = _upsert_job(SELLER)
+upsert_products_stream = _upsert_job(PRODUCT)
+upsert_stores_stream = _upsert_job(STORE)
+upsert_suppliers_stream = _upsert_job(SUPPLIER)
+
+
+def load_facts_stream(spark: SparkSession, warehouse: str) -> DataFrame:
+    """New facts from accepted, dated messages, ids from the upserted dimensions."""
+    wh = open_warehouse(spark, warehouse)
+    return U.apply_events(_stream_events(spark, warehouse), B.star_inputs(wh))["facts"]
+
+
+def stream_star_load(spark: SparkSession, warehouse: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run the continuous load over the message table as a stream, to the end
+    of the available messages; row count per star table and rejects."""
+    target = _scratch_warehouse(spark, "stream-star", warehouse)
+    source = read_message_files(spark, open_warehouse(spark, warehouse).path("sales_messages"), files_per_batch)
+    query = SJ.run_stream(source, target, scratch_path(spark, "stream-checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return SJ.counts_frame(spark, SJ.star_counts(target))

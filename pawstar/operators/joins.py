@@ -7,7 +7,8 @@ buyer may own a large share of all sales).  The dimension's size is counted
 first: a dimension under ``broadcast_rows`` rows is broadcast (no shuffle of
 the fact side at all); a larger one is joined with the fact side salted
 over ``salt_buckets`` buckets and the dimension replicated into each, so no
-single key lands in one task.
+single key lands in one task.  The (id, key) projection is written once, so
+the size check and the join read the same rows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.session import materialize
+
 BROADCAST_ROWS = 250_000
 SALT_BUCKETS = 32
 
@@ -37,7 +40,7 @@ def lookup_id(
     columns are hashed.  ``dim`` must hold each key at most once.
     """
     key = list(key)
-    ids = dim.select(F.col(id_col), *key).where(F.col(id_col).isNotNull())
+    ids = materialize(dim.select(F.col(id_col), *key).where(F.col(id_col).isNotNull()), "lookup")
     if ids.count() <= broadcast_rows:
         return rows.join(F.broadcast(ids), key, "left")
     salt = spread if spread is not None else F.xxhash64(*[F.col(c) for c in rows.columns])

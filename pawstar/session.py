@@ -59,3 +59,16 @@ def materialize(df: DataFrame, label: str = "cut") -> DataFrame:
     path = scratch_path(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow input over the cluster before row-wise work.
+
+    A few large files can scan as fewer partitions than there are cores;
+    only then are the rows redistributed.  A wide scan is left alone, so at
+    scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

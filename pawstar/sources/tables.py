@@ -82,6 +82,26 @@ class Warehouse:
             out = out.select(*wanted)
         return out
 
+    def read_versions(self, name: str, schema: str, before: str | None = None) -> DataFrame:
+        """Rows with their ``load_id`` ('' for base rows), keeping only loads
+        that sort before ``before`` when it is given."""
+        parts = []
+        if self.base is not None and self.base.has(name):
+            parts.append(self.base.read(name, schema).withColumn(LOAD_COLUMN, F.lit("")))
+        if path_exists(self.spark, self.path(name)):
+            own = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+            own = own.withColumn(LOAD_COLUMN, F.col(LOAD_COLUMN).cast("string"))
+            if before is not None:
+                own = own.where(F.col(LOAD_COLUMN) < F.lit(before))
+            parts.append(own)
+        wanted = [f.split()[0] for f in schema.split(",")] + [LOAD_COLUMN]
+        if not parts:
+            return self.spark.createDataFrame([], f"{schema}, {LOAD_COLUMN} string")
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra, allowMissingColumns=True)
+        return out.select(*wanted)
+
     def load_done(self, name: str, load_id: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load_id}/_SUCCESS")
 
