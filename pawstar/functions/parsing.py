@@ -48,11 +48,9 @@ def batch_int(c: str | Column) -> Column:
     return F.when(text.rlike(_INT_TEXT), whole.try_cast("int"))
 
 
-def batch_long(c: str | Column) -> Column:
-    """The int rule with a 64-bit result, used for line ids."""
-    text = strip_space(_as_text(c))
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(_INT_TEXT), whole.try_cast("bigint"))
+def line_id(c: str | Column) -> Column:
+    """A raw line id: the int rule, as a bigint."""
+    return batch_int(c).cast("bigint")
 
 
 def batch_double(c: str | Column) -> Column:

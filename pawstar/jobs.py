@@ -15,6 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pawstar.plans import marts as M
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, ddl, dimension_ddl
 from pawstar.sources.tables import Warehouse
+from pawstar.plans import batch as B
+from pawstar.plans import checks as C
+from pawstar.plans import quality as Q
+from pawstar.plans import strict as S
+from pawstar.plans.raw import type_raw_sales
+from pawstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
+from pawstar.session import scratch_path, spread
+from pawstar.sources.stream import read_message_files
+from pawstar.streaming import events as E
+from pawstar.streaming import job as SJ
+from pawstar.streaming import upserts as U
 
 
 def open_warehouse(spark: SparkSession, warehouse: str) -> Warehouse:
@@ -60,11 +71,6 @@ rating_sales_corr = _mart("rating_sales_corr")
 
 
 # ---------------------------------------------------------------- batch loads
-from pawstar.plans import batch as B  # noqa: E402
-from pawstar.plans.raw import type_raw_sales  # noqa: E402
-from pawstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER  # noqa: E402
-from pawstar.session import scratch_path, spread  # noqa: E402
-
 
 def raw_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """The raw sale text table, spread for row-wise typing."""
@@ -129,11 +135,6 @@ def refresh_marts(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- stream loads
-from pawstar.sources.stream import read_message_files  # noqa: E402
-from pawstar.streaming import events as E  # noqa: E402
-from pawstar.streaming import job as SJ  # noqa: E402
-from pawstar.streaming import upserts as U  # noqa: E402
-
 
 def publish_sales_events(spark: SparkSession, warehouse: str) -> DataFrame:
     """Every raw row as one JSON message of strings, numbered in source order."""
@@ -200,3 +201,99 @@ def stream_star_load(spark: SparkSession, warehouse: str, files_per_batch: int |
     if query.exception() is not None:
         raise query.exception()
     return SJ.counts_frame(spark, SJ.star_counts(target))
+
+
+# ---------------------------------------------------------------- strict profile
+def strict_load_violations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Constraint violations a strict load of the raw rows would raise, per table, rule and column."""
+    return S.strict_load_violations(type_raw_sales(raw_sales(spark, warehouse)))
+
+
+def strict_fact_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Strict facts: exact key lookups against the stored dimensions, no defaults."""
+    star = read_star(spark, warehouse)
+    return S.strict_facts(type_raw_sales(raw_sales(spark, warehouse), keep_text=True), star)
+
+
+def star_constraint_violations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every row of the stored star that breaks a key, not-NULL, foreign-key or length constraint."""
+    return S.star_constraint_violations(read_star(spark, warehouse))
+
+
+def strict_star_load(spark: SparkSession, warehouse: str) -> DataFrame:
+    """All-or-nothing load of the raw rows into an empty star; what each statement loaded."""
+    raw = type_raw_sales(raw_sales(spark, warehouse), keep_text=True)
+    target = _scratch_warehouse(spark, "strict-star", None)
+    failed = {r["table_name"] for r in S.strict_load_violations(raw).select("table_name").distinct().collect()}
+    loaded = {}
+    for spec in DIMENSIONS:
+        ok = spec.table not in failed
+        members = S.strict_members(raw, spec) if ok else spark.createDataFrame([], dimension_ddl(spec))
+        target.append(spec.table, members, "strict")
+        loaded[spec.table] = ok
+    star = B.star_inputs(target)
+    target.append("fact_sales", S.strict_facts(raw, star), "strict")
+    loaded["fact_sales"] = True
+    after = B.star_inputs(target)
+    rows = [(name, loaded[name], after[name].count()) for name in loaded]
+    return spark.createDataFrame(rows, "table_name string, loaded boolean, row_count bigint")
+
+
+# ---------------------------------------------------------------- data quality
+def raw_quality_profile(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per raw column: NULL, blank, padded, untypable and over-long value counts."""
+    return Q.raw_quality_profile(raw_sales(spark, warehouse))
+
+
+def raw_bad_values(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Quarantine list: one row per raw value that cannot be typed."""
+    return Q.raw_bad_values(raw_sales(spark, warehouse))
+
+
+def natural_key_conflicts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Natural keys whose raw rows disagree on attributes."""
+    return Q.natural_key_conflicts(type_raw_sales(raw_sales(spark, warehouse)))
+
+
+def near_duplicate_emails(spark: SparkSession, warehouse: str) -> DataFrame:
+    """E-mail keys split only by case or surrounding white space."""
+    return Q.near_duplicate_emails(raw_sales(spark, warehouse))
+
+
+def unmatched_raw_keys(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Raw rows whose dimension lookups would fail against the stored members, by reason."""
+    return Q.unmatched_raw_keys(type_raw_sales(raw_sales(spark, warehouse)), read_star(spark, warehouse))
+
+
+def customer_change_preview(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored customer attributes an overwrite upsert from the raw rows would change."""
+    star = read_star(spark, warehouse)
+    return Q.customer_change_preview(type_raw_sales(raw_sales(spark, warehouse)), star["dim_customer"])
+
+
+def file_load_summary(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per raw file: rows, repeated lines, sale-date usability and range, missing customer keys."""
+    return Q.file_load_summary(raw_sales(spark, warehouse))
+
+
+def batch_stream_disagreements(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per record column, rows typed differently by the batch and the stream rules."""
+    return Q.batch_stream_disagreements(raw_sales(spark, warehouse))
+
+
+# ---------------------------------------------------------------- checks
+def check_products_top10(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Top-ten-products mart against its recomputation over sales with a product."""
+    star = read_star(spark, warehouse)
+    return C.check_products_top10(star["fact_sales"], star["dim_product"])
+
+
+def check_revenue_by_category(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Revenue-by-category mart against its recomputation over sales with a product."""
+    star = read_star(spark, warehouse)
+    return C.check_revenue_by_category(star["fact_sales"], star["dim_product"])
+
+
+def check_product_ratings(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored product rating and reviews against their per-product grouped values."""
+    return C.check_product_ratings(read_star(spark, warehouse)["dim_product"])

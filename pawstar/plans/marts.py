@@ -58,7 +58,7 @@ def revenue_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
 def product_rating_stats(product: DataFrame) -> DataFrame:
     """Average rating and summed reviews per stored product, sold or not."""
     return product.groupBy("product_id", "product_name").agg(
-        safe_ratio(as_double(F.sum(exact("product_rating"))), F.count("product_rating")).alias("avg_rating"),
+        F.avg("product_rating").alias("avg_rating"),
         F.sum("product_reviews").cast("bigint").alias("total_reviews"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawstar.functions.parsing import BATCH_RULES, batch_long
+from pawstar.functions.parsing import BATCH_RULES, line_id
 from pawstar.schema import RECORD_COLUMNS, RECORD_TYPES
 
 RAW_SALES_TYPES = {"source_file": "string", "source_id": "bigint", **RECORD_TYPES}
@@ -21,16 +21,16 @@ def _typed(df: DataFrame, name: str, target: str, rule) -> Column:
 def type_raw_sales(raw: DataFrame, keep_text: bool = False) -> DataFrame:
     """Raw text rows to the typed raw table, in one projection.
 
-    ``source_id`` is the line id read by the int rule.  Strings stay exactly
+    ``source_id`` is the line id read by the int rule, as a bigint.  Strings stay exactly
     as given; ints, doubles and dates follow the batch rules and become NULL
     when they cannot be read.  A typed table passes through unchanged.
     With ``keep_text`` the original text of each record column is kept as
     ``_t_<name>`` (used to break ties in source order).
     """
     if "source_id" in raw.columns:
-        source_id = _typed(raw, "source_id", "bigint", batch_long).alias("source_id")
+        source_id = _typed(raw, "source_id", "bigint", line_id).alias("source_id")
     elif "id" in raw.columns:
-        source_id = _typed(raw, "id", "bigint", batch_long).alias("source_id")
+        source_id = _typed(raw, "id", "bigint", line_id).alias("source_id")
     else:
         source_id = F.lit(None).cast("bigint").alias("source_id")
     cols = [F.col("source_file"), source_id]

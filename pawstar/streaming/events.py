@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawstar.functions.parsing import STREAM_RULES, batch_long
+from pawstar.functions.parsing import STREAM_RULES, line_id
 from pawstar.functions.text import blank_to_null, code_points, trim_to_null
 from pawstar.operators.keys import assign_surrogate_keys, source_order
 from pawstar.session import materialize
@@ -43,7 +43,7 @@ def encode_events(raw_text: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     rows = raw_text.select(
         "source_file",
-        batch_long("id").alias("source_id"),
+        line_id("id").alias("source_id"),
         *[F.col(c).cast("string").alias(f"_t_{c}") for c in RECORD_COLUMNS],
         value.alias("value"),
     )
