@@ -32,16 +32,22 @@ def lookup_id(
     spread: Column | None = None,
     broadcast_rows: int = BROADCAST_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    size: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` to ``rows`` from ``dim`` matched on ``key`` (plain equality).
 
     ``spread`` is a well-distributed integer column of ``rows`` (such as a
     row id) used to pick the salt bucket; by default the key and all row
-    columns are hashed.  ``dim`` must hold each key at most once.
+    columns are hashed.  ``dim`` must hold each key at most once.  ``size``
+    is the dimension's row count when the caller knows it from stored files;
+    otherwise the (id, key) projection is written once and counted.
     """
     key = list(key)
-    ids = materialize(dim.select(F.col(id_col), *key).where(F.col(id_col).isNotNull()), "lookup")
-    if ids.count() <= broadcast_rows:
+    ids = dim.select(F.col(id_col), *key).where(F.col(id_col).isNotNull())
+    if size is None:
+        ids = materialize(ids, "lookup")
+        size = ids.count()
+    if size <= broadcast_rows:
         return rows.join(F.broadcast(ids), key, "left")
     salt = spread if spread is not None else F.xxhash64(*[F.col(c) for c in rows.columns])
     salted_rows = rows.withColumn("_salt", F.pmod(salt, F.lit(salt_buckets)).cast("int"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pawstar.operators.dimensions import insert_new_members, with_defaults
 from pawstar.operators.joins import lookup_id
 from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order, source_order_fields
-from pawstar.plans.marts import MARTS
+from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import materialize
@@ -36,7 +36,9 @@ def new_members_for(raw_typed: DataFrame, stored: DataFrame, spec: DimensionSpec
     return insert_new_members(raw_typed, stored, spec, member_order())
 
 
-def facts_for(raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id: int) -> DataFrame:
+def facts_for(
+    raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id: int, sizes: dict[str, int] | None = None
+) -> DataFrame:
     """One fact per raw row, numbered in source order after ``base_sale_id``.
 
     Dimension ids come from exact natural-key matches (product key after the
@@ -50,7 +52,8 @@ def facts_for(raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id: in
     rows = assign_surrogate_keys(rows, raw_order(raw_typed), "sale_id", base_sale_id)
     rows = with_defaults(rows, PRODUCT)
     for spec in DIMENSIONS:
-        rows = lookup_id(rows, dims[spec.table], spec.key, spec.id_col, spread=F.col("sale_id"))
+        size = (sizes or {}).get(spec.table)
+        rows = lookup_id(rows, dims[spec.table], spec.key, spec.id_col, spread=F.col("sale_id"), size=size)
     return rows.select(*FACT_COLUMNS)
 
 
@@ -77,11 +80,14 @@ def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame]) -> BatchResult:
     raw_typed = type_raw_sales(raw_text, keep_text=True)
     members: dict[str, DataFrame] = {}
     dims: dict[str, DataFrame] = {}
+    sizes: dict[str, int] = {}
     for spec in DIMENSIONS:
         fresh = new_members_for(raw_typed, star[spec.table], spec)
         members[spec.table] = fresh
         dims[spec.table] = star[spec.table].select(*spec.stored_columns).unionByName(fresh)
-    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"))
+        # Both parts are stored files, so their counts are cheap and fixed.
+        sizes[spec.table] = star[spec.table].count() + fresh.count()
+    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), sizes)
     return BatchResult(raw=type_raw_sales(raw_text), members=members, facts=facts)
 
 
@@ -133,7 +139,8 @@ def load_star(raw_text: DataFrame, warehouse: Warehouse, load_id: str) -> dict[s
 
 def refresh_marts(warehouse: Warehouse, mode: str = "overwrite", star: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Recompute the twenty marts from the stored star and write each as a table."""
-    star = star or star_inputs(warehouse)
+    star = dict(star or star_inputs(warehouse))
+    star["fact_sales"] = FactSummary.of(star["fact_sales"])
     counts: dict[str, int] = {}
     for name, build in MARTS.items():
         mart = build(star)

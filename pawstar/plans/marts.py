@@ -1,6 +1,7 @@
 """The twenty reporting marts over the star schema.
 
-Each mart is a function of DataFrames.  Facts are left-joined to a dimension
+Each mart is a function of DataFrames; ``fact`` may also be a
+``FactSummary`` built once for all marts.  Facts are left-joined to a dimension
 by surrogate id, so facts without a (known) member form one NULL group.
 Because a dimension id is unique, facts are first aggregated per id (a
 partial, map-side aggregation that absorbs hot keys) and only the small
@@ -14,30 +15,80 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawstar.operators.aggregates import as_double, exact, exact_sum, pearson, period_growth, safe_ratio, top_k
+from pawstar.operators.aggregates import as_double, exact_sum, pearson, period_growth, safe_ratio, top_k
+from pawstar.session import materialize
 
 
-def _by_id(fact: DataFrame, id_col: str) -> DataFrame:
-    """Per dimension id: exact revenue, quantity, sale count, priced-sale count."""
-    return fact.groupBy(id_col).agg(
+GROUP_KEYS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
+# The grouping sets every mart is built from: one per dimension id, and months.
+SUMMARY_SETS = (("product_id",), ("customer_id",), ("store_id",), ("supplier_id",), ("year", "month"))
+
+
+def _with_period(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("year", F.year("sale_date").cast("int")).withColumn("month", F.month("sale_date").cast("int"))
+
+
+def _measures() -> list:
+    """Per group: exact revenue, quantity, sales, priced sales, and the sum and
+    count of unit prices over priced sales with a positive quantity."""
+    unit = F.when((F.col("sale_quantity") > 0) & F.col("sale_total_price").isNotNull(),
+                  F.col("sale_total_price") / F.col("sale_quantity"))
+    return [
         exact_sum("sale_total_price").alias("_rev"),
         F.sum("sale_quantity").alias("_qty"),
         F.count(F.lit(1)).alias("_sales"),
         F.count("sale_total_price").alias("_priced"),
-    )
+        F.sum(unit).alias("_unit_sum"),
+        F.count(unit).alias("_unit_n"),
+    ]
+
+
+_MEASURES = ["_rev", "_qty", "_sales", "_priced", "_unit_sum", "_unit_n"]
+
+
+class FactSummary:
+    """All per-key fact aggregates the marts need, from a single scan.
+
+    One ``GROUPING SETS`` aggregation groups the facts by each dimension id
+    and by month at once (partial aggregation before the shuffle), so
+    refreshing all twenty marts reads the fact table once; the result has one
+    row per member and month and is written to the shared folder.
+    """
+
+    def __init__(self, frame: DataFrame):
+        self.frame = frame
 
+    @classmethod
+    def of(cls, fact: DataFrame) -> "FactSummary":
+        sets = [[F.col(c) for c in group] for group in SUMMARY_SETS]
+        grouped = _with_period(fact).groupingSets(sets, *GROUP_KEYS)
+        frame = grouped.agg(F.grouping_id().alias("_gid"), *_measures())
+        return cls(materialize(frame, "summary"))
 
-def _joined(fact: DataFrame, dim: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
-    return _by_id(fact, id_col).join(dim.select(id_col, *attrs), id_col, "left")
+    @staticmethod
+    def _gid(keys: tuple[str, ...]) -> int:
+        return sum(1 << (len(GROUP_KEYS) - 1 - i) for i, k in enumerate(GROUP_KEYS) if k not in keys)
+
+    def rows(self, keys: tuple[str, ...]) -> DataFrame:
+        if keys == ("year",):
+            return _rollup(self.rows(("year", "month")), ["year"])
+        return self.frame.where(F.col("_gid") == self._gid(keys)).select(*keys, *_MEASURES)
+
+
+def _per(fact, keys: tuple[str, ...]) -> DataFrame:
+    """Fact measures per ``keys``, from a summary or straight from the facts."""
+    if isinstance(fact, FactSummary):
+        return fact.rows(keys)
+    source = _with_period(fact) if ("year" in keys or "month" in keys) else fact
+    return source.groupBy(*keys).agg(*_measures())
+
+
+def _joined(fact, dim: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
+    return _per(fact, (id_col,)).join(dim.select(id_col, *attrs), id_col, "left")
 
 
 def _rollup(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.sum("_rev").alias("_rev"),
-        F.sum("_qty").alias("_qty"),
-        F.sum("_sales").alias("_sales"),
-        F.sum("_priced").alias("_priced"),
-    )
+    return df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in _MEASURES])
 
 
 def products_top10(fact: DataFrame, product: DataFrame) -> DataFrame:
@@ -91,16 +142,8 @@ def customer_avg_check(fact: DataFrame, customer: DataFrame) -> DataFrame:
     )
 
 
-def _with_period(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("year", F.year("sale_date").cast("int")).withColumn("month", F.month("sale_date").cast("int"))
-
-
-def _period_totals(fact: DataFrame, keys: list[str]) -> DataFrame:
-    return _with_period(fact).groupBy(*keys).agg(
-        exact_sum("sale_total_price").alias("_rev"),
-        F.sum("sale_quantity").alias("_qty"),
-        F.count("sale_total_price").alias("_priced"),
-    )
+def _period_totals(fact, keys: list[str]) -> DataFrame:
+    return _per(fact, tuple(keys))
 
 
 def time_monthly(fact: DataFrame) -> DataFrame:
@@ -166,11 +209,8 @@ def suppliers_top5(fact: DataFrame, supplier: DataFrame) -> DataFrame:
 
 def suppliers_avg_price(fact: DataFrame, supplier: DataFrame) -> DataFrame:
     """Unweighted average of price / quantity over priced sales with quantity > 0."""
-    unit = F.when((F.col("sale_quantity") > 0) & F.col("sale_total_price").isNotNull(),
-                  F.col("sale_total_price") / F.col("sale_quantity"))
-    per = fact.groupBy("supplier_id").agg(F.sum(unit).alias("_sum"), F.count(unit).alias("_n"))
-    per = per.join(supplier.select("supplier_id", "supplier_name"), "supplier_id", "left")
-    return per.select("supplier_id", "supplier_name", safe_ratio(F.col("_sum"), F.col("_n")).cast("double").alias("avg_unit_price"))
+    per = _joined(fact, supplier, "supplier_id", ["supplier_name"])
+    return per.select("supplier_id", "supplier_name", safe_ratio(F.col("_unit_sum"), F.col("_unit_n")).cast("double").alias("avg_unit_price"))
 
 
 def suppliers_by_country(fact: DataFrame, supplier: DataFrame) -> DataFrame:
@@ -184,8 +224,7 @@ def product_sales_profile(fact: DataFrame, product: DataFrame) -> DataFrame:
     sale, and quantity.  Every sale row of a product carries the same rating
     and reviews, so the average is the product's rating and the review sum
     is reviews times the number of sales."""
-    per = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("_sales"), F.sum("sale_quantity").alias("_qty"))
-    per = per.join(product.select("product_id", "product_name", "product_rating", "product_reviews"), "product_id", "left")
+    per = _joined(fact, product, "product_id", ["product_name", "product_rating", "product_reviews"])
     return per.select(
         "product_id",
         "product_name",

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawstar.operators.joins import BROADCAST_ROWS, lookup_id
+from pawstar.operators.joins import lookup_id
 from pawstar.operators.keys import assign_surrogate_keys, source_order
 from pawstar.schema import (
     DIMENSIONS,
@@ -24,7 +24,6 @@ from pawstar.schema import (
     UNBOUNDED_COLUMNS,
     DimensionSpec,
 )
-from pawstar.session import materialize
 
 VIOLATION_COUNT_SCHEMA = "table_name string, rule string, column_name string, violating_rows bigint"
 VIOLATION_SCHEMA = "table_name string, rule string, column_name string, row_id bigint, bad_value string"
@@ -65,16 +64,13 @@ def rows_with_repeated_key(df: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``key`` (all parts non-NULL) occurs more than once.
 
     Keys are counted with a partial aggregation, so a hot key costs one row
-    per task before the shuffle; the repeated keys are then matched back,
-    broadcast when their count is small.
+    per task before the shuffle; the repeated keys are then matched back
+    with a semi-join, which adaptive execution turns into a broadcast when
+    the measured set of repeated keys is small and splits when a key is hot.
     """
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-    repeated = materialize(
-        df.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key),
-        "repeated",
-    )
-    side = F.broadcast(repeated) if repeated.count() <= BROADCAST_ROWS else repeated
-    return df.join(side, key, "left_semi")
+    repeated = df.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
+    return df.join(repeated, key, "left_semi")
 
 
 def _stack(pairs: list[tuple[str, Column]]) -> Column:
@@ -141,11 +137,11 @@ def _primary_key(table: str, df: DataFrame, id_col: str) -> DataFrame:
 def _foreign_key(fact: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
     """Facts whose non-NULL ``id_col`` is not in ``dim``.  Distinct fact ids
     are checked first (partial aggregation), so the facts themselves are
-    only matched against the few missing ids."""
+    only matched against the missing ids (broadcast by adaptive execution
+    when few)."""
     used = fact.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-    missing = materialize(used.join(dim.select(id_col), id_col, "left_anti").select(id_col), "missing")
-    side = F.broadcast(missing) if missing.count() <= BROADCAST_ROWS else missing
-    bad = fact.select("sale_id", id_col).join(side, id_col, "left_semi")
+    missing = used.join(dim.select(id_col), id_col, "left_anti").select(id_col)
+    bad = fact.select("sale_id", id_col).join(missing, id_col, "left_semi")
     return _violations("fact_sales", "foreign_key", id_col, bad, F.col("sale_id"), F.col(id_col))
 
 
