@@ -18,7 +18,6 @@ from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order,
 from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
-from pawstar.session import materialize
 from pawstar.sources.tables import Warehouse
 
 def member_order() -> list:
@@ -62,7 +61,7 @@ class BatchResult:
     raw: DataFrame
     members: dict[str, DataFrame]
     facts: DataFrame
-    written: dict[str, int] = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 def star_inputs(wh: Warehouse) -> dict[str, DataFrame]:
@@ -74,21 +73,24 @@ def star_inputs(wh: Warehouse) -> dict[str, DataFrame]:
 def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame]) -> BatchResult:
     """New members and facts for one batch of raw rows against a stored star.
 
-    New members and numbered facts are materialised once, so writing and
-    counting them reuse the same rows.
+    New members are written once to the shared folder (their ids are fixed
+    there); ``sizes`` holds how many each dimension gains.
     """
     raw_typed = type_raw_sales(raw_text, keep_text=True)
     members: dict[str, DataFrame] = {}
     dims: dict[str, DataFrame] = {}
     sizes: dict[str, int] = {}
+    dim_sizes: dict[str, int] = {}
     for spec in DIMENSIONS:
         fresh = new_members_for(raw_typed, star[spec.table], spec)
         members[spec.table] = fresh
         dims[spec.table] = star[spec.table].select(*spec.stored_columns).unionByName(fresh)
         # Both parts are stored files, so their counts are cheap and fixed.
-        sizes[spec.table] = star[spec.table].count() + fresh.count()
-    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), sizes)
-    return BatchResult(raw=type_raw_sales(raw_text), members=members, facts=facts)
+        new_count = fresh.count()
+        sizes[spec.table] = new_count
+        dim_sizes[spec.table] = star[spec.table].count() + new_count
+    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), dim_sizes)
+    return BatchResult(raw=type_raw_sales(raw_text), members=members, facts=facts, sizes=sizes)
 
 
 def run_batch(
@@ -106,19 +108,12 @@ def run_batch(
     if warehouse.load_done("fact_sales", load_id):
         return {name: 0 for name in ["raw_sales", *[d.table for d in DIMENSIONS], "fact_sales", *MARTS]}
     star = star_inputs(warehouse)
-    raw = materialize(type_raw_sales(raw_text), "raw")
-    warehouse.append("raw_sales", raw, load_id)
-    written["raw_sales"] = raw.count()
+    written["raw_sales"] = warehouse.append("raw_sales", type_raw_sales(raw_text), load_id) or 0
     plan = plan_batch(raw_text, star)
     for spec in DIMENSIONS:
         fresh = plan.members[spec.table]
-        n = fresh.count()
-        if n:
-            warehouse.append(spec.table, fresh, load_id)
-        written[spec.table] = n
-    facts = materialize(plan.facts, "facts")
-    warehouse.append("fact_sales", facts, load_id)
-    written["fact_sales"] = facts.count()
+        written[spec.table] = (warehouse.append(spec.table, fresh, load_id) or 0) if plan.sizes[spec.table] else 0
+    written["fact_sales"] = warehouse.append("fact_sales", plan.facts, load_id) or 0
     written.update(refresh_marts(warehouse, marts_mode))
     return written
 
@@ -129,10 +124,9 @@ def load_star(raw_text: DataFrame, warehouse: Warehouse, load_id: str) -> dict[s
     star = star_inputs(warehouse)
     plan = plan_batch(raw_text, star)
     for spec in DIMENSIONS:
-        fresh = plan.members[spec.table]
-        if fresh.count():
-            warehouse.append(spec.table, fresh, load_id)
-    warehouse.append("fact_sales", materialize(plan.facts, "facts"), load_id)
+        if plan.sizes[spec.table]:
+            warehouse.append(spec.table, plan.members[spec.table], load_id)
+    warehouse.append("fact_sales", plan.facts, load_id)
     after = star_inputs(warehouse)
     return {name: after[name].count() for name in [d.table for d in DIMENSIONS] + ["fact_sales"]}
 
@@ -143,9 +137,7 @@ def refresh_marts(warehouse: Warehouse, mode: str = "overwrite", star: dict[str,
     star["fact_sales"] = FactSummary.of(star["fact_sales"])
     counts: dict[str, int] = {}
     for name, build in MARTS.items():
-        mart = build(star)
-        warehouse.write(name, mart, mode)
-        counts[name] = warehouse.spark.read.parquet(warehouse.path(name)).count()
+        counts[name] = warehouse.write(name, build(star), mode)
     return counts
 
 

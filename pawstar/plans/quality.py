@@ -53,23 +53,37 @@ def _batch_rule(name: str):
 
 def raw_quality_profile(raw_text: DataFrame) -> DataFrame:
     """Per raw column: NULLs, blanks, padded values, values that fail typing
-    and values over 50 code points, in one pass."""
+    and values over 50 code points.
+
+    Each row is unpivoted into (column, value, untypable) triples inside the
+    scan and counted per column with five measures; the partial aggregation
+    leaves one row per column and task, and keeps the aggregation small
+    enough for whole-stage code generation.
+    """
     names = ["id", *RECORD_COLUMNS]
-    types = ["bigint" if n == "id" else RECORD_TYPES[n] for n in names]
-    aggs = []
-    for name, kind in zip(names, types):
-        c = F.col(name)
-        bad = F.lit(False) if kind == "string" else (~is_blank(c) & _batch_rule(name)(c).isNull())
-        aggs += [
-            _count(c.isNull()).alias(f"null_count__{name}"),
-            _count(is_blank(c)).alias(f"blank_count__{name}"),
-            _count(is_padded(c)).alias(f"padded_count__{name}"),
-            _count(bad).alias(f"bad_count__{name}"),
-            _count(code_points(c) > MAX_LABEL_LENGTH).alias(f"long_count__{name}"),
-        ]
-    measures = ["null_count", "blank_count", "padded_count", "bad_count", "long_count"]
-    out = _unpivot(raw_text.agg(*aggs), names, measures, {"target_type": types})
-    return out.select("column_name", "target_type", *measures)
+    types = {n: "bigint" if n == "id" else RECORD_TYPES[n] for n in names}
+    cells = F.array(*[
+        F.struct(
+            F.lit(n).alias("column_name"),
+            F.col(n).alias("value"),
+            (F.lit(False) if types[n] == "string" else _batch_rule(n)(F.col(n)).isNull()).alias("untypable"),
+        )
+        for n in names
+    ])
+    v = F.col("value")
+    counts = raw_text.select(F.explode(cells).alias("_c")).select("_c.*").groupBy("column_name").agg(
+        _count(v.isNull()).cast("bigint").alias("null_count"),
+        _count(is_blank(v)).cast("bigint").alias("blank_count"),
+        _count(is_padded(v)).cast("bigint").alias("padded_count"),
+        _count(~is_blank(v) & F.col("untypable")).cast("bigint").alias("bad_count"),
+        _count(code_points(v) > MAX_LABEL_LENGTH).cast("bigint").alias("long_count"),
+    )
+    kinds = raw_text.sparkSession.createDataFrame(list(types.items()), "column_name string, target_type string")
+    return F.broadcast(kinds).join(counts, "column_name", "left").select(
+        "column_name", "target_type",
+        *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m)
+          for m in ["null_count", "blank_count", "padded_count", "bad_count", "long_count"]],
+    )
 
 
 def raw_bad_values(raw_text: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawstar.session import write_counted
+
 LOAD_COLUMN = "load_id"
 
 
@@ -105,22 +107,24 @@ class Warehouse:
     def load_done(self, name: str, load_id: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load_id}/_SUCCESS")
 
-    def append(self, name: str, df: DataFrame, load_id: str) -> bool:
-        """Append ``df`` as load ``load_id``; returns False when that load is already stored.
+    def append(self, name: str, df: DataFrame, load_id: str) -> int | None:
+        """Append ``df`` as load ``load_id``; returns the rows written, or None
+        when that load is already stored (nothing is written).
 
         The load's own partition is (re)written whole, so a retry after a
         failure leaves exactly one copy of the rows.
         """
         if self.load_done(name, load_id):
-            return False
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_COLUMN}={load_id}")
-        return True
+            return None
+        target = f"{self.path(name)}/{LOAD_COLUMN}={load_id}"
+        return write_counted(df, lambda d: d.write.mode("overwrite").parquet(target))
 
-    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> None:
-        """Write a whole table (``overwrite``) or add to it (``append``)."""
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
+        """Write a whole table (``overwrite``) or add to it (``append``);
+        returns the rows written."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
-        df.write.mode(mode).parquet(self.path(name))
+        return write_counted(df, lambda d: d.write.mode(mode).parquet(self.path(name)))
 
 
 def with_load_id(df: DataFrame, load_id: str) -> DataFrame:
