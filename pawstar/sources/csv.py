@@ -12,7 +12,8 @@ def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = N
     """Read every file matching ``pattern`` (for example ``.../MOCK_DATA*.csv``).
 
     Columns are bound by header name and kept as untrimmed text; a doubled
-    quote inside a quoted field is a literal quote.  ``source_file`` is the
+    quote inside a quoted field is a literal quote, an unquoted empty field
+    is NULL and a quoted empty field is an empty string.  ``source_file`` is the
     file's base name.  A multi-line CSV file cannot be split, so each file is
     read by one task; ``partitions`` spreads the rows afterwards.
     """
@@ -24,8 +25,6 @@ def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = N
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(pattern)
     )
@@ -40,14 +39,18 @@ def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = N
 
 
 def write_sales_csv(df: DataFrame, folder: str) -> None:
-    """Write raw text rows as CSV files readable by ``read_sales_csv``."""
+    """Write raw text rows as CSV files readable by ``read_sales_csv``.
+
+    Every value is quoted, so an empty string stays distinct from NULL (an
+    unquoted empty field), and white space is written as given.
+    """
     (
         df.drop("source_file")
         .write.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", True)
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(folder)
     )
