@@ -18,6 +18,7 @@ from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order,
 from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
+from pawstar.session import run_concurrently
 from pawstar.sources.tables import Warehouse
 
 def member_order() -> list:
@@ -77,18 +78,23 @@ def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame]) -> BatchResult:
     there); ``sizes`` holds how many each dimension gains.
     """
     raw_typed = type_raw_sales(raw_text, keep_text=True)
+
+    def load(spec: DimensionSpec):
+        fresh = new_members_for(raw_typed, star[spec.table], spec)
+        # Both parts are stored files, so their counts are cheap and fixed.
+        return fresh, fresh.count(), star[spec.table].count()
+
+    loaded = run_concurrently({spec.table: (lambda spec=spec: load(spec)) for spec in DIMENSIONS})
     members: dict[str, DataFrame] = {}
     dims: dict[str, DataFrame] = {}
     sizes: dict[str, int] = {}
     dim_sizes: dict[str, int] = {}
     for spec in DIMENSIONS:
-        fresh = new_members_for(raw_typed, star[spec.table], spec)
+        fresh, new_count, stored_count = loaded[spec.table]
         members[spec.table] = fresh
         dims[spec.table] = star[spec.table].select(*spec.stored_columns).unionByName(fresh)
-        # Both parts are stored files, so their counts are cheap and fixed.
-        new_count = fresh.count()
         sizes[spec.table] = new_count
-        dim_sizes[spec.table] = star[spec.table].count() + new_count
+        dim_sizes[spec.table] = stored_count + new_count
     facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), dim_sizes)
     return BatchResult(raw=type_raw_sales(raw_text), members=members, facts=facts, sizes=sizes)
 
@@ -110,9 +116,12 @@ def run_batch(
     star = star_inputs(warehouse)
     written["raw_sales"] = warehouse.append("raw_sales", type_raw_sales(raw_text), load_id) or 0
     plan = plan_batch(raw_text, star)
+    appended = run_concurrently({
+        spec.table: (lambda spec=spec: warehouse.append(spec.table, plan.members[spec.table], load_id) or 0)
+        for spec in DIMENSIONS if plan.sizes[spec.table]
+    })
     for spec in DIMENSIONS:
-        fresh = plan.members[spec.table]
-        written[spec.table] = (warehouse.append(spec.table, fresh, load_id) or 0) if plan.sizes[spec.table] else 0
+        written[spec.table] = appended.get(spec.table, 0)
     written["fact_sales"] = warehouse.append("fact_sales", plan.facts, load_id) or 0
     written.update(refresh_marts(warehouse, marts_mode))
     return written
@@ -123,22 +132,21 @@ def load_star(raw_text: DataFrame, warehouse: Warehouse, load_id: str) -> dict[s
     tables count as empty.  Returns each star table's row count afterwards."""
     star = star_inputs(warehouse)
     plan = plan_batch(raw_text, star)
-    for spec in DIMENSIONS:
-        if plan.sizes[spec.table]:
-            warehouse.append(spec.table, plan.members[spec.table], load_id)
+    run_concurrently({
+        spec.table: (lambda spec=spec: warehouse.append(spec.table, plan.members[spec.table], load_id))
+        for spec in DIMENSIONS if plan.sizes[spec.table]
+    })
     warehouse.append("fact_sales", plan.facts, load_id)
     after = star_inputs(warehouse)
-    return {name: after[name].count() for name in [d.table for d in DIMENSIONS] + ["fact_sales"]}
+    return run_concurrently({name: after[name].count for name in [d.table for d in DIMENSIONS] + ["fact_sales"]})
 
 
 def refresh_marts(warehouse: Warehouse, mode: str = "overwrite", star: dict[str, DataFrame] | None = None) -> dict[str, int]:
     """Recompute the twenty marts from the stored star and write each as a table."""
     star = dict(star or star_inputs(warehouse))
     star["fact_sales"] = FactSummary.of(star["fact_sales"])
-    counts: dict[str, int] = {}
-    for name, build in MARTS.items():
-        counts[name] = warehouse.write(name, build(star), mode)
-    return counts
+    writes = {name: (lambda name=name, build=build: warehouse.write(name, build(star), mode)) for name, build in MARTS.items()}
+    return run_concurrently(writes)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str, count_col: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +83,18 @@ def write_counted(df: DataFrame, write) -> int:
     seen = Observation()
     write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
     return int(seen.get["rows"])
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent actions (one Spark job chain each) at the same time.
+
+    Spark schedules jobs submitted from different driver threads side by
+    side, so small independent loads (five dimensions, twenty marts) overlap
+    instead of queueing.  Results are returned by name; the first error is
+    raised.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, DimensionSpec, ddl, dimension_ddl
-from pawstar.session import materialize
+from pawstar.session import materialize, run_concurrently
 from pawstar.sources.tables import LOAD_COLUMN, Warehouse
 from pawstar.streaming.events import accepted, classified_messages
 from pawstar.streaming.upserts import apply_events
@@ -50,8 +50,8 @@ def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int) -> None
     star = current_star(wh, load_id)
     events = accepted(prepared).select("msg_offset", *RECORD_COLUMNS)
     out = apply_events(events, star)
-    for spec in DIMENSIONS:
-        wh.append(spec.table, out[f"changed_{spec.table}"], load_id)
+    run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, out[f"changed_{spec.table}"], load_id))
+                      for spec in DIMENSIONS})
     wh.append("fact_sales", out["facts"].select(*FACT_COLUMNS), load_id)
     rejected = prepared.where(F.col("status") == "REJECTED").select(
         "msg_offset", "topic", "received_at", "payload", "reason"
@@ -76,10 +76,10 @@ def run_stream(messages: DataFrame, wh: Warehouse, checkpoint: str, available_no
 
 def star_counts(wh: Warehouse) -> dict[str, int]:
     star = current_star(wh)
-    counts = {spec.table: star[spec.table].count() for spec in DIMENSIONS}
-    counts["fact_sales"] = star["fact_sales"].count()
-    counts["rejects"] = wh.read("rejects", REJECT_SCHEMA).count()
-    return counts
+    tasks = {spec.table: star[spec.table].count for spec in DIMENSIONS}
+    tasks["fact_sales"] = star["fact_sales"].count
+    tasks["rejects"] = wh.read("rejects", REJECT_SCHEMA).count
+    return run_concurrently(tasks)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
