@@ -224,18 +224,7 @@ def strict_star_load(spark: SparkSession, warehouse: str) -> DataFrame:
     """All-or-nothing load of the raw rows into an empty star; what each statement loaded."""
     raw = type_raw_sales(raw_sales(spark, warehouse), keep_text=True)
     target = _scratch_warehouse(spark, "strict-star", None)
-    failed = {r["table_name"] for r in S.strict_load_violations(raw).select("table_name").distinct().collect()}
-    loaded = {}
-    for spec in DIMENSIONS:
-        ok = spec.table not in failed
-        members = S.strict_members(raw, spec) if ok else spark.createDataFrame([], dimension_ddl(spec))
-        target.append(spec.table, members, "strict")
-        loaded[spec.table] = ok
-    star = B.star_inputs(target)
-    target.append("fact_sales", S.strict_facts(raw, star), "strict")
-    loaded["fact_sales"] = True
-    after = B.star_inputs(target)
-    rows = [(name, loaded[name], after[name].count()) for name in loaded]
+    rows = S.load_star_strict(raw, target)
     return spark.createDataFrame(rows, "table_name string, loaded boolean, row_count bigint")
 
 

@@ -141,13 +141,55 @@ def load_star(raw_text: DataFrame, warehouse: Warehouse, load_id: str) -> dict[s
     return run_concurrently({name: after[name].count for name in [d.table for d in DIMENSIONS] + ["fact_sales"]})
 
 
-def refresh_marts(warehouse: Warehouse, mode: str = "overwrite", star: dict[str, DataFrame] | None = None) -> dict[str, int]:
-    """Recompute the twenty marts from the stored star and write each as a table."""
+def refresh_marts(
+    warehouse: Warehouse,
+    mode: str = "overwrite",
+    star: dict[str, DataFrame] | None = None,
+    target=None,
+) -> dict[str, int]:
+    """Recompute the twenty marts from the stored star and write each as a table.
+
+    Marts go to ``target`` (anything with ``write(name, df, mode)``, such as a
+    ``Warehouse`` or a ``JdbcTarget``), by default the warehouse itself.
+    ``overwrite`` replaces each mart, ``append`` adds to it.  Returns rows
+    written per mart.
+    """
+    target = target or warehouse
     star = dict(star or star_inputs(warehouse))
     star["fact_sales"] = FactSummary.of(star["fact_sales"])
-    writes = {name: (lambda name=name, build=build: warehouse.write(name, build(star), mode)) for name, build in MARTS.items()}
+    writes = {name: (lambda name=name, build=build: target.write(name, build(star), mode)) for name, build in MARTS.items()}
     return run_concurrently(writes)
 
 
+def create_star(warehouse: Warehouse) -> list[str]:
+    """Create the six star tables, empty and typed, where they do not exist;
+    returns the star tables the warehouse then holds."""
+    for spec in DIMENSIONS:
+        if not warehouse.has(spec.table):
+            warehouse.append(spec.table, warehouse.spark.createDataFrame([], dimension_ddl(spec)), "created")
+    if not warehouse.has("fact_sales"):
+        warehouse.append("fact_sales", warehouse.spark.createDataFrame([], ddl(FACT_COLUMNS)), "created")
+    return [name for name in [d.table for d in DIMENSIONS] + ["fact_sales"] if warehouse.has(name)]
+
+
+def load_raw(raw_text: DataFrame, warehouse: Warehouse, load_id: str, mode: str = "append") -> int:
+    """Type raw sale text into the ``raw_sales`` table; returns rows written.
+
+    ``append`` adds the rows as load ``load_id`` (a repeated id writes
+    nothing); ``overwrite`` replaces the table with them.
+    """
+    typed = type_raw_sales(raw_text)
+    if mode == "overwrite":
+        return warehouse.write("raw_sales", typed, "overwrite")
+    return warehouse.append("raw_sales", typed, load_id) or 0
+
+
+def run_batch_files(spark: SparkSession, pattern: str, warehouse: Warehouse, load_id: str) -> dict[str, int]:
+    """``run_batch`` over the CSV files matching ``pattern``."""
+    from pawstar.sources.csv import read_sales_csv
+
+    return run_batch(read_sales_csv(spark, pattern, spark.sparkContext.defaultParallelism), warehouse, load_id)
+
+
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str, count_col: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), f"{name_col} string, {count_col} bigint")

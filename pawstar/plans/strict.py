@@ -23,6 +23,7 @@ from pawstar.schema import (
     SUPPLIER,
     UNBOUNDED_COLUMNS,
     DimensionSpec,
+    dimension_ddl,
 )
 
 VIOLATION_COUNT_SCHEMA = "table_name string, rule string, column_name string, violating_rows bigint"
@@ -179,3 +180,27 @@ def strict_members(raw_typed: DataFrame, spec: DimensionSpec) -> DataFrame:
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = strict_rows(raw_typed, spec).select("source_file", "source_id", *text, *spec.columns)
     return assign_surrogate_keys(rows, source_order(text), spec.id_col, 0).select(*spec.stored_columns)
+
+
+def load_star_strict(raw_typed: DataFrame, warehouse, load_id: str = "strict") -> list[tuple[str, bool, int]]:
+    """Strict whole load into an empty star, one all-or-nothing statement per table.
+
+    A dimension statement inserts one member per strict row unless the raw
+    rows violate one of that table's constraints, in which case it inserts
+    nothing (the table is still created).  The fact statement then looks ids
+    up in what the dimensions hold and always succeeds.  ``raw_typed`` must
+    carry the ``_t_`` text columns.  Returns (table, loaded, rows) per table.
+    """
+    spark = raw_typed.sparkSession
+    failed = {r["table_name"] for r in strict_load_violations(raw_typed).select("table_name").distinct().collect()}
+    loaded = {}
+    for spec in DIMENSIONS:
+        ok = spec.table not in failed
+        members = strict_members(raw_typed, spec) if ok else spark.createDataFrame([], dimension_ddl(spec))
+        warehouse.append(spec.table, members, load_id)
+        loaded[spec.table] = ok
+    star = {spec.table: warehouse.read(spec.table, dimension_ddl(spec)) for spec in DIMENSIONS}
+    warehouse.append("fact_sales", strict_facts(raw_typed, star), load_id)
+    loaded["fact_sales"] = True
+    counts = {name: warehouse.read(name).count() for name in loaded}
+    return [(name, loaded[name], counts[name]) for name in loaded]

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawstar.session import write_counted
+
 
 def read_jdbc(
     spark: SparkSession,
@@ -44,3 +46,20 @@ def write_jdbc(
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+class JdbcTarget:
+    """A database schema as a write target for whole tables (marts, for example).
+
+    ``properties`` carries the driver, credentials and any table options
+    (such as ``createTableOptions`` for an engine clause); ``write`` returns
+    the rows written.
+    """
+
+    def __init__(self, url: str, properties: dict[str, str] | None = None, prefix: str = ""):
+        self.url = url
+        self.properties = dict(properties or {})
+        self.prefix = prefix
+
+    def write(self, name: str, df: DataFrame, mode: str = "append") -> int:
+        return write_counted(df, lambda d: write_jdbc(d, self.url, self.prefix + name, mode, self.properties))

@@ -89,3 +89,22 @@ def test_stream_job_matches_whole_batch_and_survives_restart(spark):
     status = wh.read("stream_status")
     assert status.count() == messages.count()
     assert wh.read("rejects").count() == status.where("status = 'REJECTED'").count()
+
+
+def test_csv_files_to_a_new_warehouse(spark):
+    from pawstar.sources.csv import write_sales_csv
+
+    folder = data_dir("sf0.001")
+    raw = jobs.raw_sales(spark, folder)
+    landing = tempfile.mkdtemp(prefix="pawstar-landing-") + "/files"
+    write_sales_csv(raw, landing)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-new-"))
+    assert B.create_star(wh) == [d.table for d in DIMENSIONS] + ["fact_sales"]
+    assert all(wh.read(name).count() == 0 for name in B.create_star(wh))
+    counts = B.run_batch_files(spark, landing + "/*.csv", wh, "day-1")
+    expected = B.load_star(raw, Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-ref-")), "ref")
+    assert counts["raw_sales"] == counts["fact_sales"] == raw.count()
+    assert {d.table: counts[d.table] for d in DIMENSIONS} == {d.table: expected[d.table] for d in DIMENSIONS}
+    assert B.load_raw(raw, wh, "day-1") == 0
+    assert wh.read("raw_sales").count() == raw.count()
+    assert wh.has("revenue_by_category") and wh.read("revenue_by_category").count() == counts["revenue_by_category"]
