@@ -62,12 +62,14 @@ def upsert_members(
     stored: DataFrame,
     spec: DimensionSpec,
     sequence: str = "msg_offset",
+    base_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply messages in ``sequence`` order; the last one per key wins.
 
     Returns ``(final, changed)``: the whole resulting dimension, and the
     members that this set of messages wrote (updated or new).  A new key is
-    numbered after the largest stored id by the sequence of its first message.
+    numbered after the largest stored id (``base_id`` when the caller knows
+    it) by the sequence of its first message.
     """
     attrs = list(spec.attributes)
     usable = require_key(messages, spec)
@@ -80,7 +82,7 @@ def upsert_members(
     matched = latest.join(stored_keys, list(spec.key), "left")
     updated = matched.where(F.col(spec.id_col).isNotNull()).select(*spec.stored_columns)
     fresh = matched.where(F.col(spec.id_col).isNull()).drop(spec.id_col)
-    base = max_id(stored, spec.id_col)
+    base = base_id if base_id is not None else max_id(stored, spec.id_col)
     added = assign_surrogate_keys(fresh, [F.col("_first_seq").asc()], spec.id_col, base).select(*spec.stored_columns)
     changed = updated.unionByName(added)
     untouched = stored.join(updated.select(spec.id_col), spec.id_col, "left_anti").select(*spec.stored_columns)

@@ -84,17 +84,35 @@ class Warehouse:
             out = out.select(*wanted)
         return out
 
-    def read_versions(self, name: str, schema: str, before: str | None = None) -> DataFrame:
+    def loads(self, name: str) -> list[str]:
+        """Load ids stored here for table ``name`` (completed loads only), sorted."""
+        fs, hpath = _hadoop_path(self.spark, self.path(name))
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for status in fs.listStatus(hpath):
+            entry = status.getPath().getName()
+            if status.isDirectory() and entry.startswith(f"{LOAD_COLUMN}="):
+                load_id = entry.split("=", 1)[1]
+                if self.load_done(name, load_id):
+                    out.append(load_id)
+        return sorted(out)
+
+    def read_versions(self, name: str, schema: str, before: str | None = None, since: str | None = None) -> DataFrame:
         """Rows with their ``load_id`` ('' for base rows), keeping only loads
-        that sort before ``before`` when it is given."""
+        that sort before ``before`` when it is given.  With ``since``, only
+        loads from ``since`` on are read and the base table is skipped (the
+        load ``since`` already holds everything before it)."""
         parts = []
-        if self.base is not None and self.base.has(name):
+        if since is None and self.base is not None and self.base.has(name):
             parts.append(self.base.read(name, schema).withColumn(LOAD_COLUMN, F.lit("")))
         if path_exists(self.spark, self.path(name)):
             own = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
             own = own.withColumn(LOAD_COLUMN, F.col(LOAD_COLUMN).cast("string"))
             if before is not None:
                 own = own.where(F.col(LOAD_COLUMN) < F.lit(before))
+            if since is not None:
+                own = own.where(F.col(LOAD_COLUMN) >= F.lit(since))
             parts.append(own)
         wanted = [f.split()[0] for f in schema.split(",")] + [LOAD_COLUMN]
         if not parts:

@@ -6,6 +6,13 @@ first, then facts, rejected messages and statuses.  A retried micro-batch
 therefore rewrites exactly the same rows, and a restart resumes from the
 checkpoint without losing or duplicating messages.  A dimension's current
 member is its latest version by load id.
+
+Two small records keep a micro-batch's work proportional to its own size:
+``stream_progress`` holds the largest id of each table after every batch, so
+facts are never rescanned for the next ``sale_id``; and every few batches
+the current members are written once more as ``batch-N-compact``, after
+which reads start from that load instead of from the first one.  Nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -17,8 +24,11 @@ from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, DimensionSp
 from pawstar.session import materialize, run_concurrently
 from pawstar.sources.tables import LOAD_COLUMN, Warehouse
 from pawstar.streaming.events import accepted, classified_messages
+from pawstar.operators.keys import max_id
 from pawstar.streaming.upserts import apply_events
 
+PROGRESS_SCHEMA = "table_name string, max_id bigint"
+COMPACT_SUFFIX = "-compact"
 REJECT_SCHEMA = "msg_offset bigint, topic string, received_at timestamp, payload string, reason string"
 STATUS_SCHEMA = "msg_offset bigint, status string, reason string"
 
@@ -27,9 +37,16 @@ def batch_load_id(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def _latest_compaction(wh: Warehouse, table: str, before: str | None) -> str | None:
+    done = [lid for lid in wh.loads(table) if lid.endswith(COMPACT_SUFFIX) and (before is None or lid < before)]
+    return done[-1] if done else None
+
+
 def current_members(wh: Warehouse, spec: DimensionSpec, before: str | None = None) -> DataFrame:
-    """Latest version of each member, from loads sorting before ``before``."""
-    versions = wh.read_versions(spec.table, dimension_ddl(spec), before)
+    """Latest version of each member, from loads sorting before ``before``,
+    starting at the latest compaction."""
+    since = _latest_compaction(wh, spec.table, before)
+    versions = wh.read_versions(spec.table, dimension_ddl(spec), before, since)
     attrs = [c for c in spec.columns]
     latest = versions.groupBy(spec.id_col).agg(F.max(F.struct(F.col(LOAD_COLUMN), *[F.col(a) for a in attrs])).alias("_v"))
     return latest.select(spec.id_col, *[F.col(f"_v.{a}").alias(a) for a in attrs])
@@ -41,33 +58,63 @@ def current_star(wh: Warehouse, before: str | None = None) -> dict[str, DataFram
     return star
 
 
-def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int) -> None:
+def id_bases(wh: Warehouse, star: dict[str, DataFrame], before: str) -> dict[str, int]:
+    """Largest id per star table before load ``before``: from the progress
+    record when there is one, else (first batch) from the tables."""
+    progress = wh.read_versions("stream_progress", PROGRESS_SCHEMA, before)
+    known = {r["table_name"]: r["m"] for r in progress.groupBy("table_name").agg(F.max("max_id").alias("m")).collect()}
+    if known:
+        return {name: int(known.get(name) or 0) for name in [d.table for d in DIMENSIONS] + ["fact_sales"]}
+    tasks = {spec.table: (lambda spec=spec: max_id(star[spec.table], spec.id_col)) for spec in DIMENSIONS}
+    tasks["fact_sales"] = lambda: max_id(star["fact_sales"], "sale_id")
+    return run_concurrently(tasks)
+
+
+def compact(wh: Warehouse, batch_id: int) -> None:
+    """Write the current members of every dimension as load ``batch-N-compact``."""
+    load_id = batch_load_id(batch_id) + COMPACT_SUFFIX
+    run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, current_members(wh, spec), load_id))
+                      for spec in DIMENSIONS})
+
+
+def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int, compact_every: int = 20) -> None:
     """Apply one micro-batch of raw messages to the star in ``wh``."""
     load_id = batch_load_id(batch_id)
     if wh.load_done("stream_status", load_id):
         return
     prepared = classified_messages(messages)
     star = current_star(wh, load_id)
+    bases = id_bases(wh, star, load_id)
     events = accepted(prepared).select("msg_offset", *RECORD_COLUMNS)
-    out = apply_events(events, star)
+    out = apply_events(events, star, bases)
     run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, out[f"changed_{spec.table}"], load_id))
                       for spec in DIMENSIONS})
-    wh.append("fact_sales", out["facts"].select(*FACT_COLUMNS), load_id)
+    facts = out["facts"].select(*FACT_COLUMNS)
+    written = wh.append("fact_sales", facts, load_id)
+    added = {spec.table: out[f"changed_{spec.table}"].agg(F.max(spec.id_col)).first()[0] for spec in DIMENSIONS}
+    progress = [(name, max(bases[name], int(added[name] or 0))) for name in added]
+    progress.append(("fact_sales", bases["fact_sales"] + (written or wh.read_versions(
+        "fact_sales", ddl(FACT_COLUMNS), since=load_id).where(F.col(LOAD_COLUMN) == load_id).count())))
+    wh.append("stream_progress", wh.spark.createDataFrame(progress, PROGRESS_SCHEMA), load_id)
     rejected = prepared.where(F.col("status") == "REJECTED").select(
         "msg_offset", "topic", "received_at", "payload", "reason"
     )
     wh.append("rejects", rejected, load_id)
     wh.append("stream_status", prepared.select("msg_offset", "status", "reason"), load_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(wh, batch_id)
 
 
-def run_stream(messages: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
+def run_stream(
+    messages: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True, compact_every: int = 20
+):
     """Start the star load on a streaming DataFrame of messages.
 
     With ``available_now`` the query processes everything available and
     stops; otherwise it keeps running.  Returns the streaming query.
     """
     writer = (
-        messages.writeStream.foreachBatch(lambda df, batch_id: apply_micro_batch(wh, df, batch_id))
+        messages.writeStream.foreachBatch(lambda df, batch_id: apply_micro_batch(wh, df, batch_id, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

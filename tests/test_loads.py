@@ -70,12 +70,12 @@ def test_stream_job_matches_whole_batch_and_survives_restart(spark):
     for i in range(2):
         drop(i)
     stream = read_message_files(spark, os.path.join(source, "*"), files_per_batch=1)
-    SJ.run_stream(stream, wh, checkpoint).awaitTermination()
+    SJ.run_stream(stream, wh, checkpoint, compact_every=2).awaitTermination()
     drop(2)
     stream = read_message_files(spark, os.path.join(source, "*"), files_per_batch=1)
-    SJ.run_stream(stream, wh, checkpoint).awaitTermination()
+    SJ.run_stream(stream, wh, checkpoint, compact_every=2).awaitTermination()
     stream = read_message_files(spark, os.path.join(source, "*"), files_per_batch=1)
-    SJ.run_stream(stream, wh, checkpoint).awaitTermination()
+    SJ.run_stream(stream, wh, checkpoint, compact_every=2).awaitTermination()
 
     star = SJ.current_star(wh)
     for spec in DIMENSIONS:
@@ -88,6 +88,8 @@ def test_stream_job_matches_whole_batch_and_survives_restart(spark):
     assert got.exceptAll(facts).count() == 0 and facts.exceptAll(got).count() == 0
     status = wh.read("stream_status")
     assert status.count() == messages.count()
+    assert any(lid.endswith("-compact") for lid in wh.loads("dim_customer"))
+    assert len(wh.loads("stream_progress")) == 3
     assert wh.read("rejects").count() == status.where("status = 'REJECTED'").count()
 
 
