@@ -87,3 +87,29 @@ def upsert_members(
     changed = updated.unionByName(added)
     untouched = stored.join(updated.select(spec.id_col), spec.id_col, "left_anti").select(*spec.stored_columns)
     return untouched.unionByName(changed), changed
+
+
+def load_members(
+    rows: DataFrame,
+    stored: DataFrame,
+    spec: DimensionSpec,
+    profile: str,
+    order: list[Column] | None = None,
+) -> DataFrame:
+    """Members written by one load of ``rows`` under a load profile.
+
+    * ``batch``: new keys only, first row per key in ``order`` (insert-only);
+    * ``stream``: changed and new members, last message per ``msg_offset``;
+    * ``strict``: one member per row, no de-duplication or defaults, numbered
+      after the stored ids in ``order``.
+    """
+    if profile == "batch":
+        return insert_new_members(rows, stored, spec, order or [])
+    if profile == "stream":
+        return upsert_members(rows, stored, spec)[1]
+    if profile == "strict":
+        base = max_id(stored, spec.id_col)
+        return assign_surrogate_keys(rows.select(*spec.columns, *[o for o in rows.columns if o.startswith("_")]),
+                                     order or [F.col(c).asc_nulls_first() for c in spec.columns],
+                                     spec.id_col, base).select(*spec.stored_columns)
+    raise ValueError(f"unknown load profile {profile!r}")

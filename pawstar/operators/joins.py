@@ -38,12 +38,13 @@ def lookup_id(
 
     ``spread`` is a well-distributed integer column of ``rows`` (such as a
     row id) used to pick the salt bucket; by default the key and all row
-    columns are hashed.  ``dim`` must hold each key at most once.  ``size``
+    columns are hashed.  Should ``dim`` hold a key more than once, the
+    smallest id is used, so every row still gets exactly one id.  ``size``
     is the dimension's row count when the caller knows it from stored files;
     otherwise the (id, key) projection is written once and counted.
     """
     key = list(key)
-    ids = dim.select(F.col(id_col), *key).where(F.col(id_col).isNotNull())
+    ids = dim.where(F.col(id_col).isNotNull()).groupBy(*key).agg(F.min(id_col).alias(id_col))
     if size is None:
         ids = materialize(ids, "lookup")
         size = ids.count()

@@ -108,3 +108,33 @@ def test_lookup_paths_agree_and_spread_a_hot_key(spark):
     assert sorted(small.select("rid", "kid").collect()) == sorted(salted.select("rid", "kid").collect())
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_lookup_gives_one_id_per_row_even_with_repeated_keys(spark):
+    dim = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b")], "kid bigint, k string")
+    facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "z")], "rid bigint, k string")
+    got = sorted(tuple(r) for r in lookup_id(facts, dim, ["k"], "kid").select("rid", "kid").collect())
+    assert got == [(1, 1), (2, 2), (3, None), (4, None)]
+
+
+def test_average_of_order_totals(spark):
+    from pawstar.operators.aggregates import avg_order_total
+
+    df = spark.createDataFrame(
+        [("x", 1, 10.0), ("x", 1, 5.0), ("x", 2, 3.0), ("x", 3, None), ("y", 4, None)],
+        "g string, sale_id int, sale_total_price double",
+    )
+    got = {r.g: r.avg_order_value for r in avg_order_total(df, ["g"]).collect()}
+    assert got == {"x": 9.0}
+
+
+def test_profile_dispatch(spark):
+    from pawstar.operators.dimensions import load_members
+
+    stored = spark.createDataFrame([(5, "Old", "O", "s@x", "PL", "9")], dimension_ddl(SELLER))
+    rows = _seller_rows(spark, [("f1.csv", 1, "A", "A", "s@x", "DE", "1"), ("f1.csv", 2, "B", "B", "b@x", "DE", "1")])
+    assert [r.seller_email for r in load_members(rows, stored, SELLER, "batch", source_order_fields()).collect()] == ["b@x"]
+    strict = load_members(rows, stored, SELLER, "strict").collect()
+    assert sorted(r.seller_id for r in strict) == [6, 7]
+    msgs = _messages(spark, [(1, "New", "N", "s@x", "DE", "3")])
+    assert [r.seller_id for r in load_members(msgs, stored, SELLER, "stream").collect()] == [5]
