@@ -12,6 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,35 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+_SCOPES: list[str] = []
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path under the shared folder."""
-    return f"{shared_dir(spark)}/pawstar-{label}-{uuid.uuid4().hex}"
+    """A new, unused path under the shared folder (or the open scratch scope)."""
+    root = _SCOPES[-1] if _SCOPES else shared_dir(spark)
+    return f"{root}/pawstar-{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, label: str):
+    """Collect the intermediate files written inside the block in one new
+    folder and remove that folder afterwards.
+
+    For self-contained units of work such as a stream micro-batch, whose
+    results are stored elsewhere before the block ends; nothing read after
+    the block may point into it.  Only the folder made here is removed.
+    """
+    folder = f"{shared_dir(spark)}/pawstar-{label}-{uuid.uuid4().hex}"
+    _SCOPES.append(folder)
+    try:
+        yield folder
+    finally:
+        _SCOPES.remove(folder)
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
 
 
 def materialize(df: DataFrame, label: str = "cut") -> DataFrame:

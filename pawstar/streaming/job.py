@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, DimensionSpec, ddl, dimension_ddl
-from pawstar.session import materialize, run_concurrently
+from pawstar.session import run_concurrently, scratch_scope
 from pawstar.sources.tables import LOAD_COLUMN, Warehouse
 from pawstar.streaming.events import accepted, classified_messages
 from pawstar.operators.keys import max_id
@@ -78,10 +78,16 @@ def compact(wh: Warehouse, batch_id: int) -> None:
 
 
 def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int, compact_every: int = 20) -> None:
-    """Apply one micro-batch of raw messages to the star in ``wh``."""
+    """Apply one micro-batch of raw messages to the star in ``wh``; its
+    intermediate files live only while the batch runs."""
     load_id = batch_load_id(batch_id)
     if wh.load_done("stream_status", load_id):
         return
+    with scratch_scope(wh.spark, f"batch-{batch_id}"):
+        _apply(wh, messages, batch_id, load_id, compact_every)
+
+
+def _apply(wh: Warehouse, messages: DataFrame, batch_id: int, load_id: str, compact_every: int) -> None:
     prepared = classified_messages(messages)
     star = current_star(wh, load_id)
     bases = id_bases(wh, star, load_id)
