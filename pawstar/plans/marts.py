@@ -38,7 +38,7 @@ def _measures() -> list:
         F.sum("sale_quantity").alias("_qty"),
         F.count(F.lit(1)).alias("_sales"),
         F.count("sale_total_price").alias("_priced"),
-        F.sum(unit).alias("_unit_sum"),
+        exact_sum(unit).alias("_unit_sum"),
         F.count(unit).alias("_unit_n"),
     ]
 
@@ -208,9 +208,10 @@ def suppliers_top5(fact: DataFrame, supplier: DataFrame) -> DataFrame:
 
 
 def suppliers_avg_price(fact: DataFrame, supplier: DataFrame) -> DataFrame:
-    """Unweighted average of price / quantity over priced sales with quantity > 0."""
+    """Unweighted average of price / quantity over priced sales with quantity > 0
+    (unit prices summed exactly at ten decimal places)."""
     per = _joined(fact, supplier, "supplier_id", ["supplier_name"])
-    return per.select("supplier_id", "supplier_name", safe_ratio(F.col("_unit_sum"), F.col("_unit_n")).cast("double").alias("avg_unit_price"))
+    return per.select("supplier_id", "supplier_name", safe_ratio(as_double("_unit_sum"), F.col("_unit_n")).alias("avg_unit_price"))
 
 
 def suppliers_by_country(fact: DataFrame, supplier: DataFrame) -> DataFrame:

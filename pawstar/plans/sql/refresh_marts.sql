@@ -125,11 +125,15 @@ LIMIT 5
 )
 UNION ALL
 SELECT 'suppliers_avg_price' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM (
-SELECT f.supplier_id, s.supplier_name,
-       avg(CASE WHEN f.sale_quantity > 0 AND f.sale_total_price IS NOT NULL
-                THEN f.sale_total_price / f.sale_quantity END) AS avg_unit_price
-FROM fact_sales f LEFT JOIN dim_supplier s ON f.supplier_id = s.supplier_id
-GROUP BY f.supplier_id, s.supplier_name
+WITH u AS (
+  SELECT supplier_id,
+         CASE WHEN sale_quantity > 0 AND sale_total_price IS NOT NULL THEN sale_total_price / sale_quantity END AS unit
+  FROM fact_sales
+), per AS (
+  SELECT supplier_id, sum(CAST(unit AS DECIMAL(38,10))) AS s, count(unit) AS n FROM u GROUP BY supplier_id
+)
+SELECT per.supplier_id, sp.supplier_name, CAST(s AS DOUBLE) / NULLIF(n, 0) AS avg_unit_price
+FROM per LEFT JOIN dim_supplier sp ON per.supplier_id = sp.supplier_id
 )
 UNION ALL
 SELECT 'suppliers_by_country' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM (
