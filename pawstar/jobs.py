@@ -12,17 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawstar.plans import marts as M
-from pawstar.schema import DIMENSIONS, FACT_COLUMNS, ddl, dimension_ddl
-from pawstar.sources.tables import Warehouse
 from pawstar.plans import batch as B
 from pawstar.plans import checks as C
+from pawstar.plans import marts as M
 from pawstar.plans import quality as Q
 from pawstar.plans import strict as S
 from pawstar.plans.raw import type_raw_sales
-from pawstar.schema import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER
+from pawstar.schema import CUSTOMER, DIMENSIONS, FACT_COLUMNS, PRODUCT, SELLER, STORE, SUPPLIER, ddl, dimension_ddl
 from pawstar.session import scratch_path, spread
 from pawstar.sources.stream import read_message_files
+from pawstar.sources.tables import Warehouse
 from pawstar.streaming import events as E
 from pawstar.streaming import job as SJ
 from pawstar.streaming import upserts as U
@@ -70,6 +69,12 @@ products_most_reviewed = _mart("products_most_reviewed")
 rating_sales_corr = _mart("rating_sales_corr")
 
 
+def sellers_top10(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten sellers with the largest revenue, with their sale count."""
+    star = read_star(spark, warehouse)
+    return M.sellers_top10(star["fact_sales"], star["dim_seller"])
+
+
 # ---------------------------------------------------------------- batch loads
 
 def raw_sales(spark: SparkSession, warehouse: str) -> DataFrame:

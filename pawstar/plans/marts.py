@@ -220,6 +220,17 @@ def suppliers_by_country(fact: DataFrame, supplier: DataFrame) -> DataFrame:
     return per.select("supplier_country", as_double("_rev").alias("total_revenue"))
 
 
+def sellers_top10(fact, seller: DataFrame) -> DataFrame:
+    """Ten sellers with the largest revenue (facts without a seller form the
+    NULL group), with their number of sales; ties by seller id, NULL last.
+    Not one of the twenty exported marts."""
+    per = _per(fact, ("seller_id",)).join(seller.select("seller_id", "seller_email"), "seller_id", "left")
+    per = per.select(
+        "seller_id", "seller_email", F.col("_sales").cast("bigint").alias("sales_count"), as_double("_rev").alias("total_revenue")
+    )
+    return top_k(per, "total_revenue", 10, False, "seller_id")
+
+
 def product_sales_profile(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Per product over its joined sale rows: rating, reviews counted once per
     sale, and quantity.  Every sale row of a product carries the same rating
