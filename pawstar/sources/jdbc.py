@@ -1,4 +1,4 @@
-"""JDBC tables (PostgreSQL, ClickHouse, Derby, ...): options, not connections.
+"""JDBC tables (PostgreSQL, Derby and other databases): options, not connections.
 
 Connection settings are passed by the caller and never logged.  Reads can be
 split over ``partitions`` ranges of a numeric column so that a large table
