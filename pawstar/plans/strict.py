@@ -81,7 +81,12 @@ def _stack(pairs: list[tuple[str, Column]]) -> Column:
 
 def strict_load_violations(raw_typed: DataFrame) -> DataFrame:
     """Violations a strict load of the raw rows would raise, counted per
-    (table, rule, column); no rows means the load would succeed."""
+    (table, rule, column); no rows means the load would succeed.
+
+    Not-NULL and length checks are one aggregation per table; a repeated
+    key counts all its rows, summed from per-key counts (partial
+    aggregation, no join back to the raw rows).
+    """
     counts = []
     for spec in DIMENSIONS:
         rows = strict_rows(raw_typed, spec)
@@ -95,7 +100,8 @@ def strict_load_violations(raw_typed: DataFrame) -> DataFrame:
             ])).alias("v")
         ).select("v.*")
         counts.append(stacked.withColumn("table_name", F.lit(spec.table)))
-        unique = rows_with_repeated_key(rows.select(*spec.key), list(spec.key)).agg(F.count(F.lit(1)).alias("violating_rows"))
+        per_key = rows.where(_key_present(spec)).groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n"))
+        unique = per_key.where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violating_rows"))
         counts.append(
             unique.select(
                 F.lit(spec.table).alias("table_name"), F.lit("unique").alias("rule"),
