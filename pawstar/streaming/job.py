@@ -97,7 +97,8 @@ def _apply(wh: Warehouse, messages: DataFrame, batch_id: int, load_id: str, comp
                       for spec in DIMENSIONS})
     facts = out["facts"].select(*FACT_COLUMNS)
     written = wh.append("fact_sales", facts, load_id)
-    added = {spec.table: out[f"changed_{spec.table}"].agg(F.max(spec.id_col)).first()[0] for spec in DIMENSIONS}
+    added = run_concurrently({spec.table: (lambda spec=spec: out[f"changed_{spec.table}"].agg(F.max(spec.id_col)).first()[0])
+                              for spec in DIMENSIONS})
     progress = [(name, max(bases[name], int(added[name] or 0))) for name in added]
     progress.append(("fact_sales", bases["fact_sales"] + (written or wh.read_versions(
         "fact_sales", ddl(FACT_COLUMNS), since=load_id).where(F.col(LOAD_COLUMN) == load_id).count())))
