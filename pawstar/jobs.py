@@ -28,10 +28,12 @@ from pawstar.streaming import upserts as U
 
 
 def open_warehouse(spark: SparkSession, warehouse: str) -> Warehouse:
+    """The warehouse folder as a read-only table source."""
     return Warehouse(spark, warehouse)
 
 
 def read_star(spark: SparkSession, warehouse: str | Warehouse) -> dict[str, DataFrame]:
+    """The five dimensions and the facts by table name; a missing table reads as empty."""
     wh = warehouse if isinstance(warehouse, Warehouse) else open_warehouse(spark, warehouse)
     star = {d.table: wh.read(d.table, dimension_ddl(d)) for d in DIMENSIONS}
     star["fact_sales"] = wh.read("fact_sales", ddl(FACT_COLUMNS))

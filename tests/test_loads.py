@@ -110,3 +110,29 @@ def test_csv_files_to_a_new_warehouse(spark):
     assert B.load_raw(raw, wh, "day-1") == 0
     assert wh.read("raw_sales").count() == raw.count()
     assert wh.has("revenue_by_category") and wh.read("revenue_by_category").count() == counts["revenue_by_category"]
+
+
+def test_compaction_keeps_current_members(spark):
+    folder = data_dir("sf0.001")
+    wh = _overlay(spark, folder)
+    messages = spark.read.parquet(os.path.join(folder, "sales_messages.parquet"))
+    SJ.apply_micro_batch(wh, messages, 0, compact_every=0)
+    before = {s.table: sorted(SJ.current_members(wh, s).collect(), key=repr) for s in DIMENSIONS}
+    SJ.compact(wh, 0)
+    assert any(lid.endswith("-compact") for lid in wh.loads("dim_product"))
+    after = {s.table: sorted(SJ.current_members(wh, s).collect(), key=repr) for s in DIMENSIONS}
+    assert before == after
+    SJ.apply_micro_batch(wh, messages, 0, compact_every=0)
+    assert wh.read("stream_status").count() == messages.count()
+
+
+def test_scratch_scope_removes_only_its_own_folder(spark):
+    from pawstar.session import materialize, scratch_scope, shared_dir
+    from pawstar.sources.tables import path_exists
+
+    outside = materialize(spark.range(5), "outside")
+    with scratch_scope(spark, "unit") as folder:
+        inside = materialize(spark.range(3), "inside")
+        assert inside.count() == 3 and path_exists(spark, folder)
+    assert not path_exists(spark, folder)
+    assert outside.count() == 5 and shared_dir(spark)
