@@ -136,3 +136,23 @@ def test_scratch_scope_removes_only_its_own_folder(spark):
         assert inside.count() == 3 and path_exists(spark, folder)
     assert not path_exists(spark, folder)
     assert outside.count() == 5 and shared_dir(spark)
+
+
+def test_published_rows_flow_through_the_stream_job(spark):
+    from pawstar.sources.stream import publish_files
+    from pawstar.streaming.events import prepare_messages
+
+    folder = data_dir("sf0.001")
+    topic = tempfile.mkdtemp(prefix="pawstar-pub-") + "/sales_data"
+    sent = publish_files(jobs.publish_sales_events(spark, folder), topic)
+    assert sent == jobs.raw_sales(spark, folder).count()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-empty-"))
+    stream = read_message_files(spark, topic)
+    SJ.run_stream(stream, wh, tempfile.mkdtemp(prefix="pawstar-ckpt-")).awaitTermination()
+    classified = prepare_messages(spark.read.parquet(topic)).select("status", "reason").collect()
+    assert not any(r.reason == "malformed" for r in classified)
+    dated = sum(1 for r in classified if r.status == "OK" and r.reason != "no_sale_date")
+    counts = SJ.star_counts(wh)
+    assert counts["fact_sales"] == dated
+    assert counts["rejects"] == sum(1 for r in classified if r.status == "REJECTED")
+    assert all(counts[d.table] > 0 for d in DIMENSIONS)
