@@ -51,6 +51,8 @@ def assign_surrogate_keys(
         ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
         "ids",
     )
+    # Running total over the per-partition counts: one row per partition, so
+    # this unpartitioned window is bounded by the partition count, not the data.
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.groupBy("_part")
