@@ -41,11 +41,17 @@ def assign_surrogate_keys(
     """Number the rows ``base + 1, base + 2, ...`` following ``order``.
 
     ``order`` must be a total order up to rows that are equal in every
-    column (those may take their ids in any order).  The result is written
+    column (those may take their ids in any order, and are spread over
+    several partitions even when one such group is a large share of all rows).  The result is written
     to the shared folder, so later actions see the same ids.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Rows equal in every order column (repeated lines) are interchangeable;
+    # a per-row tie-breaker spreads such a group of copies over several
+    # ranges instead of one.
+    order = [*order, F.col("_tie").asc()]
+    df = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialize(
         ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
@@ -62,7 +68,7 @@ def assign_surrogate_keys(
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (F.lit(base) + F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     )
-    return numbered.drop("_part", "_pos", "_first", "_before")
+    return numbered.drop("_part", "_pos", "_first", "_before", "_tie")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

@@ -138,3 +138,12 @@ def test_profile_dispatch(spark):
     assert sorted(r.seller_id for r in strict) == [6, 7]
     msgs = _messages(spark, [(1, "New", "N", "s@x", "DE", "3")])
     assert [r.seller_id for r in load_members(msgs, stored, SELLER, "stream").collect()] == [5]
+
+
+def test_ids_spread_a_large_group_of_copies(spark):
+    rows = [("same", 1)] * 3000 + [(f"k{i}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    out = assign_surrogate_keys(df, [F.col("k").asc(), F.col("v").asc()], "sid", partitions=8)
+    per_part = out.where(F.col("k") == "same").select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()
+    assert len(per_part) > 1
+    assert sorted(r.sid for r in out.collect()) == list(range(1, len(rows) + 1))
