@@ -135,8 +135,7 @@ def _primary_key(table: str, df: DataFrame, id_col: str) -> DataFrame:
     """NULL ids, and every row of an id held more than once."""
     ids = df.select(id_col)
     nulls = _violations(table, "primary_key", id_col, ids.where(F.col(id_col).isNull()), F.col(id_col), F.lit(None))
-    repeated = ids.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    every = repeated.select(F.explode(F.array_repeat(F.col(id_col), F.col("_n").cast("int"))).alias(id_col))
+    every = rows_with_repeated_key(ids, [id_col])
     dups = _violations(table, "primary_key", id_col, every, F.col(id_col), F.col(id_col))
     return nulls.unionByName(dups)
 
