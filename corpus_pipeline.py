@@ -20,7 +20,7 @@ PASSAGE_BYTES = 300  # repeated passages from about fifty words on are removed
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules; NULL and empty texts do."""
-    return quality.measures(docs).where(quality.passes()).select(*docs.columns)
+    return quality.good_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

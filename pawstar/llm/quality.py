@@ -105,3 +105,13 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return repeated.withColumn("n_repeat_words", F.when(places.isNull(), 0).otherwise(F.size(covered)).cast("long")).drop(
         "_words", "_lines", "_grams", "_places"
     )
+
+
+def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` that pass; NULL and empty texts don't.
+
+    The verdict leaves the projection through ``explode``: Spark would otherwise
+    push the filter below it and evaluate the counts once for each mention.
+    """
+    verdict = measures(docs).select(*docs.columns, F.explode(F.array(passes(rules))).alias("_good"))
+    return verdict.where("_good").drop("_good")
