@@ -43,6 +43,7 @@ RULES = (
     Rule("n_dup_lines", "n_lines", most=0.4),
 )
 BASE_RULES = RULES[:2]
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words")
 
 
 def passes(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -59,7 +60,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
 
 
 def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the counts that the rules use, over whole texts.
+    """``docs`` with the counts that the rules use (``COUNTS``), over whole texts.
 
     Words are runs of characters other than ASCII white space; NULL and blank
     texts have none, and all their counts are 0.  ``n_repeat_words`` counts the
@@ -102,16 +103,13 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         | ((j < last) & (places[F.least(j + 1, last)]["g"] == p["g"])),
     )
     covered = F.array_distinct(F.flatten(F.transform(twice, lambda p: F.array(p["i"], p["i"] + 1, p["i"] + 2))))
-    return repeated.withColumn("n_repeat_words", F.when(places.isNull(), 0).otherwise(F.size(covered)).cast("long")).drop(
-        "_words", "_lines", "_grams", "_places"
-    )
+    counts = F.struct(*COUNTS[:-1], F.when(places.isNull(), 0).otherwise(F.size(covered)).cast("long").alias(COUNTS[-1]))
+    # Filters on columns made by explode stay above it.  Below, Spark would put each
+    # count's whole expression in place of its name, over and over.
+    kept = [c for c in docs.columns if c not in COUNTS]
+    return repeated.select(*kept, F.explode(F.array(counts)).alias("_counts")).select(*kept, "_counts.*")
 
 
 def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass; NULL and empty texts don't.
-
-    The verdict leaves the projection through ``explode``: Spark would otherwise
-    push the filter below it and evaluate the counts once for each mention.
-    """
-    verdict = measures(docs).select(*docs.columns, F.explode(F.array(passes(rules))).alias("_good"))
-    return verdict.where("_good").drop("_good")
+    """The rows of ``docs`` that pass; NULL and empty texts don't."""
+    return measures(docs).where(passes(rules)).select(*docs.columns)
