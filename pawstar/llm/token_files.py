@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pawstar.llm.packing import text_slices
 from pawstar.llm.tokens import encoder
 
-BLOCK_TOKENS = 1 << 18  # a block ends with the document that reaches this many
+BLOCK_BYTES = 1_000_000  # text in a block, about; a longer document has one to itself
 
 
 def pack_bits(ids: np.ndarray, bits: int) -> bytes:
@@ -46,54 +46,32 @@ def unpack_bits(payload: bytes, bits: int, start: int, count: int) -> np.ndarray
 def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, vocabulary_size: int) -> None:
     """Encode every whole text, add ``end_id``, and write all ids in ``doc_id`` order.
 
-    NULL and empty texts have only the end id; a NULL ``doc_id`` comes first.
-    The texts are encoded before they are ordered, so only packed ids move.
+    NULL and empty texts have only the end id; a NULL ``doc_id`` comes first.  The
+    texts are put in order before they are encoded: setting the ranges reads them
+    twice, which encoding twice would make dear.
     """
     bits = max(1, (vocabulary_size - 1).bit_length())
-    width = 2 if bits <= 16 else 4
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, number, start = TaskContext.get().partitionId(), 0, 0
         text_ids = encoder(vocabulary_file).encode
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", BLOCK_BYTES):
+                if not part.num_rows:
+                    continue
                 ids, counts = text_ids(part["text"])
-                ends = np.cumsum(counts + 1)
-                ids = np.insert(ids, np.cumsum(counts), end_id).astype(f"<u{width}")
-                packed = pa.Array.from_buffers(
-                    pa.binary(), len(counts), [None, pa.py_buffer(np.append(0, ends * width).astype(np.int32)), pa.py_buffer(ids)]
-                )
-                yield pa.RecordBatch.from_arrays([part["doc_id"], packed], ["doc_id", "ids"])
-
-    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, doc_ids, texts, held, start, number = TaskContext.get().partitionId(), [], [], 0, 0, 0
-
-        def done() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), f"<u{width}")
-            lengths = [len(t) // width for t in texts]
-            columns = [[shard], [number], [start], [bits], [doc_ids], [lengths], [pack_bits(ids, bits)]]
-            return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(columns, fields)], schema=pa.schema(fields))
-
-        for batch in batches:
-            if number == 0 and not doc_ids:
-                id_type = batch.schema.field("doc_id").type
-                fields = [pa.field("shard", pa.int32()), pa.field("block", pa.int32()), pa.field("start", pa.int64()), pa.field("bits", pa.int32())]
-                fields += [pa.field("doc_ids", pa.list_(id_type)), pa.field("lengths", pa.list_(pa.int64())), pa.field("payload", pa.binary())]
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"].to_pylist()):
-                doc_ids.append(doc_id)
-                texts.append(ids)
-                held += len(ids) // width
-                if held >= BLOCK_TOKENS:
-                    yield done()
-                    doc_ids, texts, start, number, held = [], [], start + held, number + 1, 0
-        if doc_ids:
-            yield done()
+                ids = np.insert(ids, np.cumsum(counts), end_id)
+                one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                columns = [pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([start]), pa.array([bits], pa.int32())]
+                columns += [one(part["doc_id"]), one(pa.array(counts + 1)), pa.array([pack_bits(ids, bits)])]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "start", "bits", "doc_ids", "lengths", "payload"])
+                number, start = number + 1, start + len(ids)
 
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    encoded = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
-    ordered = encoded.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
     layout = f"shard int, block int, start long, bits int, doc_ids array<{kind}>, lengths array<long>, payload binary"
-    ordered.mapInArrow(block, layout).write.parquet(f"{folder}/blocks")
+    ordered.mapInArrow(encode, layout).write.parquet(f"{folder}/blocks")
     sums = _blocks(docs.sparkSession, folder).groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
     sums.select("shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")).write.parquet(f"{folder}/shards")

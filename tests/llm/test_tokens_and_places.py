@@ -37,7 +37,7 @@ def test_sequences_hold_each_id_once_and_have_binary_lengths(unique_documents, n
 
 
 def test_token_files_round_trip(spark, unique_documents, monkeypatch):
-    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 100)
+    monkeypatch.setattr(token_files, "BLOCK_BYTES", 300)
     folder, name = scratch_path(spark, "files"), vocabulary("byte_bpe_50k.json")
     token_files.write_token_files(unique_documents, folder, name, end_id=0, vocabulary_size=70_000)  # 17 bits
     tokenizer, every = Tokenizer.from_file(name), []
