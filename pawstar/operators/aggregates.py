@@ -37,12 +37,12 @@ def safe_ratio(num: Column, den: Column) -> Column:
 
 
 def avg_order_total(df: DataFrame, keys: Sequence[str], order_id: str = "sale_id", value: str = "sale_total_price") -> DataFrame:
-    """Average per group of each order's summed ``value`` (orders whose values
-    are all NULL left out).  Two aggregations: per (group, order), then per
+    """Average per group of each order's summed ``value``.  Orders whose values are
+    all NULL don't count; a group of only such orders has a NULL average.  Two aggregations: per (group, order), then per
     group; when ``order_id`` is known to be unique the first step can be
     skipped, as the marts do."""
-    per_order = df.where(F.col(value).isNotNull()).groupBy(*keys, order_id).agg(exact_sum(value).alias("_order"))
-    return per_order.groupBy(*keys).agg(safe_ratio(as_double(F.sum("_order")), F.count(F.lit(1))).alias("avg_order_value"))
+    per_order = df.groupBy(*keys, order_id).agg(exact_sum(value).alias("_order"))
+    return per_order.groupBy(*keys).agg(safe_ratio(as_double(F.sum("_order")), F.count("_order")).alias("avg_order_value"))
 
 
 def top_k(df: DataFrame, measure: str, k: int, ascending: bool, tie: str) -> DataFrame:

@@ -107,12 +107,16 @@ def run_batch(
 ) -> dict[str, int]:
     """Raw load, dimension inserts, fact load, then the twenty marts.
 
-    Returns rows written per table.  A stage that raises stops the run; a
-    repeated ``load_id`` appends nothing.
+    Returns rows written per table.  A stage that raises stops the run.  A repeated
+    ``load_id`` skips the stages it had finished: it appends nothing twice, and
+    builds the marts if they failed before.
     """
     written: dict[str, int] = {}
     if warehouse.load_done("fact_sales", load_id):
-        return {name: 0 for name in ["raw_sales", *[d.table for d in DIMENSIONS], "fact_sales", *MARTS]}
+        written = {name: 0 for name in ["raw_sales", *[d.table for d in DIMENSIONS], "fact_sales", *MARTS]}
+        if not warehouse.load_done("mart_loads", load_id):
+            written.update(_marts_of_load(warehouse, marts_mode, load_id))
+        return written
     star = star_inputs(warehouse)
     written["raw_sales"] = warehouse.append("raw_sales", type_raw_sales(raw_text), load_id) or 0
     plan = plan_batch(raw_text, star)
@@ -123,7 +127,14 @@ def run_batch(
     for spec in DIMENSIONS:
         written[spec.table] = appended.get(spec.table, 0)
     written["fact_sales"] = warehouse.append("fact_sales", plan.facts, load_id) or 0
-    written.update(refresh_marts(warehouse, marts_mode))
+    written.update(_marts_of_load(warehouse, marts_mode, load_id))
+    return written
+
+
+def _marts_of_load(warehouse: Warehouse, mode: str, load_id: str) -> dict[str, int]:
+    """Refresh the marts and record that this load's are complete."""
+    written = refresh_marts(warehouse, mode)
+    warehouse.append("mart_loads", counts_frame(warehouse.spark, written, "mart", "row_count"), load_id)
     return written
 
 

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,12 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-_SCOPES: list[str] = []
+_SCOPE: ContextVar[str | None] = ContextVar("pawstar_scratch", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder (or the open scratch scope)."""
-    root = _SCOPES[-1] if _SCOPES else shared_dir(spark)
+    root = _SCOPE.get() or shared_dir(spark)
     return f"{root}/pawstar-{label}-{uuid.uuid4().hex}"
 
 
@@ -63,14 +64,15 @@ def scratch_scope(spark: SparkSession, label: str):
 
     For self-contained units of work such as a stream micro-batch, whose
     results are stored elsewhere before the block ends; nothing read after
-    the block may point into it.  Only the folder made here is removed.
+    the block may point into it.  The scope holds for this thread and what it
+    hands to ``run_concurrently``; jobs of other threads keep their own files.  Only the folder made here is removed.
     """
     folder = f"{shared_dir(spark)}/pawstar-{label}-{uuid.uuid4().hex}"
-    _SCOPES.append(folder)
+    outer = _SCOPE.set(folder)
     try:
         yield folder
     finally:
-        _SCOPES.remove(folder)
+        _SCOPE.reset(outer)
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -123,5 +125,5 @@ def run_concurrently(tasks: dict[str, Callable[[], object]], workers: int = 8) -
     if not tasks:
         return {}
     with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        futures = {name: pool.submit(copy_context().run, fn) for name, fn in tasks.items()}
         return {name: future.result() for name, future in futures.items()}

@@ -9,13 +9,26 @@ see the base table plus everything appended here, writes go here only.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawstar.schema import DIMENSIONS
 from pawstar.session import write_counted
 
 LOAD_COLUMN = "load_id"
+ORDER_COLUMN = "load_no"  # microseconds at which the load was stored; names of loads have no order
+UPSERT_PREFIX = "batch-"  # loads that may hold new versions of stored members
+MEMBER_IDS = {spec.table: spec.id_col for spec in DIMENSIONS}
+
+
+def latest_versions(rows: DataFrame, id_col: str) -> DataFrame:
+    """Of each member, the version of the load committed last."""
+    others = [c for c in rows.columns if c not in (id_col, ORDER_COLUMN)]
+    latest = rows.groupBy(id_col).agg(F.max(F.struct(ORDER_COLUMN, *others)).alias("_v"))
+    return latest.select(id_col, *(F.col(f"_v.{c}").alias(c) for c in [ORDER_COLUMN, *others]))
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -52,26 +65,36 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
 
-    def _own(self, name: str, schema: str | None) -> DataFrame | None:
-        if not path_exists(self.spark, self.path(name)):
+    def _own(self, name: str) -> DataFrame | None:
+        """Rows written here, with their load and its commit order; loads that never
+        completed are left out.  None if there is no such table."""
+        path = self.path(name)
+        if not path_exists(self.spark, path):
             return None
-        df = self.spark.read.parquet(self.path(name))
-        if LOAD_COLUMN in df.columns:
-            df = df.drop(LOAD_COLUMN)
-        return df
+        if self._load_folders(name):
+            done = [f"{path}/{LOAD_COLUMN}={load_id}" for load_id in self.loads(name)]
+            if not done:
+                return None
+            df = self.spark.read.option("basePath", path).option("mergeSchema", True).parquet(*done)
+        else:
+            df = self.spark.read.parquet(path)
+        stamps = {LOAD_COLUMN: F.col(LOAD_COLUMN).cast("string") if LOAD_COLUMN in df.columns else F.lit("")}
+        stamps[ORDER_COLUMN] = F.coalesce(F.col(ORDER_COLUMN), F.lit(0)) if ORDER_COLUMN in df.columns else F.lit(0).cast("long")
+        return df.withColumns(stamps)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table as stored: base rows plus rows appended here.
+        """The table as stored: base rows plus rows appended here.  Of a dimension
+        member that later loads changed, only the latest version is returned.
 
         A table missing everywhere raises unless ``schema`` is given, in
         which case it reads as an empty table of that schema.
         """
         parts = []
         if self.base is not None and self.base.has(name):
-            parts.append(self.base.read(name, schema))
-        own = self._own(name, schema)
+            parts.append(self.base.read(name, schema).withColumn(ORDER_COLUMN, F.lit(-1).cast("long")))
+        own = self._own(name)
         if own is not None:
-            parts.append(own)
+            parts.append(own.drop(LOAD_COLUMN))
         if not parts:
             if schema is None:
                 return self.spark.read.parquet(self.path(name))
@@ -79,44 +102,43 @@ class Warehouse:
         out = parts[0]
         for extra in parts[1:]:
             out = out.unionByName(extra, allowMissingColumns=True)
+        if name in MEMBER_IDS and any(load.startswith(UPSERT_PREFIX) for load in self.loads(name)):
+            out = latest_versions(out, MEMBER_IDS[name])
+        out = out.drop(ORDER_COLUMN)
         if schema is not None:
             wanted = [f.split()[0] for f in schema.split(",")]
             out = out.select(*wanted)
         return out
 
-    def loads(self, name: str) -> list[str]:
-        """Load ids stored here for table ``name`` (completed loads only), sorted."""
+    def _load_folders(self, name: str) -> list[str]:
+        """Load ids with a folder in table ``name``, completed or not."""
         fs, hpath = _hadoop_path(self.spark, self.path(name))
-        if not fs.exists(hpath):
+        if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
             return []
-        out = []
-        for status in fs.listStatus(hpath):
-            entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith(f"{LOAD_COLUMN}="):
-                load_id = entry.split("=", 1)[1]
-                if self.load_done(name, load_id):
-                    out.append(load_id)
-        return sorted(out)
-
-    def read_versions(self, name: str, schema: str, before: str | None = None, since: str | None = None) -> DataFrame:
-        """Rows with their ``load_id`` ('' for base rows), keeping only loads
-        that sort before ``before`` when it is given.  With ``since``, only
-        loads from ``since`` on are read and the base table is skipped (the
-        load ``since`` already holds everything before it)."""
+        entries = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+        return sorted(e.split("=", 1)[1] for e in entries if e.startswith(f"{LOAD_COLUMN}="))
+
+    def loads(self, name: str) -> list[str]:
+        """Load ids stored here for table ``name`` (completed loads only), sorted."""
+        return [load_id for load_id in self._load_folders(name) if self.load_done(name, load_id)]
+
+    def read_versions(self, name: str, schema: str, since: str | None = None) -> DataFrame:
+        """All stored rows with their ``load_id`` ('' for base rows) and ``load_no``,
+        the order in which loads were committed.  With ``since``, only loads
+        committed from load ``since`` on are read and the base table is skipped (that
+        load already holds everything before it)."""
         parts = []
         if since is None and self.base is not None and self.base.has(name):
-            parts.append(self.base.read(name, schema).withColumn(LOAD_COLUMN, F.lit("")))
-        if path_exists(self.spark, self.path(name)):
-            own = self.spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-            own = own.withColumn(LOAD_COLUMN, F.col(LOAD_COLUMN).cast("string"))
-            if before is not None:
-                own = own.where(F.col(LOAD_COLUMN) < F.lit(before))
+            parts.append(self.base.read(name, schema).withColumns({LOAD_COLUMN: F.lit(""), ORDER_COLUMN: F.lit(-1).cast("long")}))
+        own = self._own(name)
+        if own is not None:
             if since is not None:
-                own = own.where(F.col(LOAD_COLUMN) >= F.lit(since))
+                first = own.where(F.col(LOAD_COLUMN) == since).select(ORDER_COLUMN).first()
+                own = own.where(F.col(ORDER_COLUMN) >= F.lit(first[0])) if first else own
             parts.append(own)
-        wanted = [f.split()[0] for f in schema.split(",")] + [LOAD_COLUMN]
+        wanted = [f.split()[0] for f in schema.split(",")] + [LOAD_COLUMN, ORDER_COLUMN]
         if not parts:
-            return self.spark.createDataFrame([], f"{schema}, {LOAD_COLUMN} string")
+            return self.spark.createDataFrame([], f"{schema}, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint")
         out = parts[0]
         for extra in parts[1:]:
             out = out.unionByName(extra, allowMissingColumns=True)
@@ -135,6 +157,7 @@ class Warehouse:
         if self.load_done(name, load_id):
             return None
         target = f"{self.path(name)}/{LOAD_COLUMN}={load_id}"
+        df = df.withColumn(ORDER_COLUMN, F.lit(time.time_ns() // 1000).cast("long"))
         return write_counted(df, lambda d: d.write.mode("overwrite").parquet(target))
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
@@ -144,6 +167,3 @@ class Warehouse:
             raise ValueError(f"unknown write mode {mode!r}")
         return write_counted(df, lambda d: d.write.mode(mode).parquet(self.path(name)))
 
-
-def with_load_id(df: DataFrame, load_id: str) -> DataFrame:
-    return df.withColumn(LOAD_COLUMN, F.lit(load_id))

@@ -59,10 +59,10 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     NULL.  Numbers and booleans are kept as their JSON text; a repeated
     member name keeps its last value; unknown members are ignored.
     """
-    parsed = F.from_json(
-        F.col(payload), _PAYLOAD_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-    )
-    staged = messages.select("*", parsed.alias("_json"))
+    # Read as the one element of an array, the text has to be JSON to its end.
+    strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), strict)
+    staged = messages.select("*", parsed.alias("_array")).withColumn("_json", F.when(F.size("_array") == 1, F.col("_array")[0])).drop("_array")
     valid = (
         F.col(payload).isNotNull()
         & F.col("_json").isNotNull()

@@ -1,18 +1,16 @@
 """The continuous star load: messages -> dimension upserts -> facts.
 
-Each micro-batch ``N`` reads the star as of batches before ``N`` and writes
-its own ``load_id=batch-N`` partitions: changed members of each dimension
-first, then facts, rejected messages and statuses.  A retried micro-batch
-therefore rewrites exactly the same rows, and a restart resumes from the
-checkpoint without losing or duplicating messages.  A dimension's current
-member is its latest version by load id.
-
-Two small records keep a micro-batch's work proportional to its own size:
-``stream_progress`` holds the largest id of each table after every batch, so
-facts are never rescanned for the next ``sale_id``; and every few batches
-the current members are written once more as ``batch-N-compact``, after
-which reads start from that load instead of from the first one.  Nothing is
-deleted.
+Each micro-batch ``N`` reads the star with every load stored so far, whether a batch
+or a micro-batch made it, and writes its own ``load_id=batch-N`` partitions: changed
+members of each dimension first, then facts, rejected messages and statuses.  A
+retried micro-batch finds the parts it had completed and adds only the others, and a
+restart resumes from the checkpoint without losing or duplicating messages.  A
+dimension's current member is the version committed last.
+
+``stream_progress`` holds the largest id of each table after every micro-batch, so
+only loads stored since then are searched for larger ones; and every few batches the
+current members are written once more as ``batch-N-compact``, after which reads
+start from that load instead of from the first one.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,51 +20,53 @@ from pyspark.sql import functions as F
 
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import run_concurrently, scratch_scope
-from pawstar.sources.tables import LOAD_COLUMN, Warehouse
+from pawstar.sources.tables import LOAD_COLUMN, ORDER_COLUMN, UPSERT_PREFIX, Warehouse, latest_versions
 from pawstar.streaming.events import accepted, classified_messages
 from pawstar.operators.keys import max_id
 from pawstar.streaming.upserts import apply_events
 
 PROGRESS_SCHEMA = "table_name string, max_id bigint"
 COMPACT_SUFFIX = "-compact"
+OVERLAP = 24 * 3600 * 1_000_000  # microseconds that a load may take from its order number to its end
 REJECT_SCHEMA = "msg_offset bigint, topic string, received_at timestamp, payload string, reason string"
 STATUS_SCHEMA = "msg_offset bigint, status string, reason string"
 
 
 def batch_load_id(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    return f"{UPSERT_PREFIX}{batch_id:012d}"
 
 
-def _latest_compaction(wh: Warehouse, table: str, before: str | None) -> str | None:
-    done = [lid for lid in wh.loads(table) if lid.endswith(COMPACT_SUFFIX) and (before is None or lid < before)]
-    return done[-1] if done else None
+def current_members(wh: Warehouse, spec: DimensionSpec) -> DataFrame:
+    """Latest version of each member over all loads, batch loads included, starting
+    at the latest compaction."""
+    done = [load for load in wh.loads(spec.table) if load.startswith(UPSERT_PREFIX) and load.endswith(COMPACT_SUFFIX)]
+    versions = wh.read_versions(spec.table, dimension_ddl(spec), done[-1] if done else None)
+    return latest_versions(versions.drop(LOAD_COLUMN), spec.id_col).drop(ORDER_COLUMN)
 
 
-def current_members(wh: Warehouse, spec: DimensionSpec, before: str | None = None) -> DataFrame:
-    """Latest version of each member, from loads sorting before ``before``,
-    starting at the latest compaction."""
-    since = _latest_compaction(wh, spec.table, before)
-    versions = wh.read_versions(spec.table, dimension_ddl(spec), before, since)
-    attrs = [c for c in spec.columns]
-    latest = versions.groupBy(spec.id_col).agg(F.max(F.struct(F.col(LOAD_COLUMN), *[F.col(a) for a in attrs])).alias("_v"))
-    return latest.select(spec.id_col, *[F.col(f"_v.{a}").alias(a) for a in attrs])
+def current_star(wh: Warehouse) -> dict[str, DataFrame]:
+    star = {spec.table: current_members(wh, spec) for spec in DIMENSIONS}
+    star["fact_sales"] = wh.read("fact_sales", ddl(FACT_COLUMNS))
+    return star
 
 
-def current_star(wh: Warehouse, before: str | None = None) -> dict[str, DataFrame]:
-    star = {spec.table: current_members(wh, spec, before) for spec in DIMENSIONS}
-    star["fact_sales"] = wh.read_versions("fact_sales", ddl(FACT_COLUMNS), before).drop(LOAD_COLUMN)
-    return star
+def id_bases(wh: Warehouse, star: dict[str, DataFrame]) -> dict[str, int]:
+    """Largest id in use per star table: the recorded ones, and those of loads that
+    were stored since the record."""
+    progress = wh.read_versions("stream_progress", PROGRESS_SCHEMA)
+    recorded = progress.groupBy("table_name").agg(F.max(F.struct(ORDER_COLUMN, "max_id")).alias("last"), F.max("max_id").alias("m")).collect()
+    known = {r["table_name"]: (r["last"][ORDER_COLUMN], int(r["m"] or 0)) for r in recorded}
 
+    def largest(table: str, id_col: str, schema: str) -> int:
+        if table not in known:
+            return max_id(star[table], id_col)
+        order, stored = known[table]
+        # A load may have begun before the record was written and ended after it.
+        rest = wh.read_versions(table, schema).where(F.col(ORDER_COLUMN) > order - OVERLAP)
+        return max(stored, max_id(rest, id_col))
 
-def id_bases(wh: Warehouse, star: dict[str, DataFrame], before: str) -> dict[str, int]:
-    """Largest id per star table before load ``before``: from the progress
-    record when there is one, else (first batch) from the tables."""
-    progress = wh.read_versions("stream_progress", PROGRESS_SCHEMA, before)
-    known = {r["table_name"]: r["m"] for r in progress.groupBy("table_name").agg(F.max("max_id").alias("m")).collect()}
-    if known:
-        return {name: int(known.get(name) or 0) for name in [d.table for d in DIMENSIONS] + ["fact_sales"]}
-    tasks = {spec.table: (lambda spec=spec: max_id(star[spec.table], spec.id_col)) for spec in DIMENSIONS}
-    tasks["fact_sales"] = lambda: max_id(star["fact_sales"], "sale_id")
+    tasks = {spec.table: (lambda spec=spec: largest(spec.table, spec.id_col, dimension_ddl(spec))) for spec in DIMENSIONS}
+    tasks["fact_sales"] = lambda: largest("fact_sales", "sale_id", ddl(FACT_COLUMNS))
     return run_concurrently(tasks)
 
 
@@ -89,8 +89,8 @@ def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int, compact
 
 def _apply(wh: Warehouse, messages: DataFrame, batch_id: int, load_id: str, compact_every: int) -> None:
     prepared = classified_messages(messages)
-    star = current_star(wh, load_id)
-    bases = id_bases(wh, star, load_id)
+    star = current_star(wh)
+    bases = id_bases(wh, star)
     events = accepted(prepared).select("msg_offset", *RECORD_COLUMNS)
     out = apply_events(events, star, bases)
     run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, out[f"changed_{spec.table}"], load_id))

@@ -125,7 +125,7 @@ def test_average_of_order_totals(spark):
         "g string, sale_id int, sale_total_price double",
     )
     got = {r.g: r.avg_order_value for r in avg_order_total(df, ["g"]).collect()}
-    assert got == {"x": 9.0}
+    assert got == {"x": 9.0, "y": None}
 
 
 def test_profile_dispatch(spark):
