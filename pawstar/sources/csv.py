@@ -2,22 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawstar.schema import RAW_TEXT_COLUMNS
 
 
+def _decoded(path: Column) -> Column:
+    """A file's path as it is on disk; Spark reports it URL-encoded, a plus sign as itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _files_by_header(spark: SparkSession, pattern: str) -> list[list[str]]:
+    """The matching files, those with the same header line together."""
+    lines = spark.read.text(pattern).select(
+        _decoded(F.col("_metadata.file_path")).alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    headers = lines.where("block = 0").groupBy("file").agg(F.min(F.struct("line", "value")).alias("first"))
+    grouped = headers.groupBy("first.value").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [row["files"] for row in grouped.orderBy("value").collect()]
+
+
 def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = None) -> DataFrame:
     """Read every file matching ``pattern`` (for example ``.../MOCK_DATA*.csv``).
 
-    Columns are bound by header name and kept as untrimmed text; a doubled
-    quote inside a quoted field is a literal quote, an unquoted empty field
-    is NULL and a quoted empty field is an empty string.  ``source_file`` is the
-    file's base name.  A multi-line CSV file cannot be split, so each file is
-    read by one task; ``partitions`` spreads the rows afterwards.
+    Columns are bound by each file's own header, in whatever order it has them, and
+    kept as untrimmed text; a doubled quote inside a quoted field is a literal quote,
+    an unquoted empty field is NULL and a quoted empty field is an empty string.
+    ``source_file`` is the file's base name as it is on disk; where a file has no
+    ``id`` column, a line's number in its file takes its place.  A multi-line CSV file
+    cannot be split, so each file is read by one task; ``partitions`` spreads the
+    rows afterwards.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -26,13 +49,21 @@ def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = N
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(pattern)
     )
-    df = df.withColumn("source_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-    missing = [c for c in RAW_TEXT_COLUMNS if c not in df.columns]
-    for name in missing:
-        df = df.withColumn(name, F.lit(None).cast("string"))
-    df = df.select(*RAW_TEXT_COLUMNS)
+    groups = _files_by_header(spark, pattern)
+    # Names may hold characters that a path pattern gives a meaning.
+    literal = [[re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files] for files in groups]
+    parts = []
+    for files in literal if len(groups) > 1 else [pattern]:
+        df = reader.csv(files)
+        df = df.withColumn("source_file", F.regexp_extract(_decoded(F.col("_metadata.file_path")), r"([^/]+)$", 1))
+        if "id" not in df.columns:
+            # one task reads a whole file, so these ids follow its lines
+            lines = Window.partitionBy("source_file").orderBy("_line")
+            df = df.withColumn("_line", F.monotonically_increasing_id()).withColumn("id", F.row_number().over(lines).cast("string"))
+        missing = {c: F.lit(None).cast("string") for c in RAW_TEXT_COLUMNS if c not in df.columns}
+        parts.append(df.withColumns(missing).select(*RAW_TEXT_COLUMNS))
+    df = reduce(DataFrame.unionByName, parts)
     if partitions:
         df = df.repartition(partitions)
     return df
