@@ -11,19 +11,24 @@ report what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawstar.plans import batch as B
 from pawstar.plans import checks as C
+from pawstar.plans import customers as CU
 from pawstar.plans import marts as M
 from pawstar.plans import quality as Q
+from pawstar.plans import snapshots as SN
 from pawstar.plans import strict as S
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import CUSTOMER, DIMENSIONS, FACT_COLUMNS, PRODUCT, SELLER, STORE, SUPPLIER, ddl, dimension_ddl
-from pawstar.session import scratch_path, spread
+from pawstar.functions.parsing import batch_date
+from pawstar.session import materialize, scratch_path, spread
 from pawstar.sources.stream import read_message_files
 from pawstar.sources.tables import Warehouse
 from pawstar.streaming import events as E
 from pawstar.streaming import job as SJ
+from pawstar.streaming import lag as L
 from pawstar.streaming import upserts as U
 
 
@@ -198,18 +203,77 @@ def load_facts_stream(spark: SparkSession, warehouse: str) -> DataFrame:
     return U.apply_events(_stream_events(spark, warehouse), B.star_inputs(wh))["facts"]
 
 
-def stream_star_load(spark: SparkSession, warehouse: str, files_per_batch: int | None = None) -> DataFrame:
-    """Run the continuous load over the message table as a stream, to the end
-    of the available messages; row count per star table and rejects."""
-    target = _scratch_warehouse(spark, "stream-star", warehouse)
+def _run_stream(spark: SparkSession, warehouse: str, target: Warehouse, files_per_batch: int | None = None) -> None:
+    """Apply the message table to ``target`` as a stream, to the end of the available messages."""
     source = read_message_files(spark, open_warehouse(spark, warehouse).path("sales_messages"), files_per_batch)
     query = SJ.run_stream(source, target, scratch_path(spark, "stream-checkpoint"))
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def stream_star_load(spark: SparkSession, warehouse: str, files_per_batch: int | None = None) -> DataFrame:
+    """Run the continuous load over the message table as a stream, to the end
+    of the available messages; row count per star table and rejects."""
+    target = _scratch_warehouse(spark, "stream-star", warehouse)
+    _run_stream(spark, warehouse, target, files_per_batch)
     return SJ.counts_frame(spark, SJ.star_counts(target))
 
 
+def stream_lag_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per micro-batch, messages applied and rejected and how long they had waited."""
+    log = open_warehouse(spark, warehouse).read("message_log")
+    status = E.prepare_messages(_messages(spark, warehouse)).select("msg_offset", "received_at", "status")
+    return L.lag_per_batch(status.join(log, "msg_offset"))
+
+
+def mixed_star_load(spark: SparkSession, warehouse: str, since: str = "2023-01-01") -> DataFrame:
+    """Load the raw sales before ``since``, the message stream and the other raw sales
+    into one warehouse, then refresh the marts; rows, ids and revenue of every table."""
+    raw = raw_sales(spark, warehouse)
+    early = F.coalesce(batch_date("sale_date") < F.lit(since).cast("date"), F.lit(False))
+    target = _scratch_warehouse(spark, "mixed-star", warehouse)
+    B.load_star(raw.where(early), target, "early")
+    _run_stream(spark, warehouse, target)
+    B.load_star(raw.where(~early), target, "late")
+    B.refresh_marts(target)
+    return SN.table_sizes(target)
+
+
+def mart_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Row count and revenue of every mart as it stood after each load."""
+    wh = open_warehouse(spark, warehouse)
+    target = _scratch_warehouse(spark, "mart-history", None)
+    return SN.mart_history(wh.read("star_loads"), wh.read("fact_loads"), read_star(spark, wh), target)
+
+
+# ---------------------------------------------------------------- customers
+def customer_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every version of each customer's attributes, with the time it held."""
+    messages = E.accepted(E.classified_messages(_messages(spark, warehouse)))
+    events = messages.select("msg_offset", "received_at", *CUSTOMER.columns)
+    stored = read_star(spark, warehouse)["dim_customer"]
+    target = _scratch_warehouse(spark, "customer-history", None)
+    target.write("customer_history", CU.customer_history(events, stored))
+    return target.read("customer_history")
+
+
+def merge_duplicate_customers(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Merge customers whose e-mails differ only by case or white space, and move their sales."""
+    star = read_star(spark, warehouse)
+    report, facts = CU.merge_duplicates(star["dim_customer"], star["fact_sales"])
+    report = materialize(report, "merged-customers")
+    target = _scratch_warehouse(spark, "merged-star", None)
+    target.write("dim_customer", report.select(*CUSTOMER.stored_columns))
+    target.write("fact_sales", facts)
+    return report
+
+
+def customer_retention(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How many customers of each starting month buy again in later months."""
+    return CU.customer_retention(read_star(spark, warehouse)["fact_sales"])
+
+
 # ---------------------------------------------------------------- strict profile
 def strict_load_violations(spark: SparkSession, warehouse: str) -> DataFrame:
     """Constraint violations a strict load of the raw rows would raise, per table, rule and column."""

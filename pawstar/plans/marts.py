@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawstar.operators.aggregates import as_double, exact_sum, pearson, period_growth, safe_ratio, top_k
+from pawstar.operators.aggregates import as_double, exact_sum, pearson, period_growth, rest_sum, safe_ratio, top_k, total
 from pawstar.session import materialize
 
 
@@ -29,12 +29,13 @@ def _with_period(fact: DataFrame) -> DataFrame:
 
 
 def _measures() -> list:
-    """Per group: exact revenue, quantity, sales, priced sales, and the sum and
+    """Per group: revenue in two parts, quantity, sales, priced sales, and the sum and
     count of unit prices over priced sales with a positive quantity."""
     unit = F.when((F.col("sale_quantity") > 0) & F.col("sale_total_price").isNotNull(),
                   F.col("sale_total_price") / F.col("sale_quantity"))
     return [
         exact_sum("sale_total_price").alias("_rev"),
+        rest_sum("sale_total_price").alias("_rest"),
         F.sum("sale_quantity").alias("_qty"),
         F.count(F.lit(1)).alias("_sales"),
         F.count("sale_total_price").alias("_priced"),
@@ -43,7 +44,7 @@ def _measures() -> list:
     ]
 
 
-_MEASURES = ["_rev", "_qty", "_sales", "_priced", "_unit_sum", "_unit_n"]
+_MEASURES = ["_rev", "_rest", "_qty", "_sales", "_priced", "_unit_sum", "_unit_n"]
 
 
 class FactSummary:
@@ -59,12 +60,18 @@ class FactSummary:
         self.frame = frame
 
     @classmethod
-    def of(cls, fact: DataFrame) -> "FactSummary":
-        sets = [[F.col(c) for c in group] for group in SUMMARY_SETS]
-        grouped = _with_period(fact).groupingSets(sets, *GROUP_KEYS)
+    def of(cls, fact: DataFrame, per: tuple[str, ...] = ()) -> "FactSummary":
+        """Summarise ``fact``; with ``per``, separately for each value of those columns."""
+        sets = [[F.col(c) for c in (*per, *group)] for group in SUMMARY_SETS]
+        grouped = _with_period(fact).groupingSets(sets, *per, *GROUP_KEYS)
         frame = grouped.agg(F.grouping_id().alias("_gid"), *_measures())
         return cls(materialize(frame, "summary"))
 
+    def up_to(self, column: str, last) -> "FactSummary":
+        """The summary over all rows whose ``column`` (one of ``per``) is at most ``last``."""
+        rows = self.frame.where(F.col(column) <= last).groupBy("_gid", *GROUP_KEYS)
+        return FactSummary(rows.agg(*[F.sum(m).alias(m) for m in _MEASURES]))
+
     @staticmethod
     def _gid(keys: tuple[str, ...]) -> int:
         return sum(1 << (len(GROUP_KEYS) - 1 - i) for i, k in enumerate(GROUP_KEYS) if k not in keys)
@@ -95,7 +102,7 @@ def products_top10(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Ten products with the largest quantity sold, with their revenue."""
     per = _joined(fact, product, "product_id", ["product_name"]).select(
         "product_id", "product_name",
-        F.col("_qty").cast("bigint").alias("total_quantity"), as_double("_rev").alias("total_revenue"),
+        F.col("_qty").cast("bigint").alias("total_quantity"), total("_rev", "_rest").alias("total_revenue"),
     )
     return top_k(per, "total_quantity", 10, False, "product_id")
 
@@ -103,7 +110,7 @@ def products_top10(fact: DataFrame, product: DataFrame) -> DataFrame:
 def revenue_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Revenue per product category (NULL for facts without a product)."""
     per = _rollup(_joined(fact, product, "product_id", ["product_category"]), ["product_category"])
-    return per.select("product_category", as_double("_rev").alias("total_revenue"))
+    return per.select("product_category", total("_rev", "_rest").alias("total_revenue"))
 
 
 def product_rating_stats(product: DataFrame) -> DataFrame:
@@ -117,7 +124,7 @@ def product_rating_stats(product: DataFrame) -> DataFrame:
 def customers_top10(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Ten customers with the largest spend."""
     per = _joined(fact, customer, "customer_id", ["customer_email"]).select(
-        "customer_id", "customer_email", as_double("_rev").alias("total_spent")
+        "customer_id", "customer_email", total("_rev", "_rest").alias("total_spent")
     )
     return top_k(per, "total_spent", 10, False, "customer_id")
 
@@ -126,7 +133,7 @@ def customers_by_country(fact: DataFrame, customer: DataFrame) -> DataFrame:
     """Number of sales (not customers) and revenue per customer country."""
     per = _rollup(_joined(fact, customer, "customer_id", ["customer_country"]), ["customer_country"])
     return per.select(
-        "customer_country", F.col("_sales").cast("bigint").alias("orders_count"), as_double("_rev").alias("total_revenue")
+        "customer_country", F.col("_sales").cast("bigint").alias("orders_count"), total("_rev", "_rest").alias("total_revenue")
     )
 
 
@@ -136,9 +143,9 @@ def customer_avg_check(fact: DataFrame, customer: DataFrame) -> DataFrame:
     return per.select(
         "customer_id",
         "customer_email",
-        as_double("_rev").alias("total_spent"),
+        total("_rev", "_rest").alias("total_spent"),
         F.col("_sales").cast("bigint").alias("orders_count"),
-        safe_ratio(as_double("_rev"), F.col("_sales")).alias("avg_check"),
+        safe_ratio(total("_rev", "_rest"), F.col("_sales")).alias("avg_check"),
     )
 
 
@@ -150,14 +157,14 @@ def time_monthly(fact: DataFrame) -> DataFrame:
     """Revenue and quantity per calendar month (NULL month for undated sales)."""
     per = _period_totals(fact, ["year", "month"])
     return per.select(
-        "year", "month", as_double("_rev").alias("total_revenue"), F.col("_qty").cast("bigint").alias("total_quantity")
+        "year", "month", total("_rev", "_rest").alias("total_revenue"), F.col("_qty").cast("bigint").alias("total_quantity")
     )
 
 
 def time_yearly(fact: DataFrame) -> DataFrame:
     """Revenue and quantity per calendar year."""
     per = _period_totals(fact, ["year"])
-    return per.select("year", as_double("_rev").alias("total_revenue"), F.col("_qty").cast("bigint").alias("total_quantity"))
+    return per.select("year", total("_rev", "_rest").alias("total_revenue"), F.col("_qty").cast("bigint").alias("total_quantity"))
 
 
 def time_revenue_comp(fact: DataFrame) -> DataFrame:
@@ -176,13 +183,13 @@ def time_avg_order(fact: DataFrame) -> DataFrame:
     per-sale grouping needs no shuffle of its own.
     """
     per = _period_totals(fact, ["year", "month"])
-    return per.select("year", "month", safe_ratio(as_double("_rev"), F.col("_priced")).alias("avg_order_value"))
+    return per.select("year", "month", safe_ratio(total("_rev", "_rest"), F.col("_priced")).alias("avg_order_value"))
 
 
 def stores_top5(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Five stores with the largest revenue."""
     per = _joined(fact, store, "store_id", ["store_name"]).select(
-        "store_id", "store_name", as_double("_rev").alias("total_revenue")
+        "store_id", "store_name", total("_rev", "_rest").alias("total_revenue")
     )
     return top_k(per, "total_revenue", 5, False, "store_id")
 
@@ -190,19 +197,19 @@ def stores_top5(fact: DataFrame, store: DataFrame) -> DataFrame:
 def stores_geo(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Revenue per store country and city."""
     per = _rollup(_joined(fact, store, "store_id", ["store_country", "store_city"]), ["store_country", "store_city"])
-    return per.select("store_country", "store_city", as_double("_rev").alias("total_revenue"))
+    return per.select("store_country", "store_city", total("_rev", "_rest").alias("total_revenue"))
 
 
 def stores_avg_check(fact: DataFrame, store: DataFrame) -> DataFrame:
     """Average sale value per store over priced sales (``sale_id`` is unique)."""
     per = _joined(fact, store, "store_id", ["store_name"])
-    return per.select("store_id", "store_name", safe_ratio(as_double("_rev"), F.col("_priced")).alias("avg_check"))
+    return per.select("store_id", "store_name", safe_ratio(total("_rev", "_rest"), F.col("_priced")).alias("avg_check"))
 
 
 def suppliers_top5(fact: DataFrame, supplier: DataFrame) -> DataFrame:
     """Five suppliers whose products brought the most revenue."""
     per = _joined(fact, supplier, "supplier_id", ["supplier_name"]).select(
-        "supplier_id", "supplier_name", as_double("_rev").alias("total_revenue")
+        "supplier_id", "supplier_name", total("_rev", "_rest").alias("total_revenue")
     )
     return top_k(per, "total_revenue", 5, False, "supplier_id")
 
@@ -216,7 +223,7 @@ def suppliers_avg_price(fact: DataFrame, supplier: DataFrame) -> DataFrame:
 def suppliers_by_country(fact: DataFrame, supplier: DataFrame) -> DataFrame:
     """Revenue per supplier country."""
     per = _rollup(_joined(fact, supplier, "supplier_id", ["supplier_country"]), ["supplier_country"])
-    return per.select("supplier_country", as_double("_rev").alias("total_revenue"))
+    return per.select("supplier_country", total("_rev", "_rest").alias("total_revenue"))
 
 
 def sellers_top10(fact, seller: DataFrame) -> DataFrame:
@@ -225,7 +232,7 @@ def sellers_top10(fact, seller: DataFrame) -> DataFrame:
     Not one of the twenty exported marts."""
     per = _per(fact, ("seller_id",)).join(seller.select("seller_id", "seller_email"), "seller_id", "left")
     per = per.select(
-        "seller_id", "seller_email", F.col("_sales").cast("bigint").alias("sales_count"), as_double("_rev").alias("total_revenue")
+        "seller_id", "seller_email", F.col("_sales").cast("bigint").alias("sales_count"), total("_rev", "_rest").alias("total_revenue")
     )
     return top_k(per, "total_revenue", 10, False, "seller_id")
 

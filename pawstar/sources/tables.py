@@ -89,6 +89,10 @@ class Warehouse:
         A table missing everywhere raises unless ``schema`` is given, in
         which case it reads as an empty table of that schema.
         """
+        if self.base is None and path_exists(self.spark, self.path(name)) and not self._load_folders(name):
+            # Stored whole, not load by load: columns named like a load's are the table's own.
+            table = self.spark.read.parquet(self.path(name))
+            return table if schema is None else table.select(*[f.split()[0] for f in schema.split(",")])
         parts = []
         if self.base is not None and self.base.has(name):
             parts.append(self.base.read(name, schema).withColumn(ORDER_COLUMN, F.lit(-1).cast("long")))

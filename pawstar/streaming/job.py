@@ -23,6 +23,7 @@ from pawstar.session import run_concurrently, scratch_scope
 from pawstar.sources.tables import LOAD_COLUMN, ORDER_COLUMN, UPSERT_PREFIX, Warehouse, latest_versions
 from pawstar.streaming.events import accepted, classified_messages
 from pawstar.operators.keys import max_id
+from pawstar.streaming.lag import lag_per_batch
 from pawstar.streaming.upserts import apply_events
 
 PROGRESS_SCHEMA = "table_name string, max_id bigint"
@@ -107,6 +108,8 @@ def _apply(wh: Warehouse, messages: DataFrame, batch_id: int, load_id: str, comp
         "msg_offset", "topic", "received_at", "payload", "reason"
     )
     wh.append("rejects", rejected, load_id)
+    timed = prepared.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "processed_at": F.current_timestamp()})
+    wh.append("stream_lag", lag_per_batch(timed), load_id)
     wh.append("stream_status", prepared.select("msg_offset", "status", "reason"), load_id)
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(wh, batch_id)

@@ -10,7 +10,8 @@ from conftest import data_dir
 from pawstar import jobs
 from pawstar.plans.reference_sql import reference_sql, reports_with_sql
 
-TABLES = ["mock_sales", "sales_messages", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier", "fact_sales"]
+TABLES = ["mock_sales", "sales_messages", "dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier", "fact_sales",
+          "message_log"]
 
 
 SCALES = ["sf0.01", "odd"]
