@@ -4,7 +4,11 @@ A page is read tag by tag into a tree.  End tags that authors may leave out are
 implied (a new ``<li>`` ends the last one), stray ones are ignored.  The tree is
 then rendered: hidden parts are left out, white space collapses, blocks stand on
 lines of their own, list items get their marker, and the cells of a table are
-padded so that its columns line up.  Nothing visible is dropped as boilerplate.
+padded so that its columns line up, also where cells span columns or rows.  Nothing
+visible is dropped as boilerplate.
+
+A tag, comment or quoted value that never ends reaches to the end of the page, as
+in browsers.  So no part is read twice, and broken pages take no longer than others.
 """
 
 from __future__ import annotations
@@ -18,7 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)
+    |<[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 SPACES = re.compile(r"[ \t\n\r\f]+")
@@ -49,13 +56,14 @@ IMPLIED_END = {
 IMPLIED_END = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in IMPLIED_END.items()}
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 MAX_DEPTH = 200  # deeper elements are laid out as if they were closed
+MAX_WIDTH = 120  # wider cells push the rest of their own row aside, not the column
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "start", "columns", "rows")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int | None = None):
-        self.tag, self.hidden, self.start = tag, hidden, start
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, columns: int = 1, rows: int = 1):
+        self.tag, self.hidden, self.start, self.columns, self.rows = tag, hidden, start, columns, rows
         self.children: list[Element | str] = []
 
 
@@ -63,13 +71,18 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(text)}
 
 
+def _number(text: str | None, default: int = 1) -> int:
+    return int(text) if text and re.fullmatch(r"-?[0-9]{1,9}", text.strip()) else default
+
+
 def _open(tag: str, text: str) -> Element:
     if not text.strip(" /\n\t"):
         return Element(tag, tag in HIDDEN)
     own = _attributes(text)
     hidden = tag in HIDDEN or "hidden" in own or bool(INVISIBLE_STYLE.search(own.get("style", "")))
-    start = own.get("start", "")
-    return Element(tag, hidden or (tag == "dialog" and "open" not in own), int(start) if start.lstrip("-").isdigit() and len(start) < 10 else None)
+    hidden = hidden or (tag == "dialog" and "open" not in own)
+    columns, rows = (min(max(_number(own.get(name)), 1), 1000) for name in ("colspan", "rowspan"))
+    return Element(tag, hidden, _number(own.get("start")), columns, rows)
 
 
 def parse(page: str) -> Element:
@@ -107,7 +120,7 @@ def parse(page: str) -> Element:
         element = _open(tag, match[3])
         stack[-1].children.append(element)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
+            end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])[^>]*+>?", re.IGNORECASE).search(page, at)
             element.children.append(html.unescape(page[at : end.start() if end else len(page)]))
             at = end.end() if end else len(page)
         elif tag not in VOID and len(stack) < MAX_DEPTH:
@@ -119,31 +132,42 @@ class Layout:
     """Lines of text under construction."""
 
     def __init__(self):
-        self.lines: list[str] = [""]
+        self.lines: list[str] = []
+        self.open: list[str] = []  # parts of the line that is being written
         self.gap = False  # white space is due before the next word
 
     def words(self, text: str) -> None:
         words = SPACES.sub(" ", text)
-        line = self.lines[-1]
-        if (words[:1] == " " or self.gap) and line and line[-1] != " ":
-            line += " "
-        self.lines[-1] = line + words.strip(" ")
-        self.gap = words[-1:] == " " if words.strip(" ") else self.gap or bool(words)
+        bare = words.strip(" ")
+        if not bare:
+            self.gap = self.gap or bool(words)
+            return
+        if self.open and (self.gap or words[0] == " "):
+            self.open.append(" ")
+        self.open.append(bare)
+        self.gap = words[-1] == " "
+
+    def end_line(self) -> None:
+        self.lines.append("".join(self.open))
+        self.open, self.gap = [], False
 
     def fresh_line(self, spaced: bool = False) -> None:
+        if self.open:
+            self.end_line()
         self.gap = False
-        if self.lines[-1]:
-            self.lines.append("")
-        if spaced and len(self.lines) > 1 and self.lines[-2]:
+        if spaced and self.lines and self.lines[-1]:
             self.lines.append("")
 
+    def place(self, lines: list[str]) -> None:
+        """Finished lines, with an empty one before and after them."""
+        if lines:
+            self.fresh_line(True)
+            self.lines += [*lines, ""]
+
     def text(self) -> list[str]:
-        lines = [line.rstrip(" ") for line in self.lines]
-        while lines and not lines[-1]:
-            lines.pop()
-        while lines and not lines[0]:
-            lines.pop(0)
-        return lines
+        self.fresh_line()
+        used = [i for i, line in enumerate(self.lines) if line]
+        return self.lines[used[0] : used[-1] + 1] if used else []
 
 
 def _inner(element: Element) -> list[str]:
@@ -161,16 +185,15 @@ def _render(node: Element | str, layout: Layout) -> None:
     if node.hidden:
         return
     if tag == "br":
-        layout.gap = False
-        layout.lines.append("")
+        layout.end_line()
     elif tag == "table":
-        _place(_table(node), layout)
+        layout.place(_table(node))
     elif tag in ("ul", "ol", "menu", "dir"):
-        _place(_list(node), layout)
+        layout.place(_list(node))
     elif tag == "pre":
-        _place("".join(_plain(node)).strip("\r\n").split("\n"), layout)
+        layout.place("".join(_plain(node)).strip("\r\n").split("\n"))
     elif tag == "blockquote":
-        _place(["  " + line if line else "" for line in _inner(node)], layout)
+        layout.place(["  " + line if line else "" for line in _inner(node)])
     elif tag in BLOCKS:
         layout.fresh_line(tag in SPACED)
         for child in node.children:
@@ -181,14 +204,6 @@ def _render(node: Element | str, layout: Layout) -> None:
             _render(child, layout)
 
 
-def _place(lines: list[str], layout: Layout) -> None:
-    if lines:
-        layout.fresh_line(True)
-        layout.lines[-1:] = lines
-        layout.lines.append("")
-        layout.lines.append("")
-
-
 def _plain(node: Element) -> Iterator[str]:
     for child in node.children:
         if isinstance(child, str):
@@ -200,7 +215,7 @@ def _plain(node: Element) -> Iterator[str]:
 
 
 def _list(node: Element) -> list[str]:
-    lines, number = [], 1 if node.start is None else node.start
+    lines, number = [], node.start
     for child in node.children:
         if isinstance(child, str) or child.tag != "li":
             layout = Layout()
@@ -230,17 +245,43 @@ def _table(node: Element) -> list[str]:
                     cells = [row] if row.tag in ("td", "th") else row.children
                     loose = [c for c in cells if isinstance(c, str) and c.strip()]
                     lines += [c.strip() for c in loose]
-                    rows.append([_inner(c) for c in cells if not isinstance(c, str) and not c.hidden])
-    widths: list[int] = []
+                    rows.append([c for c in cells if not isinstance(c, str) and not c.hidden])
+    return lines + _aligned(rows)
+
+
+def _aligned(rows: list[list[Element]]) -> list[str]:
+    """Rows of cells with every column starting at one place."""
+    placed: list[list[tuple[int, list[str]]]] = []  # per row, the column and the lines of each cell
+    room: dict[int, dict[int, int]] = {0: {}}  # per column, the columns where cells before it start and their widths
+    taken: dict[int, int] = {}  # rows for which a cell from above still fills a column
     for row in rows:
+        cells, column, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
         for i, cell in enumerate(row):
-            if i == len(widths):
-                widths.append(0)
-            if i < len(row) - 1:  # the last cell needs no padding
-                widths[i] = max([widths[i], *map(len, cell)])
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            lines.append("  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip(" "))
+            while column in taken:
+                column += 1
+            text = _inner(cell)
+            cells.append((column, text))
+            width = max(map(len, text), default=0)
+            room.setdefault(column, {})
+            if i < len(row) - 1 and width <= MAX_WIDTH:
+                before = room.setdefault(column + cell.columns, {})
+                before[column] = max(before.get(column, 0), width)
+            if cell.rows > 1:
+                below |= dict.fromkeys(range(column, column + cell.columns), cell.rows - 1)
+            column += cell.columns
+        placed.append(cells)
+        taken = below
+    starts, at = {}, 0
+    for column in sorted(room):
+        at = starts[column] = max([at, *(starts[c] + width + 2 for c, width in room[column].items())])
+    lines = []
+    for cells in placed:
+        for k in range(max((len(text) for _, text in cells), default=0)):
+            line = ""
+            for column, text in cells:
+                if k < len(text) and text[k]:
+                    line = (line + "  " if line else "").ljust(starts[column]) + text[k]
+            lines.append(line)
     return lines
 
 

@@ -16,9 +16,11 @@ from __future__ import annotations
 import heapq
 import math
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -119,7 +121,10 @@ def toxic_weight(folded: str, automaton) -> float:
     found, harmless = [], []
     for end, (length, weight) in automaton.iter(folded):
         (harmless if weight is None else found).append((end - length + 1, end, weight))
-    return sum(w for s, e, w in found if not any(a <= s and e <= b for a, b, _ in harmless))
+    harmless.sort(key=lambda x: x[0])
+    starts = [a for a, _, _ in harmless]
+    reach = [-1, *accumulate((b for _, b, _ in harmless), max)]  # the furthest end of those that start so early
+    return sum(w for s, e, w in found if reach[bisect_right(starts, s)] < e)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, usable: Column, per_class: int = MAX_LABELLED) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -82,12 +83,35 @@ def test_toxicity_learns_disguised_words(spark):
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("1 < 2 <!-- x", "1 < 2"),
         ("<b>a</b> <i>b</i>c", "a bc"),
+        ("<a title='5 > 3' rel=\"x\">a</a>", "a"),
+        ("it's <i class=x\">a</i> \"b\"", "it's a \"b\""),
+        ("a<!-->b<!--->c<!-- > -->d</ x>e", "abcde"),
+        ("a<p title='never closed", "a"),
+        ("<table><tr><td colspan=2>both sides<td>c<tr><td>a<td>b<td>c</table>", "both sides  c\na  b        c"),
+        ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>long<td>d</table>", "a  b     c\n   long  d"),
+        (f"<table><tr><td>{'w' * 500}<td>x<tr><td>a<td>b</table>", f"{'w' * 500}  x\na  b"),
     ],
 )
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a title='x ", "< ", "<!-", "</", "<script>", "<p>x", "<b>x</b>", "<table><tr><td>x", "<td rowspan=9>x"])
+def test_time_follows_the_length_of_broken_pages(part):
+    def seconds(times):
+        start = time.process_time()
+        html_text.visible_text(part * times)
+        return time.process_time() - start
+
+    assert seconds(60_000) < 20 * max(seconds(15_000), 0.1)
+
+
+def test_exceptions_cover_only_their_own_matches():
+    lexicon = toxicity.Lexicon({" zorg": 2.0}, (" zorgland ", " old zorgle house "))
+    found = toxicity.toxic_weight(toxicity.fold("zorgland zorgle, old zorgle house; zorgs " * 30_000), toxicity.matcher(lexicon))
+    assert found == 2 * 2.0 * 30_000
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x" * 3000), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     found = html_text.extract_text(pages)
