@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawstar.operators.keys import assign_surrogate_keys, max_id
-from pawstar.schema import DimensionSpec
+from pawstar.schema import WRITTEN_BY, DimensionSpec
 
 
 def with_defaults(df: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -67,7 +67,10 @@ def upsert_members(
     """Apply messages in ``sequence`` order; the last one per key wins.
 
     Returns ``(final, changed)``: the whole resulting dimension, and the
-    members that this set of messages wrote (updated or new).  A new key is
+    members that this set of messages wrote (updated or new), with the sequence of
+    the message whose attributes they hold in ``written_by``.  Where ``stored`` has
+    that column, earlier messages leave a member as it is, so sets of messages may
+    be applied in any order.  A new key is
     numbered after the largest stored id (``base_id`` when the caller knows
     it) by the sequence of its first message.
     """
@@ -77,16 +80,18 @@ def upsert_members(
         F.max(F.struct(F.col(sequence).alias("_seq"), *[F.col(a) for a in attrs])).alias("_last"),
         F.min(sequence).alias("_first_seq"),
     )
-    latest = latest.select(*spec.key, "_first_seq", *[F.col(f"_last.{a}").alias(a) for a in attrs])
-    stored_keys = stored.select(spec.id_col, *spec.key).where(F.col(spec.id_col).isNotNull())
+    latest = latest.select(*spec.key, "_first_seq", F.col("_last._seq").alias(WRITTEN_BY), *[F.col(f"_last.{a}").alias(a) for a in attrs])
+    stands = F.col(WRITTEN_BY) if WRITTEN_BY in stored.columns else F.lit(None).cast("bigint")
+    stored_keys = stored.select(spec.id_col, *spec.key, stands.alias("_stands")).where(F.col(spec.id_col).isNotNull())
     matched = latest.join(stored_keys, list(spec.key), "left")
-    updated = matched.where(F.col(spec.id_col).isNotNull()).select(*spec.stored_columns)
-    fresh = matched.where(F.col(spec.id_col).isNull()).drop(spec.id_col)
+    later = F.col("_stands").isNull() | (F.col(WRITTEN_BY) > F.col("_stands"))
+    updated = matched.where(F.col(spec.id_col).isNotNull() & later).select(*spec.stored_columns, WRITTEN_BY)
+    fresh = matched.where(F.col(spec.id_col).isNull()).drop(spec.id_col, "_stands")
     base = base_id if base_id is not None else max_id(stored, spec.id_col)
-    added = assign_surrogate_keys(fresh, [F.col("_first_seq").asc()], spec.id_col, base).select(*spec.stored_columns)
+    added = assign_surrogate_keys(fresh, [F.col("_first_seq").asc()], spec.id_col, base).select(*spec.stored_columns, WRITTEN_BY)
     changed = updated.unionByName(added)
     untouched = stored.join(updated.select(spec.id_col), spec.id_col, "left_anti").select(*spec.stored_columns)
-    return untouched.unionByName(changed), changed
+    return untouched.unionByName(changed.drop(WRITTEN_BY)), changed
 
 
 def load_members(
@@ -106,7 +111,7 @@ def load_members(
     if profile == "batch":
         return insert_new_members(rows, stored, spec, order or [])
     if profile == "stream":
-        return upsert_members(rows, stored, spec)[1]
+        return upsert_members(rows, stored, spec)[1].select(*spec.stored_columns)
     if profile == "strict":
         base = max_id(stored, spec.id_col)
         return assign_surrogate_keys(rows.select(*spec.columns, *[o for o in rows.columns if o.startswith("_")]),

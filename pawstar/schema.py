@@ -68,6 +68,8 @@ RAW_TEXT_COLUMNS: list[str] = ["source_file", "id", *RECORD_COLUMNS]
 MAX_LABEL_LENGTH = 50
 UNBOUNDED_COLUMNS = frozenset({"product_description"})
 
+WRITTEN_BY = "written_by"  # of a member: offset of the message whose attributes it holds
+
 FACT_COLUMNS: dict[str, str] = {
     "sale_id": "bigint",
     "customer_id": "bigint",

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.schema import DIMENSIONS
+from pawstar.schema import DIMENSIONS, WRITTEN_BY
 from pawstar.session import write_counted
 
 LOAD_COLUMN = "load_id"
@@ -31,6 +31,13 @@ def latest_versions(rows: DataFrame, id_col: str) -> DataFrame:
     return latest.select(id_col, *(F.col(f"_v.{c}").alias(c) for c in [ORDER_COLUMN, *others]))
 
 
+def _typed_columns(df: DataFrame, schema: str) -> DataFrame:
+    """The columns that ``schema`` names.  Only ``written_by`` may be missing, since
+    tables that no message has changed don't have it."""
+    fields = [field.split() for field in schema.split(",")]
+    return df.select(*(F.lit(None).cast(f[1]).alias(f[0]) if f[0] == WRITTEN_BY and f[0] not in df.columns else F.col(f[0]) for f in fields))
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -92,7 +99,7 @@ class Warehouse:
         if self.base is None and path_exists(self.spark, self.path(name)) and not self._load_folders(name):
             # Stored whole, not load by load: columns named like a load's are the table's own.
             table = self.spark.read.parquet(self.path(name))
-            return table if schema is None else table.select(*[f.split()[0] for f in schema.split(",")])
+            return table if schema is None else _typed_columns(table, schema)
         parts = []
         if self.base is not None and self.base.has(name):
             parts.append(self.base.read(name, schema).withColumn(ORDER_COLUMN, F.lit(-1).cast("long")))
@@ -109,10 +116,7 @@ class Warehouse:
         if name in MEMBER_IDS and any(load.startswith(UPSERT_PREFIX) for load in self.loads(name)):
             out = latest_versions(out, MEMBER_IDS[name])
         out = out.drop(ORDER_COLUMN)
-        if schema is not None:
-            wanted = [f.split()[0] for f in schema.split(",")]
-            out = out.select(*wanted)
-        return out
+        return out if schema is None else _typed_columns(out, schema)
 
     def _load_folders(self, name: str) -> list[str]:
         """Load ids with a folder in table ``name``, completed or not."""
@@ -140,13 +144,13 @@ class Warehouse:
                 first = own.where(F.col(LOAD_COLUMN) == since).select(ORDER_COLUMN).first()
                 own = own.where(F.col(ORDER_COLUMN) >= F.lit(first[0])) if first else own
             parts.append(own)
-        wanted = [f.split()[0] for f in schema.split(",")] + [LOAD_COLUMN, ORDER_COLUMN]
+        schema = f"{schema}, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint"
         if not parts:
-            return self.spark.createDataFrame([], f"{schema}, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint")
+            return self.spark.createDataFrame([], schema)
         out = parts[0]
         for extra in parts[1:]:
             out = out.unionByName(extra, allowMissingColumns=True)
-        return out.select(*wanted)
+        return _typed_columns(out, schema)
 
     def load_done(self, name: str, load_id: str) -> bool:
         return path_exists(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load_id}/_SUCCESS")

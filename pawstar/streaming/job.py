@@ -5,7 +5,9 @@ or a micro-batch made it, and writes its own ``load_id=batch-N`` partitions: cha
 members of each dimension first, then facts, rejected messages and statuses.  A
 retried micro-batch finds the parts it had completed and adds only the others, and a
 restart resumes from the checkpoint without losing or duplicating messages.  A
-dimension's current member is the version committed last.
+dimension's current member is the version committed last.  Each version keeps the
+offset of the message it came from, and older messages don't replace it: micro-batches
+may arrive in any order.
 
 ``stream_progress`` holds the largest id of each table after every micro-batch, so
 only loads stored since then are searched for larger ones; and every few batches the
@@ -18,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, DimensionSpec, ddl, dimension_ddl
+from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, WRITTEN_BY, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import run_concurrently, scratch_scope
 from pawstar.sources.tables import LOAD_COLUMN, ORDER_COLUMN, UPSERT_PREFIX, Warehouse, latest_versions
 from pawstar.streaming.events import accepted, classified_messages
@@ -41,7 +43,7 @@ def current_members(wh: Warehouse, spec: DimensionSpec) -> DataFrame:
     """Latest version of each member over all loads, batch loads included, starting
     at the latest compaction."""
     done = [load for load in wh.loads(spec.table) if load.startswith(UPSERT_PREFIX) and load.endswith(COMPACT_SUFFIX)]
-    versions = wh.read_versions(spec.table, dimension_ddl(spec), done[-1] if done else None)
+    versions = wh.read_versions(spec.table, f"{dimension_ddl(spec)}, {WRITTEN_BY} bigint", done[-1] if done else None)
     return latest_versions(versions.drop(LOAD_COLUMN), spec.id_col).drop(ORDER_COLUMN)
 
 

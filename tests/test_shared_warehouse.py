@@ -13,6 +13,7 @@ from pawstar.plans import batch as B
 from pawstar.schema import DIMENSIONS
 from pawstar.session import scratch_path, scratch_scope
 from pawstar.sources.csv import read_sales_csv
+from pawstar.sources.stream import header_number
 from pawstar.sources.tables import Warehouse
 from pawstar.streaming import job as SJ
 from pawstar.streaming.events import decode_events
@@ -40,6 +41,27 @@ def test_batch_and_stream_loads_take_turns(spark, monkeypatch):
     assert revenue == pytest.approx(facts.agg(F.sum("sale_total_price")).first()[0])
 
 
+def test_micro_batches_may_come_in_any_order(spark):
+    folder = data_dir("sf0.001")
+    messages = spark.read.parquet(os.path.join(folder, "sales_messages.parquet"))
+    middle = messages.agg(F.percentile_approx("msg_offset", 0.5)).first()[0]
+    early, late = messages.where(F.col("msg_offset") < middle), messages.where(F.col("msg_offset") >= middle)
+    seen = []
+    for batches in ([messages], [late, early]):
+        wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-order-"), base=Warehouse(spark, folder))
+        for i, batch in enumerate(batches):
+            SJ.apply_micro_batch(wh, batch, i, compact_every=1)
+        seen.append({s.table: sorted(wh.read(s.table).select(*s.columns).collect(), key=repr) for s in DIMENSIONS})
+    assert seen[0] == seen[1]
+
+
+def test_a_header_numbers_messages(spark):
+    # Made-up message headers.
+    rows = [([("n", b"7"), ("x", b"1"), ("n", b"12")],), ([("n", b"seven")],), ([],), (None,)]
+    table = spark.createDataFrame(rows, "headers array<struct<key string, value binary>>")
+    assert [r[0] for r in table.select(header_number("n")).collect()] == [12, None, None, None]
+
+
 def test_a_retry_builds_marts_that_failed(spark, monkeypatch):
     raw = jobs.raw_sales(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-retry-"))
