@@ -12,10 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.llm import mixing, packing, quality, simhash, suffix_dedup
+from pawstar.llm import long_passages, mixing, packing, quality, simhash
 from pawstar.session import materialize
 
-PASSAGE_BYTES = 300  # repeated passages from about fifty words on are removed
+PASSAGE_WORDS = 50  # repeated passages of more words are removed
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,8 +29,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages out that other documents, or other places, hold as well."""
-    cut = suffix_dedup.remove_repeated_passages(docs, PASSAGE_BYTES)
+    """Cut long passages out that other documents, or other places, hold as well."""
+    cut = long_passages.remove_long_passages(docs, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

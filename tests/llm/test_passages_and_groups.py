@@ -4,7 +4,8 @@ from collections import Counter
 
 import xxhash
 
-from pawstar.llm import simhash, suffix_dedup
+import corpus_pipeline
+from pawstar.llm import long_passages, simhash, suffix_dedup
 
 
 def repeated_bytes(texts: list[bytes], length: int) -> list[set[int]]:
@@ -37,6 +38,30 @@ def test_cut_texts_stay_valid_and_all_rows_remain(documents):
     assert suffix_dedup.remove_repeated_passages(documents.limit(0), 150).count() == 0
 
 
+def test_long_passages_match_a_comparison_of_all_strings_of_words(documents):
+    rows = [r.text or "" for r in documents.select("text").collect()]
+    strings = [[" ".join(w[i : i + 51]) for i in range(len(w) - 50)] for w in (t.split(" ") for t in rows)]
+    times = Counter(s for own in strings for s in own)
+    plain = {t for t, own in zip(rows, strings) if "\n" not in t and any(times[s] > 1 for s in own)}
+    cut = Counter(r.text or "" for r in long_passages.remove_long_passages(documents).collect())
+    assert sum(cut.values()) == len(rows) and len(plain) > 2
+    assert not plain & set(cut)
+    assert {t for t, own in zip(rows, strings) if "\n" not in t} - plain <= set(cut)
+
+
+def test_passages_are_cut_by_their_number_of_words(spark):
+    def words(mark: str, n: int) -> str:  # made-up words of four letters
+        return " ".join(mark + chr(97 + i // 26) + chr(97 + i % 26) + "é"[: i % 2] for i in range(n))
+
+    caught, short, other = words("c", 51), words("s", 50), words("o", 40)
+    assert len(caught.encode()) < 300
+    texts = [f"One. ({caught}), two {short} {other} end", f"Three {caught}. Four {other} {short} stop"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars int")
+    left = [(r.text, r.n_chars) for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").orderBy("doc_id").collect()]
+    expected = [f"One. two {short} {other} end", f"Three Four {other} {short} stop"]
+    assert left == [(t, len(t)) for t in expected]
+
+
 def plain_fingerprint(text) -> int:
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").encode().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
