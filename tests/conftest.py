@@ -1,14 +1,9 @@
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="pawstar-test-")

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.operators.aggregates import avg_order_total
 from pawstar.plans import customers as CU

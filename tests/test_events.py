@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.functions.text import blank_to_null
 from pawstar.streaming.events import MESSAGE_FIELDS, decode_events, prepare_messages

@@ -7,7 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.functions.parsing import batch_date, batch_double, batch_int, lenient_int
 

@@ -3,7 +3,7 @@
 import datetime as dt
 import tempfile
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.plans.strict import star_constraint_violations, strict_load_violations
 from pawstar.plans.raw import type_raw_sales

@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.plans import batch as B
 from pawstar.schema import DIMENSIONS

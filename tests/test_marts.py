@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.plans import marts as M
 from pawstar.schema import FACT_COLUMNS, PRODUCT, ddl, dimension_ddl

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 
 REPORTS = [

@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from conftest import data_dir
+from folders import data_dir
 from pawstar import jobs
 from pawstar.plans.reference_sql import reference_sql, reports_with_sql
 
