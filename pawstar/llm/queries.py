@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.llm import html_text, mixing, packing, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
+from pawstar.llm import alignment, html_text, mixing, packing, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
 from pawstar.session import scratch_path
 
 
@@ -120,3 +120,11 @@ def shuffle_into_shards(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, laid out in lines, lists and aligned tables."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, and how usual
+    those correspondences are in the whole corpus."""
+    found = alignment.align(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -115,6 +115,13 @@ class TextEncoder:
         self._lower = "Lowercase" in str(self._tokenizer.normalizer)
         self._table = ChunkTable()
 
+    def ends_chunk(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Where a text may be cut between two neighbouring bytes."""
+        return (_VISIBLE[before] & (after == 0x20)) | (_LETTER[before] & _MARK[after])
+
+    def encode_chunks(self, chunks: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self._tokenizer.encode_batch_fast([c.decode("utf-8") for c in chunks], add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and how many belong to each text (NULL: none)."""
         texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -139,7 +146,7 @@ class TextEncoder:
             padded[(padded >= 65) & (padded <= 90)] |= 32
         before, after = padded[: len(raw) - 1], padded[1 : len(raw)]
         cut = np.ones(len(raw), bool)
-        cut[1:] = (_VISIBLE[before] & (after == 0x20)) | (_LETTER[before] & _MARK[after])
+        cut[1:] = self.ends_chunk(before, after)
         cut[bounds[:-1][bounds[:-1] < len(raw)]] = True
         starts = np.flatnonzero(cut)
         lengths = np.diff(starts, append=len(raw))
@@ -153,8 +160,7 @@ class TextEncoder:
             new, at = np.unique(keys[unknown], return_index=True)
             at = unknown[at]
             data = padded.tobytes()
-            chunks = [data[s : s + n].decode("utf-8") for s, n in zip(starts[at].tolist(), lengths[at].tolist())]
-            self._table.add(new, [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+            self._table.add(new, self.encode_chunks([data[s : s + n] for s, n in zip(starts[at].tolist(), lengths[at].tolist())]))
             rows[unknown] = self._table.find(keys[unknown])
         ids, counts = self._table.ids(rows)
         upto = np.append(0, np.cumsum(counts))[np.searchsorted(starts, bounds)]
