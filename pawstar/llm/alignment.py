@@ -18,6 +18,7 @@ A space goes before each text, as the second vocabulary wants it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -136,11 +137,23 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarr
     return tuple(np.concatenate(columns) for columns in zip(*parts))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
+@cache
+def _digits(top: int) -> np.ndarray:
+    """The decimal digits of the numbers up to ``top``, one row each, zero bytes after them."""
+    width = len(str(top))
+    return np.array([str(i) for i in range(top + 1)], f"S{width}").view(np.uint8).reshape(-1, width)
+
+
 class Aligned:
     """Both rows of ids of several texts, and their overlaps."""
 
     def __init__(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        self.a, self.n_a, self.b, self.n_b = a, n_a, b, n_b
+        self.a, self.n_a, self.b, self.n_b, self.top = a, n_a, b, n_b, max(len(a_lengths), len(b_lengths)) - 1
         self.a_ends, self.b_ends = np.cumsum(a_lengths[a]), np.cumsum(b_lengths[b])
         self.ends, first, second, self.both = overlaps(self.a_ends, self.b_ends)
         self.pairs = a[first].astype(np.int64) << 32 | b[second].astype(np.int64)
@@ -154,10 +167,12 @@ class Aligned:
 
     def pair_documents(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs, and how many texts hold each."""
-        pairs, which = np.unique(self.pairs, return_inverse=True)
+        pairs = _distinct(self.pairs)
+        if not len(pairs):
+            return pairs, pairs
         text = np.repeat(np.arange(len(self.n_a)), np.diff(self.upto))
-        held = np.unique(text * len(pairs) + which)
-        return pairs, np.bincount(held % len(pairs), minlength=len(pairs)) if len(pairs) else np.zeros(0, np.int64)
+        held = _distinct(text * len(pairs) + np.searchsorted(pairs, self.pairs))
+        return pairs, np.bincount(held % len(pairs), minlength=len(pairs))
 
     def groups(self) -> list[bytes]:
         """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
@@ -166,12 +181,11 @@ class Aligned:
         before_a, before_b = np.searchsorted(of_a, np.arange(len(shared) + 1)), np.searchsorted(of_b, np.arange(len(shared) + 1))
         place_a = np.arange(len(self.a)) + before_b[of_a]
         place_b = np.arange(len(self.b)) + before_a[of_b + 1]
-        width = max(len(str(int(x.max(initial=0)))) for x in (self.a, self.b))
+        digits = _digits(self.top)
+        width = digits.shape[1]
         text = np.zeros((len(self.a) + len(self.b), width + 1), np.uint8)
         for ids, place, group, last in ((self.a, place_a, of_a, b"|"), (self.b, place_b, of_b, b";")):
-            used, which = np.unique(ids, return_inverse=True)
-            digits = np.array([str(i) for i in used.tolist()], f"S{width}").view(np.uint8).reshape(-1, width)
-            text[place, :width] = digits[which]
+            text[place, :width] = digits[ids]
             text[place, width] = np.where(np.append(group[1:] == group[:-1], False), ord(","), last[0])[: len(ids)]
         rows = np.cumsum(self.n_a + self.n_b)
         text[rows[self.n_a > 0] - 1, width] = 0  # nothing follows a text's last group

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.llm import alignment, html_text, mixing, packing, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
+from pawstar.llm import alignment, html_text, mixing, packing, phrases, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
 from pawstar.session import scratch_path
 
 
@@ -128,3 +128,8 @@ def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     found = alignment.align(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The two thousand phrases of each language whose words keep together best."""
+    return phrases.collocations(_table(spark, folder, "documents"), most=2000, least=30)
