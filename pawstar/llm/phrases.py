@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -31,7 +30,6 @@ from pawstar.session import materialize
 LONGEST = 4  # words of a phrase
 BLOCK_BYTES = 8_000_000  # texts whose phrases are counted together
 MAP_BITS = 27  # the bit map takes 16 MB
-SLICE_BITS = 16  # bits of the map that one row holds
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -94,29 +92,19 @@ def _salt(language: bytes) -> int:
     return int(chunk_keys(padded, np.zeros(1, np.int64), np.array([len(language)]))[0] & ~_SIZE)
 
 
-def _places(names: np.ndarray) -> np.ndarray:
-    return (names >> np.uint64(64 - MAP_BITS)).astype(np.int64)
-
-
 def _holds(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
-    place = _places(names)
-    return (bits[place >> 3] >> (place & 7)) & 1 == 1
+    place = names >> np.uint64(64 - MAP_BITS)
+    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
 def bit_map(names: DataFrame) -> np.ndarray:
-    """One set bit for each of ``name``.  Every row of the result of the grouping is a
-    slice of the map, so what reaches the driver never exceeds the map."""
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << SLICE_BITS, bool)
-        bits[rows["place"].to_numpy() & ((1 << SLICE_BITS) - 1)] = True
-        return pd.DataFrame({"slice": [rows["slice"].iloc[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
+    """One bit for each ``name``, in words of 64.  Spark sets the bits of each word, so
+    what reaches the driver never exceeds twice the map."""
     place = F.shiftrightunsigned("name", 64 - MAP_BITS)
-    places = names.select(place.alias("place")).distinct().withColumn("slice", F.shiftright("place", SLICE_BITS))
-    found = np.zeros(1 << (MAP_BITS - 3), np.uint8)
-    for row in places.groupBy("slice").applyInPandas(fill, "slice long, bits binary").toLocalIterator():
-        found[row.slice << (SLICE_BITS - 3) :][: 1 << (SLICE_BITS - 3)] = np.frombuffer(row.bits, np.uint8)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(name, {64 - MAP_BITS}) & 63 as int))")
+    words = names.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    found = np.zeros(1 << (MAP_BITS - 6), np.uint64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return found
 
 
