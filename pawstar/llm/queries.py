@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawstar.llm import alignment, html_text, mixing, packing, phrases, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
+from pawstar.llm import alignment, bit_codes, html_text, mixing, packing, phrases, quality, sharding, simhash, suffix_dedup, token_files, toxicity, vector_search
 from pawstar.session import scratch_path
 
 
@@ -133,3 +133,9 @@ def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
 def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The two thousand phrases of each language whose words keep together best."""
     return phrases.collocations(_table(spark, folder, "documents"), most=2000, least=30)
+
+
+def find_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty vectors with the largest inner product with every twentieth vector."""
+    index = bit_codes.build_index(_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+    return bit_codes.nearest(index, index.where(F.col("vec_id") % 20 == 0), k=20)
