@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pawstar.llm.tokens import ChunkTable, TextEncoder
 from pawstar.session import materialize
 
-PACK_BYTES = 4_000_000  # texts that ask for their pairs together
+PACK_BYTES = 1_000_000  # texts that ask for their pairs together
 PIECE = 1 << 16  # token ends merged in one piece
 VOID = 0xFFFFFFFF  # stands for a chunk whose tokens don't spell it
 

@@ -28,7 +28,7 @@ from pawstar.llm.tokens import chunk_keys
 from pawstar.session import materialize
 
 LONGEST = 4  # words of a phrase
-BLOCK_BYTES = 8_000_000  # texts whose phrases are counted together
+BLOCK_BYTES = 2_000_000  # texts whose phrases are counted together
 MAP_BITS = 27  # the bit map takes 16 MB
 
 _BREAKS = np.zeros(256, bool)
@@ -54,36 +54,34 @@ def _joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
 
 class Words:
     """The words of several texts.  For each number of words up to ``LONGEST``, ``names``
-    has the names of all phrases in order, and ``first`` the words that they begin with."""
+    has the name of the phrase that begins at each word, and ``fits`` whether there is one:
+    a phrase stays within its piece."""
 
     def __init__(self, texts: list[bytes], languages: list[bytes]):
         self.raw = np.frombuffer(b"\n".join(texts) + b"\n" + bytes(8), np.uint8).copy()
         self.raw[(self.raw >= 65) & (self.raw <= 90)] |= 32
-        edges = np.flatnonzero(np.diff(_GAPS[self.raw[:-8]], prepend=True))
-        self.starts, self.ends = edges[::2], edges[1::2]
+        gap = _GAPS[self.raw[:-8]]
+        edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+        edges = edges if gap[0] else np.append(0, edges)
+        self.starts, self.ends = edges[: len(edges) // 2 * 2 : 2], edges[1::2]
         count = len(self.starts)
         self.text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), self.starts, "right")
         salts = {name: _salt(name) for name in set(languages)}
         keys = chunk_keys(self.raw, self.starts, self.ends - self.starts) if count else np.zeros(0, np.uint64)
         # A break between two words ends the piece that phrases stay in; one joins the texts.
-        piece = np.cumsum(_BREAKS[self.raw[:-8]])[self.starts]
-        self.first = [np.arange(count)]
+        piece = np.cumsum(_BREAKS[self.raw[:-8]], dtype=np.int32)[self.starts]
+        self.fits = [np.ones(count, bool)]
         self.names = [np.array([salts[name] for name in languages], np.uint64)[self.text]]
         for size in range(1, LONGEST + 1):
-            first = np.arange(max(0, count - size + 1))
-            first = first[piece[first] == piece[first + size - 1]]
-            shorter = self.names[-1][np.searchsorted(self.first[-1], first)]
-            self.names.append(_joined(shorter, keys[first + size - 1], size))
-            self.first.append(first)
-
-    def parts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Names of every phrase of so many words without its last and its first word."""
-        at, names, first = self.first[size - 1], self.names[size - 1], self.first[size]
-        return names[np.searchsorted(at, first)], names[np.searchsorted(at, first + 1)]
-
-    def phrase(self, size: int, at: int) -> str:
-        first = self.first[size][at]
-        words = [self.raw[a:b].tobytes() for a, b in zip(self.starts[first : first + size], self.ends[first : first + size])]
+            fits, names = np.zeros(count, bool), np.zeros(count, np.uint64)
+            whole = max(0, count - size + 1)
+            fits[:whole] = piece[:whole] == piece[count - whole :]
+            names[:whole] = _joined(self.names[-1][:whole], keys[count - whole :], size)
+            self.fits.append(fits)
+            self.names.append(names)
+
+    def phrase(self, size: int, first: int) -> str:
+        words = [self.raw[a:b].tobytes() for a, b in zip(self.starts[first : first + size].tolist(), self.ends[first : first + size].tolist())]
         return b" ".join(words).decode("utf-8")
 
 
@@ -127,13 +125,13 @@ def _counted(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names[first], np.diff(first, append=len(names))
 
 
-def _count(texts: DataFrame, wanted: Callable[[Words, int], np.ndarray]) -> DataFrame:
-    """``name`` and ``n`` of all phrases that ``wanted`` marks among those of so many words."""
+def _count(texts: DataFrame, wanted: Callable[[Words, int], np.ndarray | bool]) -> DataFrame:
+    """``name`` and ``n`` of the phrases for whose first words ``wanted`` is true."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, _ in _blocks(batches):
             for size in range(LONGEST + 1):
-                names, n = _counted(words.names[size][wanted(words, size)])
+                names, n = _counted(words.names[size][words.fits[size] & wanted(words, size)])
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(n)], ["name", "n"])
 
     return texts.mapInArrow(count, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
@@ -143,19 +141,20 @@ def frequent_names(texts: DataFrame, least: int, share: float) -> DataFrame:
     """``name`` and ``n`` of every phrase that occurs at least ``least`` times, from a
     first proposal by a ``share`` of the texts."""
     # The sample's threshold is lowered, so that few frequent phrases are missed.
-    everything = lambda words, size: np.ones(len(words.names[size]), bool)
+    everything = lambda words, size: True
     proposed = _count(texts.sample(share, seed=0), everything).where(F.col("n") >= max(2, int(least * share / 2)))
     known, before, found = bit_map(proposed), None, None
     while True:
         sent = texts.sparkSession.sparkContext.broadcast((known, before))
 
-        def opened(words: Words, size: int, sent=sent) -> np.ndarray:
+        def border(words: Words, size: int, sent=sent) -> np.ndarray | bool:
+            """Phrases whose parts without the last and the first word are known, now but not before."""
             now, earlier = sent.value
             if size < 2:
-                return np.full(len(words.names[size]), earlier is None)
-            first, rest = words.parts(size)
-            both = _holds(now, first) & _holds(now, rest)
-            return both if earlier is None else both & ~(_holds(earlier, first) & _holds(earlier, rest))
+                return earlier is None
+            both = lambda known: known & np.append(known[1:], False)
+            opened = both(_holds(now, words.names[size - 1]))
+            return opened if earlier is None else opened & ~both(_holds(earlier, words.names[size - 1]))
 
         def missed(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -163,7 +162,7 @@ def frequent_names(texts: DataFrame, least: int, share: float) -> DataFrame:
                 open_ = ((names & _SIZE) < LONGEST) & ~_holds(sent.value[0], names)
                 yield pa.RecordBatch.from_arrays([pa.array(names[open_].view(np.int64))], ["name"])
 
-        counted = materialize(_count(texts, opened).where(F.col("n") >= least), "phrases")
+        counted = materialize(_count(texts, border).where(F.col("n") >= least), "phrases")
         found = counted if found is None else found.unionAll(counted)
         failures = bit_map(counted.select("name").mapInArrow(missed, "name long"))
         sent.destroy()
@@ -182,10 +181,10 @@ def frequent_phrases(docs: DataFrame, least: int = 30, share: float = 1 / 16) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, languages in _blocks(batches):
             for size in range(LONGEST + 1):
-                rows = np.flatnonzero(_holds(sent.value, words.names[size]))
+                rows = np.flatnonzero(words.fits[size] & _holds(sent.value, words.names[size]))
                 names, at = np.unique(words.names[size][rows], return_index=True)
-                at = rows[at]
-                own = [languages[i] for i in words.text[words.first[size][at]]]
+                at = rows[at].tolist()
+                own = [languages[i] for i in words.text[at].tolist()]
                 phrases = [words.phrase(size, i) for i in at]
                 yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(own, pa.string()), pa.array(phrases, pa.string())], ["name", "lang", "phrase"])
 
