@@ -205,6 +205,16 @@ def _void_texts(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found
 
 
+def _packed(ids: np.ndarray, encoder: TextEncoder) -> bytes:
+    """Ids compressed for the way through files and shuffles."""
+    return pa.compress(ids.astype(np.min_scalar_type(len(encoder.spelled))).tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int, encoder: TextEncoder) -> np.ndarray:
+    kind = np.min_scalar_type(len(encoder.spelled))
+    return np.frombuffer(pa.decompress(data, count * kind.itemsize, "zstd"), kind)
+
+
 def _slices(texts: pa.Array) -> Iterator[slice]:
     """Neighbouring texts of about ``PACK_BYTES`` together."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -227,7 +237,6 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     count as documents of their own.
     """
     key_type = docs.schema["doc_id"].dataType
-    narrow = lambda ids: ids.astype(np.uint16) if ids.max(initial=0) < 1 << 16 else ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _encoder(ByteLevelEncoder, byte_vocabulary), _encoder(PieceEncoder, piece_model)
@@ -240,8 +249,8 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
                 pairs, held = Aligned(a, n_a, b, n_b, first.lengths, second.lengths).pair_documents()
                 row = {
                     "ids": pa.array([batch["doc_id"][part.start : part.stop].to_pylist()], pa.list_(batch["doc_id"].type)),
-                    "a": pa.array([narrow(a).tobytes()], pa.binary()),
-                    "b": pa.array([narrow(b).tobytes()], pa.binary()),
+                    "a": pa.array([_packed(a, first)], pa.binary()),
+                    "b": pa.array([_packed(b, second)], pa.binary()),
                     "n_a": pa.array([n_a.astype(np.int64).tobytes()], pa.binary()),
                     "n_b": pa.array([n_b.astype(np.int64).tobytes()], pa.binary()),
                     "pairs": pa.array([pairs], pa.list_(pa.int64())),
@@ -253,8 +262,8 @@ def align(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
         first, second = _encoder(ByteLevelEncoder, byte_vocabulary), _encoder(PieceEncoder, piece_model)
         row = pack.to_pylist()[0]
         n_a, n_b = np.frombuffer(row["n_a"], np.int64), np.frombuffer(row["n_b"], np.int64)
-        read = lambda data, n: np.frombuffer(data, np.uint16 if len(data) == 2 * n else np.uint32)
-        found = Aligned(read(row["a"], n_a.sum()), n_a, read(row["b"], n_b.sum()), n_b, first.lengths, second.lengths)
+        a, b = _unpacked(row["a"], int(n_a.sum()), first), _unpacked(row["b"], int(n_b.sum()), second)
+        found = Aligned(a, n_a, b, n_b, first.lengths, second.lengths)
         order = np.argsort(counted["pair"].to_numpy())
         at = order[np.searchsorted(counted["pair"].to_numpy(), found.pairs, sorter=order)] if len(order) else np.zeros(0, np.int64)
         out = {
