@@ -1,12 +1,13 @@
 """Batch loads: raw table, insert-only dimensions, facts, marts.
 
-A run is ``load_raw`` -> five ``insert_new_members`` -> ``load_facts`` ->
-twenty marts, each stage written before the next starts.  Appends are
-tagged with a load id; repeating a load id writes nothing.
+A run types the raw rows, finds new members and numbers the facts, stores all of it as
+one load, then refreshes the marts.  Repeating a load id stores nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import run_concurrently
+from pawstar.sources.commits import until_alone
 from pawstar.sources.tables import Warehouse
 
 def member_order() -> list:
@@ -107,28 +109,28 @@ def run_batch(
 ) -> dict[str, int]:
     """Raw load, dimension inserts, fact load, then the twenty marts.
 
-    Returns rows written per table.  A stage that raises stops the run.  A repeated
-    ``load_id`` skips the stages it had finished: it appends nothing twice, and
-    builds the marts if they failed before.
+    Returns rows written per table.  A load that fails leaves nothing behind.  A repeated
+    ``load_id``, any text, stores nothing and builds the marts if they failed before.
     """
-    written: dict[str, int] = {}
+    names = ["raw_sales", *[d.table for d in DIMENSIONS], "fact_sales"]
     if warehouse.load_done("fact_sales", load_id):
-        written = {name: 0 for name in ["raw_sales", *[d.table for d in DIMENSIONS], "fact_sales", *MARTS]}
-        if not warehouse.load_done("mart_loads", load_id):
-            written.update(_marts_of_load(warehouse, marts_mode, load_id))
-        return written
-    star = star_inputs(warehouse)
-    written["raw_sales"] = warehouse.append("raw_sales", type_raw_sales(raw_text), load_id) or 0
-    plan = plan_batch(raw_text, star)
-    appended = run_concurrently({
-        spec.table: (lambda spec=spec: warehouse.append(spec.table, plan.members[spec.table], load_id) or 0)
-        for spec in DIMENSIONS if plan.sizes[spec.table]
-    })
-    for spec in DIMENSIONS:
-        written[spec.table] = appended.get(spec.table, 0)
-    written["fact_sales"] = warehouse.append("fact_sales", plan.facts, load_id) or 0
-    written.update(_marts_of_load(warehouse, marts_mode, load_id))
-    return written
+        written = dict.fromkeys([*names, *MARTS], 0)
+        if warehouse.load_done("mart_loads", load_id):
+            return written
+    else:
+        written = until_alone(lambda: _store_batch(raw_text, warehouse.as_committed(), load_id, keep_raw=True))
+    return written | _marts_of_load(warehouse, marts_mode, load_id)
+
+
+def _store_batch(raw_text: DataFrame, warehouse: Warehouse, load_id: str, keep_raw: bool = False) -> dict[str, int]:
+    """Store new members and facts, and the typed raw rows if wanted, as one load."""
+    plan = plan_batch(raw_text, star_inputs(warehouse))
+    with warehouse.load(load_id) as load:
+        tables = {spec.table: plan.members[spec.table] for spec in DIMENSIONS if plan.sizes[spec.table]} | {"fact_sales": plan.facts}
+        if keep_raw:
+            tables["raw_sales"] = plan.raw
+        written = run_concurrently({name: (lambda name=name, df=df: load.append(name, df)) for name, df in tables.items()})
+    return {spec.table: written.get(spec.table, 0) for spec in DIMENSIONS} | written
 
 
 def _marts_of_load(warehouse: Warehouse, mode: str, load_id: str) -> dict[str, int]:
@@ -141,13 +143,8 @@ def _marts_of_load(warehouse: Warehouse, mode: str, load_id: str) -> dict[str, i
 def load_star(raw_text: DataFrame, warehouse: Warehouse, load_id: str) -> dict[str, int]:
     """Dimension inserts then the fact load into ``warehouse``; missing star
     tables count as empty.  Returns each star table's row count afterwards."""
-    star = star_inputs(warehouse)
-    plan = plan_batch(raw_text, star)
-    run_concurrently({
-        spec.table: (lambda spec=spec: warehouse.append(spec.table, plan.members[spec.table], load_id))
-        for spec in DIMENSIONS if plan.sizes[spec.table]
-    })
-    warehouse.append("fact_sales", plan.facts, load_id)
+    if not warehouse.load_done("fact_sales", load_id):
+        until_alone(lambda: _store_batch(raw_text, warehouse.as_committed(), load_id))
     after = star_inputs(warehouse)
     return run_concurrently({name: after[name].count for name in [d.table for d in DIMENSIONS] + ["fact_sales"]})
 
@@ -166,10 +163,12 @@ def refresh_marts(
     written per mart.
     """
     target = target or warehouse
-    star = dict(star or star_inputs(warehouse))
+    star = dict(star or star_inputs(warehouse.as_committed()))
     star["fact_sales"] = FactSummary.of(star["fact_sales"])
-    writes = {name: (lambda name=name, build=build: target.write(name, build(star), mode)) for name, build in MARTS.items()}
-    return run_concurrently(writes)
+    # A warehouse shows all of them at once.
+    with target.load(f"marts-{uuid.uuid4().hex}") if isinstance(target, Warehouse) else nullcontext(target) as store:
+        writes = {name: (lambda name=name, build=build: store.write(name, build(star), mode)) for name, build in MARTS.items()}
+        return run_concurrently(writes)
 
 
 def create_star(warehouse: Warehouse) -> list[str]:

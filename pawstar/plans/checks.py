@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.operators.aggregates import exact_sum, rest_sum, total
 from pawstar.plans.marts import products_top10, revenue_by_category
 
 
@@ -39,11 +40,15 @@ def check_revenue_by_category(fact: DataFrame, product: DataFrame) -> DataFrame:
     mart = revenue_by_category(fact, product).select(
         F.col("product_category").alias("_mc"), F.col("total_revenue").alias("mart_revenue"), F.lit(True).alias("_in_mart")
     )
-    matched = fact.join(product.select("product_id", "product_category"), "product_id", "inner")
-    check = matched.groupBy("product_category").agg(
-        F.sum(F.col("sale_total_price").try_cast("decimal(38,10)")).cast("double").alias("check_revenue"),
-        F.sum("sale_quantity").cast("bigint").alias("check_quantity"),
-    ).select(F.col("product_category").alias("_cc"), "check_revenue", "check_quantity", F.lit(True).alias("_in_check"))
+    # Summed per product first, so that the join sees one row for each.
+    sold = fact.groupBy("product_id").agg(
+        exact_sum("sale_total_price").alias("exact"), rest_sum("sale_total_price").alias("rest"), F.sum("sale_quantity").alias("quantity")
+    )
+    check = sold.join(product.select("product_id", "product_category"), "product_id").groupBy(F.col("product_category").alias("_cc")).agg(
+        total(F.sum("exact"), F.sum("rest")).alias("check_revenue"),
+        F.sum("quantity").cast("bigint").alias("check_quantity"),
+        F.lit(True).alias("_in_check"),
+    )
     both = mart.join(check, F.col("_mc").eqNullSafe(F.col("_cc")), "full")
     one_side = F.col("_in_mart").isNull() | F.col("_in_check").isNull()
     one_null = F.col("mart_revenue").isNull() != F.col("check_revenue").isNull()

@@ -34,14 +34,15 @@ def mart_history(loads: DataFrame, fact_loads: DataFrame, star: dict[str, DataFr
     listed = loads.select("load_no", "load_id", "committed_at").distinct()
     names = [(r.load_no, r.load_id) for r in listed.select("load_no", "load_id").orderBy("load_no").collect()]
     for load_no, load_id in names:
+        if target.load_done(next(iter(MARTS)), load_id):
+            continue
         snapshot = dict(star, fact_sales=summary.up_to("load_no", load_no))
-        run_concurrently({name: (lambda name=name, build=build: target.append(name, build(snapshot), load_id))
-                          for name, build in MARTS.items()})
+        with target.load(load_id) as load:
+            run_concurrently({name: (lambda name=name, build=build: load.append(name, build(snapshot))) for name, build in MARTS.items()})
 
     def sizes(name: str) -> DataFrame:
-        stored = target.spark.read.parquet(target.path(name))
-        per_load = stored.groupBy(F.col(LOAD_COLUMN).cast("string").alias(LOAD_COLUMN))
-        return per_load.agg(F.count(F.lit(1)).alias("row_count"), _revenue(stored)).withColumn("mart_name", F.lit(name))
+        stored = target.read_versions(name)
+        return stored.groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)).alias("row_count"), _revenue(stored)).withColumn("mart_name", F.lit(name))
 
     found = reduce(DataFrame.unionByName, [sizes(name) for name in MARTS])
     every = listed.withColumn("mart_name", F.explode(F.array(*[F.lit(name) for name in MARTS])))

@@ -1,27 +1,35 @@
 """A folder of Parquet tables: ``<root>/<name>.parquet``.
 
-A table is either a single Parquet file or a folder.  Tables written by this
-library are folders with one ``load_id=<id>`` partition per load, so that an
-append is atomic per load and a repeated load id can be recognised and
-skipped.  A warehouse may sit on top of a read-only ``base`` warehouse: reads
-see the base table plus everything appended here, writes go here only.
+That is a Parquet file or folder that something else wrote, read as it is.  What is stored
+here goes into ``<root>/<name>.parts``, one part for each load, and a commit log says which
+parts count (see ``commits``): a load becomes visible in all its tables at once, a failed
+one never.
+A warehouse may sit on top of a read-only ``base`` warehouse: reads see the base table
+plus everything stored here, writes go here only.
 """
 
 from __future__ import annotations
 
-import time
+import copy
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pawstar.schema import DIMENSIONS, WRITTEN_BY
-from pawstar.session import write_counted
+from pawstar.sources.commits import CommitLog, Part, hadoop_path
 
 LOAD_COLUMN = "load_id"
-ORDER_COLUMN = "load_no"  # microseconds at which the load was stored; names of loads have no order
-UPSERT_PREFIX = "batch-"  # loads that may hold new versions of stored members
+ORDER_COLUMN = "load_no"  # the number of the load's commit, 0 in the base table
 MEMBER_IDS = {spec.table: spec.id_col for spec in DIMENSIONS}
+ID_COLUMNS = MEMBER_IDS | {"fact_sales": "sale_id"}
+APPLIED_MESSAGES = "stream_offsets"
+# Two loads that change one of these have to know of each other: ids continue, and messages count once.
+EXCLUSIVE = frozenset({*ID_COLUMNS, APPLIED_MESSAGES})
+_PART = "part"
 
 
 def latest_versions(rows: DataFrame, id_col: str) -> DataFrame:
@@ -38,16 +46,9 @@ def _typed_columns(df: DataFrame, schema: str) -> DataFrame:
     return df.select(*(F.lit(None).cast(f[1]).alias(f[0]) if f[0] == WRITTEN_BY and f[0] not in df.columns else F.col(f[0]) for f in fields))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -60,118 +61,169 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+class Load:
+    """Parts of several tables that are committed together."""
+
+    def __init__(self, warehouse: "Warehouse", load_id: str):
+        self._warehouse, self.load_id, self.parts = warehouse, load_id, []
+
+    def append(self, name: str, df: DataFrame, versions: bool = False) -> int:
+        """Write ``df`` as this load's part of table ``name``; returns its rows."""
+        return self._store(name, df, versions=versions)
+
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Write ``df`` as the table's whole content from now on; returns its rows."""
+        return self._store(name, df, replaces=True)
+
+    def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
+        """``replace`` or ``append``, by mode."""
+        if mode not in ("overwrite", "append"):
+            raise ValueError(f"unknown write mode {mode!r}")
+        return self._store(name, df, replaces=mode == "overwrite")
+
+    def _store(self, name: str, df: DataFrame, **marks: bool) -> int:
+        folder, seen = f"{_PART}=p{uuid.uuid4().hex}", Observation()
+        largest = F.max(ID_COLUMNS[name]) if ID_COLUMNS.get(name) in df.columns else F.lit(None).cast("bigint")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), largest.alias("largest"))
+        counted.write.parquet(f"{self._warehouse.parts_path(name)}/{folder}")
+        found = seen.get
+        self.parts.append(Part(name, self.load_id, folder, int(found["rows"]), found["largest"], **marks))
+        return int(found["rows"])
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: "Warehouse | None" = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = base
+        self.log = CommitLog(spark, self.root)
+        self.upto: int | None = None
+        self._base_largest: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
+    def parts_path(self, name: str) -> str:
+        return f"{self.root}/{name}.parts"
 
-    def _own(self, name: str) -> DataFrame | None:
-        """Rows written here, with their load and its commit order; loads that never
-        completed are left out.  None if there is no such table."""
-        path = self.path(name)
-        if not path_exists(self.spark, path):
-            return None
-        if self._load_folders(name):
-            done = [f"{path}/{LOAD_COLUMN}={load_id}" for load_id in self.loads(name)]
-            if not done:
-                return None
-            df = self.spark.read.option("basePath", path).option("mergeSchema", True).parquet(*done)
-        else:
-            df = self.spark.read.parquet(path)
-        stamps = {LOAD_COLUMN: F.col(LOAD_COLUMN).cast("string") if LOAD_COLUMN in df.columns else F.lit("")}
-        stamps[ORDER_COLUMN] = F.coalesce(F.col(ORDER_COLUMN), F.lit(0)) if ORDER_COLUMN in df.columns else F.lit(0).cast("long")
-        return df.withColumns(stamps)
+    def as_committed(self) -> "Warehouse":
+        """This warehouse as of its newest commit, whatever is stored later."""
+        pinned = copy.copy(self)
+        pinned.upto = self.log.newest() if self.upto is None else self.upto
+        return pinned
+
+    def _parts(self, name: str) -> list[Part]:
+        """The parts that make up the table now."""
+        parts = [p for p in self.log.parts(self.upto) if p.table == name]
+        last = max((i for i, p in enumerate(parts) if p.replaces), default=0)
+        return parts[last:]
+
+    def has(self, name: str) -> bool:
+        return bool(self._parts(name)) or path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table as stored: base rows plus rows appended here.  Of a dimension
-        member that later loads changed, only the latest version is returned.
+        """The table as stored: base rows plus rows stored here.  Of a dimension member
+        that later loads changed, only the latest version is returned.
 
         A table missing everywhere raises unless ``schema`` is given, in
         which case it reads as an empty table of that schema.
         """
-        if self.base is None and path_exists(self.spark, self.path(name)) and not self._load_folders(name):
-            # Stored whole, not load by load: columns named like a load's are the table's own.
-            table = self.spark.read.parquet(self.path(name))
-            return table if schema is None else _typed_columns(table, schema)
-        parts = []
-        if self.base is not None and self.base.has(name):
-            parts.append(self.base.read(name, schema).withColumn(ORDER_COLUMN, F.lit(-1).cast("long")))
-        own = self._own(name)
-        if own is not None:
-            parts.append(own.drop(LOAD_COLUMN))
-        if not parts:
-            if schema is None:
-                return self.spark.read.parquet(self.path(name))
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra, allowMissingColumns=True)
-        if name in MEMBER_IDS and any(load.startswith(UPSERT_PREFIX) for load in self.loads(name)):
-            out = latest_versions(out, MEMBER_IDS[name])
-        out = out.drop(ORDER_COLUMN)
+        parts = self._parts(name)
+        if name in MEMBER_IDS and any(p.versions for p in parts):
+            out = latest_versions(self._versions(name, schema, parts).drop(LOAD_COLUMN), MEMBER_IDS[name]).drop(ORDER_COLUMN)
+        else:
+            out = self._rows(name, schema, parts)
+            if out is None:
+                return self.spark.read.parquet(self.path(name)) if schema is None else self.spark.createDataFrame([], schema)
         return out if schema is None else _typed_columns(out, schema)
 
-    def _load_folders(self, name: str) -> list[str]:
-        """Load ids with a folder in table ``name``, completed or not."""
-        fs, hpath = _hadoop_path(self.spark, self.path(name))
-        if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
-            return []
-        entries = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-        return sorted(e.split("=", 1)[1] for e in entries if e.startswith(f"{LOAD_COLUMN}="))
+    def _below(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
+        """What lies under the parts: a table stored whole, or the base's."""
+        if parts and parts[0].replaces:
+            return None
+        if path_exists(self.spark, self.path(name)):
+            return self.spark.read.parquet(self.path(name))
+        return self.base.read(name, schema) if self.base is not None and self.base.has(name) else None
 
-    def loads(self, name: str) -> list[str]:
-        """Load ids stored here for table ``name`` (completed loads only), sorted."""
-        return [load_id for load_id in self._load_folders(name) if self.load_done(name, load_id)]
+    def _stored(self, name: str, parts: list[Part]) -> DataFrame:
+        folders = [f"{self.parts_path(name)}/{p.folder}" for p in parts]
+        # Only some parts of a dimension say which message wrote a member.
+        return self.spark.read.option("basePath", self.parts_path(name)).option("mergeSchema", name in MEMBER_IDS).parquet(*folders)
 
-    def read_versions(self, name: str, schema: str, since: str | None = None) -> DataFrame:
+    def _rows(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
+        below = self._below(name, schema, parts)
+        if not parts:
+            return below
+        own = self._stored(name, parts).drop(_PART)
+        return own if below is None else below.unionByName(own, allowMissingColumns=True)
+
+    def _versions(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
+        """All rows with the name and the number of their load."""
+        below = self._below(name, schema, parts)
+        if below is not None:
+            below = below.withColumns({LOAD_COLUMN: F.lit(""), ORDER_COLUMN: F.lit(0).cast("bigint")})
+        if not parts:
+            return below
+        # One row per load since the table was last written whole.
+        loads = self.spark.createDataFrame(
+            [(p.folder.split("=")[1], p.load_id, p.number) for p in parts], f"{_PART} string, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint"
+        )
+        own = self._stored(name, parts).join(F.broadcast(loads), _PART).drop(_PART)
+        return own if below is None else below.unionByName(own, allowMissingColumns=True)
+
+    def read_versions(self, name: str, schema: str | None = None) -> DataFrame:
         """All stored rows with their ``load_id`` ('' for base rows) and ``load_no``,
-        the order in which loads were committed.  With ``since``, only loads
-        committed from load ``since`` on are read and the base table is skipped (that
-        load already holds everything before it)."""
-        parts = []
-        if since is None and self.base is not None and self.base.has(name):
-            parts.append(self.base.read(name, schema).withColumns({LOAD_COLUMN: F.lit(""), ORDER_COLUMN: F.lit(-1).cast("long")}))
-        own = self._own(name)
-        if own is not None:
-            if since is not None:
-                first = own.where(F.col(LOAD_COLUMN) == since).select(ORDER_COLUMN).first()
-                own = own.where(F.col(ORDER_COLUMN) >= F.lit(first[0])) if first else own
-            parts.append(own)
+        the order in which loads were committed."""
+        found = self._versions(name, schema, self._parts(name))
+        if schema is None:
+            return self.spark.read.parquet(self.path(name)) if found is None else found
         schema = f"{schema}, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint"
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra, allowMissingColumns=True)
-        return _typed_columns(out, schema)
+        return self.spark.createDataFrame([], schema) if found is None else _typed_columns(found, schema)
+
+    def loads(self, name: str) -> list[str]:
+        """Names of the loads stored here for table ``name``, in the order of their commits."""
+        return [p.load_id for p in self.log.parts(self.upto) if p.table == name]
 
     def load_done(self, name: str, load_id: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load_id}/_SUCCESS")
+        return load_id in self.loads(name)
+
+    def stored_loads(self, name: str) -> int:
+        """How many loads a reader of the table has to put together."""
+        return len(self._parts(name))
+
+    def largest_id(self, name: str) -> int:
+        """The largest id that the table ever had, 0 if none.  The log knows those of its
+        loads; only what lies below them has to be read, once."""
+        if name not in self._base_largest:
+            below = self._below(name, None, [])
+            found = below.agg(F.max(ID_COLUMNS[name])).first()[0] if below is not None else None
+            self._base_largest[name] = int(found or 0)
+        return max([self._base_largest[name], *(p.largest or 0 for p in self.log.parts(self.upto) if p.table == name)])
+
+    @contextmanager
+    def load(self, load_id: str) -> Iterator[Load]:
+        """Store several tables as one load.  What is appended inside the block becomes
+        visible when it ends; if it fails, nothing does.  Raises ``ConcurrentLoad`` if
+        another load has changed the same star tables since this warehouse was pinned
+        (see ``as_committed``) or, if it isn't, since the block began."""
+        since = self.log.newest() if self.upto is None else self.upto
+        load = Load(self, load_id)
+        yield load
+        if load.parts:
+            self.log.add(load.parts, since, EXCLUSIVE)
 
     def append(self, name: str, df: DataFrame, load_id: str) -> int | None:
         """Append ``df`` as load ``load_id``; returns the rows written, or None
-        when that load is already stored (nothing is written).
-
-        The load's own partition is (re)written whole, so a retry after a
-        failure leaves exactly one copy of the rows.
-        """
+        when that load is already stored (nothing is written)."""
         if self.load_done(name, load_id):
             return None
-        target = f"{self.path(name)}/{LOAD_COLUMN}={load_id}"
-        df = df.withColumn(ORDER_COLUMN, F.lit(time.time_ns() // 1000).cast("long"))
-        return write_counted(df, lambda d: d.write.mode("overwrite").parquet(target))
+        with self.load(load_id) as load:
+            return load.append(name, df)
 
     def write(self, name: str, df: DataFrame, mode: str = "overwrite") -> int:
         """Write a whole table (``overwrite``) or add to it (``append``);
         returns the rows written."""
-        if mode not in ("overwrite", "append"):
-            raise ValueError(f"unknown write mode {mode!r}")
-        return write_counted(df, lambda d: d.write.mode(mode).parquet(self.path(name)))
-
+        load = Load(self, uuid.uuid4().hex)
+        rows = load.write(name, df, mode)
+        self.log.add(load.parts)
+        return rows

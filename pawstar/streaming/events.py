@@ -59,14 +59,17 @@ def decode_events(messages: DataFrame, payload: str = "payload") -> DataFrame:
     NULL.  Numbers and booleans are kept as their JSON text; a repeated
     member name keeps its last value; unknown members are ignored.
     """
-    # Read as the one element of an array, the text has to be JSON to its end.
+    # Read as the one element of an array, the text has to be JSON to its end, unless it
+    # closes the array itself; then it can't be the value of a member.
     strict = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     parsed = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), T.ArrayType(_PAYLOAD_SCHEMA), strict)
-    staged = messages.select("*", parsed.alias("_array")).withColumn("_json", F.when(F.size("_array") == 1, F.col("_array")[0])).drop("_array")
+    member = F.from_json(F.concat(F.lit('{"value":'), F.col(payload), F.lit("}")), f"value string, {_CORRUPT} string", strict)
+    staged = messages.select("*", parsed.alias("_array"), member.alias("_member")).withColumn("_json", F.when(F.size("_array") == 1, F.col("_array")[0])).drop("_array")
     valid = (
         F.col(payload).isNotNull()
         & F.col("_json").isNotNull()
         & F.col(f"_json.{_CORRUPT}").isNull()
+        & F.col(f"_member.{_CORRUPT}").isNull()
         & F.col(payload).rlike(_OBJECT_SHAPE)
     )
     keep = list(messages.columns)
@@ -110,7 +113,8 @@ LIMITED_COLUMNS = [c for c in STRING_COLUMNS if c not in UNBOUNDED_COLUMNS]
 def with_status(cleaned: DataFrame) -> DataFrame:
     """Add ``status`` and ``reason`` to cleaned messages.
 
-    REJECTED/malformed: the payload did not decode.  REJECTED/too_long: a
+    REJECTED/malformed: the payload did not decode.  REJECTED/no_sequence: nothing says
+    where the message belongs in the order of messages.  REJECTED/too_long: a
     cleaned label is over 50 code points; nothing from it is applied.
     Otherwise OK, with reason 'no_sale_date' (no fact) or 'no_release_date'
     (no product member) or NULL.
@@ -119,9 +123,11 @@ def with_status(cleaned: DataFrame) -> DataFrame:
     for c in LIMITED_COLUMNS:
         too_long = too_long | F.coalesce(code_points(c) > MAX_LABEL_LENGTH, F.lit(False))
     malformed = F.col("corrupt_payload").isNotNull()
-    status = F.when(malformed | too_long, F.lit("REJECTED")).otherwise(F.lit("OK"))
+    unordered = F.col("msg_offset").isNull() if "msg_offset" in cleaned.columns else F.lit(False)
+    status = F.when(malformed | unordered | too_long, F.lit("REJECTED")).otherwise(F.lit("OK"))
     reason = (
         F.when(malformed, F.lit("malformed"))
+        .when(unordered, F.lit("no_sequence"))
         .when(too_long, F.lit("too_long"))
         .when(F.col("sale_date").isNull(), F.lit("no_sale_date"))
         .when(

@@ -1,50 +1,40 @@
 """The continuous star load: messages -> dimension upserts -> facts.
 
-Each micro-batch ``N`` reads the star with every load stored so far, whether a batch
-or a micro-batch made it, and writes its own ``load_id=batch-N`` partitions: changed
-members of each dimension first, then facts, rejected messages and statuses.  A
-retried micro-batch finds the parts it had completed and adds only the others, and a
-restart resumes from the checkpoint without losing or duplicating messages.  A
-dimension's current member is the version committed last.  Each version keeps the
-offset of the message it came from, and older messages don't replace it: micro-batches
-may arrive in any order.
-
-``stream_progress`` holds the largest id of each table after every micro-batch, so
-only loads stored since then are searched for larger ones; and every few batches the
-current members are written once more as ``batch-N-compact``, after which reads
-start from that load instead of from the first one.  Nothing is deleted.
+Each micro-batch reads the star as last committed, whether a batch load or a micro-batch
+did it, and stores what its messages change as one load: members, facts, rejected
+messages, statuses, and the offsets of the messages themselves (see ``offsets``).  So it
+is applied whole or not at all, and no message is applied twice, whatever becomes of the
+checkpoint.  If another load comes between, the micro-batch starts again from its result.
+
+A dimension's current member is the version committed last.  Each version keeps the
+sequence of the message it came from, and older messages don't replace it: micro-batches
+may arrive in any order.  After ``compact_every`` loads, the current members are written
+whole, and reads start from there.  No file is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, RECORD_COLUMNS, WRITTEN_BY, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import run_concurrently, scratch_scope
-from pawstar.sources.tables import LOAD_COLUMN, ORDER_COLUMN, UPSERT_PREFIX, Warehouse, latest_versions
+from pawstar.sources.commits import ConcurrentLoad, until_alone
+from pawstar.sources.tables import APPLIED_MESSAGES, ID_COLUMNS, Warehouse
 from pawstar.streaming.events import accepted, classified_messages
-from pawstar.operators.keys import max_id
 from pawstar.streaming.lag import lag_per_batch
+from pawstar.streaming.offsets import OFFSETS_SCHEMA, ledger_rows, merged, unapplied, with_place
 from pawstar.streaming.upserts import apply_events
 
-PROGRESS_SCHEMA = "table_name string, max_id bigint"
-COMPACT_SUFFIX = "-compact"
-OVERLAP = 24 * 3600 * 1_000_000  # microseconds that a load may take from its order number to its end
-REJECT_SCHEMA = "msg_offset bigint, topic string, received_at timestamp, payload string, reason string"
+REJECT_SCHEMA = "msg_offset bigint, topic string, topic_partition int, partition_offset bigint, received_at timestamp, payload string, reason string"
 STATUS_SCHEMA = "msg_offset bigint, status string, reason string"
 
 
-def batch_load_id(batch_id: int) -> str:
-    return f"{UPSERT_PREFIX}{batch_id:012d}"
-
-
 def current_members(wh: Warehouse, spec: DimensionSpec) -> DataFrame:
-    """Latest version of each member over all loads, batch loads included, starting
-    at the latest compaction."""
-    done = [load for load in wh.loads(spec.table) if load.startswith(UPSERT_PREFIX) and load.endswith(COMPACT_SUFFIX)]
-    versions = wh.read_versions(spec.table, f"{dimension_ddl(spec)}, {WRITTEN_BY} bigint", done[-1] if done else None)
-    return latest_versions(versions.drop(LOAD_COLUMN), spec.id_col).drop(ORDER_COLUMN)
+    """The members with the sequence of the message that wrote them, if one did."""
+    return wh.read(spec.table, f"{dimension_ddl(spec)}, {WRITTEN_BY} bigint")
 
 
 def current_star(wh: Warehouse) -> dict[str, DataFrame]:
@@ -53,68 +43,49 @@ def current_star(wh: Warehouse) -> dict[str, DataFrame]:
     return star
 
 
-def id_bases(wh: Warehouse, star: dict[str, DataFrame]) -> dict[str, int]:
-    """Largest id in use per star table: the recorded ones, and those of loads that
-    were stored since the record."""
-    progress = wh.read_versions("stream_progress", PROGRESS_SCHEMA)
-    recorded = progress.groupBy("table_name").agg(F.max(F.struct(ORDER_COLUMN, "max_id")).alias("last"), F.max("max_id").alias("m")).collect()
-    known = {r["table_name"]: (r["last"][ORDER_COLUMN], int(r["m"] or 0)) for r in recorded}
-
-    def largest(table: str, id_col: str, schema: str) -> int:
-        if table not in known:
-            return max_id(star[table], id_col)
-        order, stored = known[table]
-        # A load may have begun before the record was written and ended after it.
-        rest = wh.read_versions(table, schema).where(F.col(ORDER_COLUMN) > order - OVERLAP)
-        return max(stored, max_id(rest, id_col))
-
-    tasks = {spec.table: (lambda spec=spec: largest(spec.table, spec.id_col, dimension_ddl(spec))) for spec in DIMENSIONS}
-    tasks["fact_sales"] = lambda: largest("fact_sales", "sale_id", ddl(FACT_COLUMNS))
-    return run_concurrently(tasks)
-
-
-def compact(wh: Warehouse, batch_id: int) -> None:
-    """Write the current members of every dimension as load ``batch-N-compact``."""
-    load_id = batch_load_id(batch_id) + COMPACT_SUFFIX
-    run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, current_members(wh, spec), load_id))
-                      for spec in DIMENSIONS})
+def compact(wh: Warehouse) -> None:
+    """Write the current members and the applied offsets whole.  If another load comes
+    between, everything stays as it is until the next time."""
+    now = wh.as_committed()
+    try:
+        with now.load(f"{uuid.uuid4().hex}-compact") as load:
+            tasks = {spec.table: (lambda spec=spec: load.replace(spec.table, current_members(now, spec))) for spec in DIMENSIONS}
+            tasks[APPLIED_MESSAGES] = lambda: load.replace(APPLIED_MESSAGES, merged(now.read(APPLIED_MESSAGES, OFFSETS_SCHEMA)))
+            run_concurrently(tasks)
+    except ConcurrentLoad:
+        pass
 
 
 def apply_micro_batch(wh: Warehouse, messages: DataFrame, batch_id: int, compact_every: int = 20) -> None:
-    """Apply one micro-batch of raw messages to the star in ``wh``; its
+    """Apply those of ``messages`` to the star in ``wh`` that it hasn't seen yet; the
     intermediate files live only while the batch runs."""
-    load_id = batch_load_id(batch_id)
-    if wh.load_done("stream_status", load_id):
-        return
     with scratch_scope(wh.spark, f"batch-{batch_id}"):
-        _apply(wh, messages, batch_id, load_id, compact_every)
+        prepared = classified_messages(with_place(messages))
+        until_alone(lambda: _apply(wh.as_committed(), prepared, batch_id))
+        if compact_every and wh.stored_loads(APPLIED_MESSAGES) >= compact_every:
+            compact(wh)
 
 
-def _apply(wh: Warehouse, messages: DataFrame, batch_id: int, load_id: str, compact_every: int) -> None:
-    prepared = classified_messages(messages)
-    star = current_star(wh)
-    bases = id_bases(wh, star)
-    events = accepted(prepared).select("msg_offset", *RECORD_COLUMNS)
-    out = apply_events(events, star, bases)
-    run_concurrently({spec.table: (lambda spec=spec: wh.append(spec.table, out[f"changed_{spec.table}"], load_id))
-                      for spec in DIMENSIONS})
-    facts = out["facts"].select(*FACT_COLUMNS)
-    written = wh.append("fact_sales", facts, load_id)
-    added = run_concurrently({spec.table: (lambda spec=spec: out[f"changed_{spec.table}"].agg(F.max(spec.id_col)).first()[0])
-                              for spec in DIMENSIONS})
-    progress = [(name, max(bases[name], int(added[name] or 0))) for name in added]
-    progress.append(("fact_sales", bases["fact_sales"] + (written or wh.read_versions(
-        "fact_sales", ddl(FACT_COLUMNS), since=load_id).where(F.col(LOAD_COLUMN) == load_id).count())))
-    wh.append("stream_progress", wh.spark.createDataFrame(progress, PROGRESS_SCHEMA), load_id)
-    rejected = prepared.where(F.col("status") == "REJECTED").select(
-        "msg_offset", "topic", "received_at", "payload", "reason"
-    )
-    wh.append("rejects", rejected, load_id)
-    timed = prepared.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "processed_at": F.current_timestamp()})
-    wh.append("stream_lag", lag_per_batch(timed), load_id)
-    wh.append("stream_status", prepared.select("msg_offset", "status", "reason"), load_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact(wh, batch_id)
+def _apply(wh: Warehouse, prepared: DataFrame, batch_id: int) -> None:
+    fresh = unapplied(prepared, wh.read(APPLIED_MESSAGES, OFFSETS_SCHEMA))
+    if fresh is None:
+        return
+    bases = run_concurrently({table: (lambda table=table: wh.largest_id(table)) for table in ID_COLUMNS})
+    out = apply_events(accepted(fresh).select("msg_offset", *RECORD_COLUMNS), current_star(wh), bases)
+    timed = fresh.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "processed_at": F.current_timestamp()})
+    rejected = fresh.where(F.col("status") == "REJECTED")
+    tables = {
+        "fact_sales": out["facts"].select(*FACT_COLUMNS),
+        "rejects": rejected.select(*(F.col(f.split()[0]).cast(f.split()[1]).alias(f.split()[0]) for f in REJECT_SCHEMA.split(", "))),
+        "stream_lag": lag_per_batch(timed),
+        "stream_status": fresh.select("msg_offset", "status", "reason"),
+        APPLIED_MESSAGES: ledger_rows(fresh),
+    }
+    with wh.load(f"messages-{uuid.uuid4().hex}") as load:
+        writes = {name: (lambda name=name, df=df: load.append(name, df)) for name, df in tables.items()}
+        for spec in DIMENSIONS:
+            writes[spec.table] = lambda spec=spec: load.append(spec.table, out[f"changed_{spec.table}"], versions=True)
+        run_concurrently(writes)
 
 
 def run_stream(

@@ -89,7 +89,7 @@ def test_stream_job_matches_whole_batch_and_survives_restart(spark):
     status = wh.read("stream_status")
     assert status.count() == messages.count()
     assert any(lid.endswith("-compact") for lid in wh.loads("dim_customer"))
-    assert len(wh.loads("stream_progress")) == 3
+    assert len(wh.loads("stream_status")) == 3
     assert wh.read("rejects").count() == status.where("status = 'REJECTED'").count()
 
 
@@ -118,7 +118,7 @@ def test_compaction_keeps_current_members(spark):
     messages = spark.read.parquet(os.path.join(folder, "sales_messages.parquet"))
     SJ.apply_micro_batch(wh, messages, 0, compact_every=0)
     before = {s.table: sorted(SJ.current_members(wh, s).collect(), key=repr) for s in DIMENSIONS}
-    SJ.compact(wh, 0)
+    SJ.compact(wh)
     assert any(lid.endswith("-compact") for lid in wh.loads("dim_product"))
     after = {s.table: sorted(SJ.current_members(wh, s).collect(), key=repr) for s in DIMENSIONS}
     assert before == after

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pawstar import jobs
 from pawstar.plans import batch as B
 from pawstar.schema import DIMENSIONS
 from pawstar.session import scratch_path, scratch_scope
+from pawstar.sources import commits
 from pawstar.sources.csv import read_sales_csv
 from pawstar.sources.stream import header_number
 from pawstar.sources.tables import Warehouse
@@ -77,11 +79,65 @@ def test_a_retry_builds_marts_that_failed(spark, monkeypatch):
     assert again["fact_sales"] == 0 and again["revenue_by_category"] > 0 and wh.has("revenue_by_category")
 
 
-def test_unfinished_loads_are_not_read(spark):
+def test_a_load_is_seen_whole_or_not_at_all(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-partial-"))
     wh.append("notes", spark.range(3), "one")
-    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(wh.path("notes") + "/load_id=two")
-    assert wh.read("notes").count() == 3
+    before = wh.as_committed()
+    with pytest.raises(ZeroDivisionError), wh.load("two") as load:
+        load.append("notes", spark.range(5))
+        1 / 0
+    with wh.load("three") as load:
+        load.append("notes", spark.range(2))
+        load.append("more", spark.range(1))
+        assert wh.read("notes").count() == 3 and not wh.has("more")
+    assert wh.read("notes").count() == 5 and wh.read("more").count() == 1
+    assert before.read("notes").count() == 3 and not before.has("more")
+
+
+@pytest.mark.parametrize("name", ["001", "1", "2024/01", "a=b c%20?", "é"])
+def test_any_text_names_a_load(spark, name):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-names-"))
+    wh.append("notes", spark.range(2), "0" + name)
+    assert wh.append("notes", spark.range(3), name) == 3 and wh.append("notes", spark.range(3), name) is None
+    found = {r.load_id: r["count"] for r in wh.read_versions("notes").groupBy("load_id").count().collect()}
+    assert found == {"0" + name: 2, name: 3}
+
+
+def test_the_log_stays_readable_over_many_loads(spark, monkeypatch):
+    monkeypatch.setattr(commits, "WHOLE", 4)
+    log = commits.CommitLog(spark, tempfile.mkdtemp(prefix="pawstar-log-"))
+    with ThreadPoolExecutor(4) as pool:  # loads that end at the same time
+        numbers = list(pool.map(lambda i: log.add([commits.Part("t", str(i), f"f{i}", i)]), range(14)))
+    assert sorted(numbers) == list(range(1, 15))
+    assert [p.number for p in log.parts()] == list(range(1, 15)) and {p.rows for p in log.parts()} == set(range(14))
+    assert [p.number for p in log.parts(6)] == list(range(1, 7))
+
+
+def test_loads_that_overlap_keep_ids_unique(spark):
+    folder = data_dir("sf0.001")
+    raw, wh = jobs.raw_sales(spark, folder), Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-overlap-"))
+    late = wh.as_committed()  # began before the other load and ends after it
+    B.load_star(raw.where("source_file like '%0.csv'"), wh, "quick")
+    with pytest.raises(commits.ConcurrentLoad):
+        B._store_batch(raw, late, "slow")
+    B.load_star(raw, wh, "slow")
+    facts = wh.read("fact_sales")
+    assert facts.count() == facts.select("sale_id").distinct().count() > raw.count()
+
+
+def test_every_message_counts_once(spark):
+    folder = data_dir("sf0.001")
+    messages = spark.read.parquet(os.path.join(folder, "sales_messages.parquet"))
+    half = messages.where("msg_offset % 2 = 0")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="pawstar-once-"))
+    SJ.apply_micro_batch(wh, half, 0, compact_every=1)
+    SJ.apply_micro_batch(wh, messages.unionAll(half), 0, compact_every=1)  # another stream, whose numbers start anew
+    assert wh.read("stream_status").count() == messages.count()
+    facts = wh.read("fact_sales").count()
+    SJ.apply_micro_batch(wh, messages, 7)
+    assert wh.read("stream_status").count() == messages.count() and wh.read("fact_sales").count() == facts
+    SJ.apply_micro_batch(wh, messages.withColumn("topic", F.lit("other")), 0)
+    assert wh.read("stream_status").count() == 2 * messages.count() and wh.read("fact_sales").count() == 2 * facts
 
 
 def test_a_scratch_scope_holds_for_its_own_thread(spark):
@@ -95,7 +151,7 @@ def test_a_scratch_scope_holds_for_its_own_thread(spark):
 
 def test_only_whole_json_is_accepted(spark):
     # Payloads made up for this test; only the last is JSON.
-    payloads = ["{'id': '1'}", '{"id":"4"} junk}', '{"id":"1"}}', '{"id": NaN}', '{"id":"1"},{"id":"2"}', '{"id":"7"}']
+    payloads = ["{'id': '1'}", '{"id":"4"} junk}', '{"id":"1"}}', '{"id": NaN}', '{"id":"1"},{"id":"2"}', '{"id":"1"}] junk}', '{"id":"1"}], {"x":1}', '{"id":"7"}']
     rows = decode_events(spark.createDataFrame([(p,) for p in payloads], "payload string")).collect()
     assert {r.payload: r.corrupt_payload for r in rows} == {p: p for p in payloads[:-1]} | {payloads[-1]: None}
 
