@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pawstar.plans import batch as B
 from pawstar.plans import checks as C
+from pawstar.plans import corrections as CO
 from pawstar.plans import customers as CU
 from pawstar.plans import marts as M
 from pawstar.plans import quality as Q
@@ -274,6 +275,19 @@ def customer_retention(spark: SparkSession, warehouse: str) -> DataFrame:
     return CU.customer_retention(read_star(spark, warehouse)["fact_sales"])
 
 
+def customer_scores(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every customer's scores for recency, frequency and spending, from 1 to 5."""
+    return CU.customer_scores(read_star(spark, warehouse)["fact_sales"])
+
+
+# ---------------------------------------------------------------- corrections
+def resolve_unknown_products(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Load the raw sales, then merge products that exist twice because brand, color and size were missing."""
+    target = _scratch_warehouse(spark, "resolved-star", warehouse)
+    B.load_star(raw_sales(spark, warehouse), target, "batch")
+    return CO.merge_vague_products(target, "merge")
+
+
 # ---------------------------------------------------------------- strict profile
 def strict_load_violations(spark: SparkSession, warehouse: str) -> DataFrame:
     """Constraint violations a strict load of the raw rows would raise, per table, rule and column."""

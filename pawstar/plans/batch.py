@@ -39,7 +39,7 @@ def new_members_for(raw_typed: DataFrame, stored: DataFrame, spec: DimensionSpec
 
 
 def facts_for(
-    raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id: int, sizes: dict[str, int] | None = None
+    raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id: int, sizes: dict[str, int] | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """One fact per raw row, numbered in source order after ``base_sale_id``.
 
@@ -56,7 +56,7 @@ def facts_for(
     for spec in DIMENSIONS:
         size = (sizes or {}).get(spec.table)
         rows = lookup_id(rows, dims[spec.table], spec.key, spec.id_col, spread=F.col("sale_id"), size=size)
-    return rows.select(*FACT_COLUMNS)
+    return rows.select(*FACT_COLUMNS, *keep)
 
 
 @dataclass
@@ -73,7 +73,7 @@ def star_inputs(wh: Warehouse) -> dict[str, DataFrame]:
     return star
 
 
-def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame]) -> BatchResult:
+def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> BatchResult:
     """New members and facts for one batch of raw rows against a stored star.
 
     New members are written once to the shared folder (their ids are fixed
@@ -97,7 +97,7 @@ def plan_batch(raw_text: DataFrame, star: dict[str, DataFrame]) -> BatchResult:
         dims[spec.table] = star[spec.table].select(*spec.stored_columns).unionByName(fresh)
         sizes[spec.table] = new_count
         dim_sizes[spec.table] = stored_count + new_count
-    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), dim_sizes)
+    facts = facts_for(raw_typed, dims, max_id(star["fact_sales"], "sale_id"), dim_sizes, keep)
     return BatchResult(raw=type_raw_sales(raw_text), members=members, facts=facts, sizes=sizes)
 
 

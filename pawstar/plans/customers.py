@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawstar.functions.text import strip_space
@@ -10,6 +10,7 @@ from pawstar.operators.aggregates import exact_sum, rest_sum, total
 from pawstar.operators.joins import lookup_id
 from pawstar.operators.keys import assign_surrogate_keys
 from pawstar.schema import CUSTOMER
+from pawstar.session import materialize, run_concurrently
 from pawstar.streaming.upserts import upsert_dimension
 
 _ATTRIBUTES = [c for c in CUSTOMER.columns if c not in CUSTOMER.key]
@@ -99,3 +100,33 @@ def customer_retention(fact: DataFrame) -> DataFrame:
         "cohort_month", F.months_between("_month", "cohort_month").cast("int").alias("months_since"), "cohort_size",
         "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"), total("_rev", "_rest").alias("revenue"),
     )
+
+
+def customer_scores(fact: DataFrame) -> DataFrame:
+    """Each customer's last purchase, number of purchases and spending, and for each of
+    the three a score from 1 to 5: one more than the fifths of all customers that lie
+    below.  Equal values have equal scores.  Sales without customer or date don't count.
+    """
+    known = fact.where("customer_id is not null and sale_date is not null")
+    spent = F.coalesce(total(exact_sum("sale_total_price"), rest_sum("sale_total_price")), F.lit(0.0))
+    customers = known.groupBy("customer_id").agg(F.max("sale_date").alias("last_sale_date"), F.count(F.lit(1)).alias("orders_count"), spent.alias("total_spent"))
+    customers = materialize(customers.withColumn("cents", F.round("total_spent", 2)), "customers")
+    count = customers.count()
+    # A value lies above so many customers if it exceeds the last one's among them.
+    places = [-(-count * fifth // 5) for fifth in range(1, 5)]
+
+    def score(column: str) -> Column:
+        ranked = assign_surrogate_keys(customers.select(column), [F.col(column).asc()], "place")
+        limits = {r["place"]: r[column] for r in ranked.where(F.col("place").isin(places)).collect()}
+        return F.lit(1) + sum((F.col(column) > F.lit(limits[place])).cast("int") for place in places) if count else F.lit(1)
+
+    scores = run_concurrently({column: (lambda column=column: score(column)) for column in ("last_sale_date", "orders_count", "cents")})
+    return customers.select(
+        "customer_id",
+        "last_sale_date",
+        "orders_count",
+        "total_spent",
+        scores["last_sale_date"].alias("recency_score"),
+        scores["orders_count"].alias("frequency_score"),
+        scores["cents"].alias("monetary_score"),
+    )
