@@ -9,6 +9,8 @@ per-partition counts (one row per partition) travel to a broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +39,15 @@ def assign_surrogate_keys(
     id_col: str,
     base: int = 0,
     partitions: int | None = None,
+    sort_only: Sequence[str] = (),
 ) -> DataFrame:
     """Number the rows ``base + 1, base + 2, ...`` following ``order``.
 
     ``order`` must be a total order up to rows that are equal in every
     column (those may take their ids in any order, and are spread over
     several partitions even when one such group is a large share of all rows).  The result is written
-    to the shared folder, so later actions see the same ids.
+    to the shared folder, so later actions see the same ids.  The columns in ``sort_only``
+    serve the order alone; they are neither written nor returned.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +58,7 @@ def assign_surrogate_keys(
     df = df.withColumn("_tie", F.monotonically_increasing_id())
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialize(
-        ranged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
+        ranged.drop("_tie", *sort_only).select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos")),
         "ids",
     )
     # Running total over the per-partition counts: one row per partition, so
@@ -68,7 +72,7 @@ def assign_surrogate_keys(
     numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
         id_col, (F.lit(base) + F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
     )
-    return numbered.drop("_part", "_pos", "_first", "_before", "_tie")
+    return numbered.drop("_part", "_pos", "_first", "_before")
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

@@ -19,7 +19,7 @@ from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order,
 from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
-from pawstar.session import run_concurrently
+from pawstar.session import materialize, run_concurrently
 from pawstar.sources.commits import until_alone
 from pawstar.sources.tables import Warehouse
 
@@ -47,11 +47,9 @@ def facts_for(
     'Unknown' / 'Standard' defaults); a NULL key part gives a NULL id.
     """
     key_cols = sorted({c for d in DIMENSIONS for c in d.key})
-    rows = raw_typed.select(
-        *key_cols, "sale_date", "sale_quantity", "sale_total_price", "source_id", "source_file",
-        *[c for c in raw_typed.columns if c.startswith("_t_")],
-    )
-    rows = assign_surrogate_keys(rows, raw_order(raw_typed), "sale_id", base_sale_id)
+    text = [c for c in raw_typed.columns if c.startswith("_t_")]
+    rows = raw_typed.select(*key_cols, "sale_date", "sale_quantity", "sale_total_price", "source_id", "source_file", *text)
+    rows = assign_surrogate_keys(rows, raw_order(raw_typed), "sale_id", base_sale_id, sort_only=text)
     rows = with_defaults(rows, PRODUCT)
     for spec in DIMENSIONS:
         size = (sizes or {}).get(spec.table)
@@ -198,7 +196,8 @@ def run_batch_files(spark: SparkSession, pattern: str, warehouse: Warehouse, loa
     """``run_batch`` over the CSV files matching ``pattern``."""
     from pawstar.sources.csv import read_sales_csv
 
-    return run_batch(read_sales_csv(spark, pattern, spark.sparkContext.defaultParallelism), warehouse, load_id)
+    # Every dimension and the facts read the rows; the files are parsed once.
+    return run_batch(materialize(read_sales_csv(spark, pattern), "csv"), warehouse, load_id)
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], name_col: str, count_col: str) -> DataFrame:

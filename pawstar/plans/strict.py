@@ -118,7 +118,7 @@ def strict_facts(raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id:
     key_cols = sorted({c for d in DIMENSIONS for c in d.key})
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = raw_typed.select(*key_cols, "sale_date", "sale_quantity", "sale_total_price", "source_id", "source_file", *text)
-    rows = assign_surrogate_keys(rows, source_order(text), "sale_id", base_sale_id)
+    rows = assign_surrogate_keys(rows, source_order(text), "sale_id", base_sale_id, sort_only=text)
     for spec in DIMENSIONS:
         rows = lookup_id(rows, dims[spec.table], spec.key, spec.id_col, spread=F.col("sale_id"))
     return rows.select(*FACT_COLUMNS)
@@ -140,15 +140,27 @@ def _primary_key(table: str, df: DataFrame, id_col: str) -> DataFrame:
     return nulls.unionByName(dups)
 
 
-def _foreign_key(fact: DataFrame, dim: DataFrame, id_col: str) -> DataFrame:
-    """Facts whose non-NULL ``id_col`` is not in ``dim``.  Distinct fact ids
-    are checked first (partial aggregation), so the facts themselves are
-    only matched against the missing ids (broadcast by adaptive execution
-    when few)."""
-    used = fact.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
-    missing = used.join(dim.select(id_col), id_col, "left_anti").select(id_col)
-    bad = fact.select("sale_id", id_col).join(missing, id_col, "left_semi")
-    return _violations("fact_sales", "foreign_key", id_col, bad, F.col("sale_id"), F.col(id_col))
+def _fact_violations(star: dict[str, DataFrame]) -> DataFrame:
+    """Facts whose own id is NULL or held more than once, and those with a non-NULL id of
+    a member that doesn't exist.
+
+    The values of all id columns are counted together, in one pass over the facts; a
+    second one finds the rows of the bad values, which are few in a sound star.
+    """
+    columns = ["sale_id", *(spec.id_col for spec in DIMENSIONS)]
+    tagged = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in columns))
+    values = star["fact_sales"].select("sale_id", F.explode(tagged).alias("_x")).select("sale_id", "_x.*")
+    values = values.where("column_name = 'sale_id' or value is not null")
+    members = reduce(DataFrame.unionAll, (star[s.table].select(F.lit(s.id_col).alias("column_name"), F.col(s.id_col).cast("bigint").alias("value")) for s in DIMENSIONS))
+    used = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    bad = used.join(members, ["column_name", "value"], "left_anti").where("column_name <> 'sale_id' or value is null or _n > 1")
+    bad = bad.select(F.col("column_name").alias("_column"), F.col("value").alias("_value"))
+    rows = values.join(bad, (F.col("column_name") == F.col("_column")) & F.col("value").eqNullSafe(F.col("_value")), "left_semi")
+    rule = F.when(F.col("column_name") == "sale_id", "primary_key").otherwise("foreign_key")
+    return rows.select(
+        F.lit("fact_sales").alias("table_name"), rule.alias("rule"), "column_name",
+        F.col("sale_id").cast("bigint").alias("row_id"), F.col("value").cast("string").alias("bad_value"),
+    )
 
 
 def star_constraint_violations(star: dict[str, DataFrame]) -> DataFrame:
@@ -173,10 +185,7 @@ def star_constraint_violations(star: dict[str, DataFrame]) -> DataFrame:
                     F.col(spec.id_col).cast("bigint").alias("row_id"), F.col("_x.v").alias("bad_value"),
                 )
             )
-    fact = star["fact_sales"]
-    parts.append(_primary_key("fact_sales", fact, "sale_id"))
-    for spec in DIMENSIONS:
-        parts.append(_foreign_key(fact, star[spec.table], spec.id_col))
+    parts.append(_fact_violations(star))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -184,7 +193,7 @@ def strict_members(raw_typed: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One member per strict row, numbered 1, 2, ... in source order."""
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = strict_rows(raw_typed, spec).select("source_file", "source_id", *text, *spec.columns)
-    return assign_surrogate_keys(rows, source_order(text), spec.id_col, 0).select(*spec.stored_columns)
+    return assign_surrogate_keys(rows, source_order(text), spec.id_col, 0, sort_only=text).select(*spec.stored_columns)
 
 
 def load_star_strict(raw_typed: DataFrame, warehouse, load_id: str = "strict") -> list[tuple[str, bool, int]]:

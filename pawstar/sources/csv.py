@@ -1,14 +1,22 @@
-"""Raw sale CSV files: header, comma separator, quoted multi-line fields."""
+"""Raw sale CSV files: header, comma separator, quoted fields that may hold line breaks.
 
-from __future__ import annotations
+Whether a line begins inside a quoted field depends on all lines before it, yet a large
+file is read by many tasks.  So each block of it works out both cases, a pass over the
+blocks (one row each) tells which one holds, and the blocks' lines become records.
+"""
 
-import re
-from functools import reduce
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawstar.schema import RAW_TEXT_COLUMNS
+from pawstar.session import materialize
+
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'  # without its end
+# A line that ends inside a quoted field: whole fields, then one that stays open.  Text
+# behind a closing quote belongs to the field, and quotes in other fields are plain text.
+STAYS_OPEN = rf'^(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
 
 
 def _decoded(path: Column) -> Column:
@@ -16,57 +24,93 @@ def _decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _files_by_header(spark: SparkSession, pattern: str) -> list[list[str]]:
-    """The matching files, those with the same header line together."""
-    lines = spark.read.text(pattern).select(
-        _decoded(F.col("_metadata.file_path")).alias("file"),
+def _with_state(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add ``open_0`` and ``open_1``: whether a row begins inside quotes if its group
+    begins outside or inside.  ``after_0`` and ``after_1`` say the same of the row's end,
+    if the row itself begins so.
+
+    A row whose two ends are equal settles the state; later rows can only turn it round.
+    """
+    ordered = Window.partitionBy(*group).orderBy(order)
+    turns = (F.col("after_0") & ~F.col("after_1")).cast("int")
+    rows = rows.withColumn("_turns", F.sum(turns).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    settled = F.when(F.col("after_0") == F.col("after_1"), F.col("after_0").cast("int") + F.col("_turns"))
+    rows = rows.withColumn("_settled", F.last(settled, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1)))
+    state = {f"open_{i}": (F.coalesce("_settled", F.lit(i)) + F.col("_turns") - turns) % 2 == 1 for i in (0, 1)}
+    return rows.withColumns(state).drop("_turns", "_settled")
+
+
+def csv_records(spark: SparkSession, pattern: str) -> tuple[DataFrame, DataFrame]:
+    """The records of all matching files as text, and the files' header records, both
+    with ``file``, ``number`` (1 for the header) and ``record``.
+
+    Empty lines between records don't count.  A quote that is never closed makes the rest
+    of its file one record, as for any CSV reader.
+    """
+    lines = spark.read.option("lineSep", "\n").text(pattern).select(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        "value",
+        F.col("value").alias("text"),
+        F.col("value").rlike(STAYS_OPEN).alias("after_0"),
+        F.concat(F.lit('"'), "value").rlike(STAYS_OPEN).alias("after_1"),
+    )
+    blank = F.col("text").isin("", "\r")
+    upto = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    lines = _with_state(lines, ["file", "block"], "line").withColumns(
+        {f"n_{i}": F.count_if(~F.col(f"open_{i}") & ~blank).over(upto) for i in (0, 1)}
+    )
+    lines = materialize(lines, "csv-lines")
+
+    ends = [F.when(F.col(f"open_{i}"), F.col("after_1")).otherwise(F.col("after_0")).alias(f"after_{i}") for i in (0, 1)]
+    blocks = lines.groupBy("file", "block").agg(F.max(F.struct("line", *ends, "n_0", "n_1")).alias("last"))
+    begun = _with_state(blocks.select("file", "block", "last.*"), ["file"], "block").withColumn("inside", F.col("open_0"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.when(F.col("inside"), F.col("n_1")).otherwise(F.col("n_0"))).over(earlier), F.lit(0))
+    begun = begun.select("file", "block", "inside", before.alias("before"))
+
+    one_of = lambda name: F.when(F.col("inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+    placed = lines.join(begun, ["file", "block"]).select(
+        "file", (F.col("before") + one_of("n")).alias("number"), "block", "line", "text", "after_0", one_of("open").alias("open")
     )
-    headers = lines.where("block = 0").groupBy("file").agg(F.min(F.struct("line", "value")).alias("first"))
-    grouped = headers.groupBy("first.value").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [row["files"] for row in grouped.orderBy("value").collect()]
+    alone = placed.where(~F.col("open") & ~F.col("after_0") & ~blank).select("file", "number", "text")
+    records = alone.unionAll(_joined(placed.where("open or after_0")))
+    heads = _joined(lines.where("block = 0 and n_0 = 1").where(F.col("open_0") | ~blank).withColumn("number", F.col("n_0")))
+    return tuple(df.select("file", "number", F.regexp_replace("text", r"\r\z", "").alias("record")) for df in (records, heads))
+
 
+def _joined(lines: DataFrame) -> DataFrame:
+    """Records from their lines."""
+    own = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
+    return lines.groupBy("file", "number").agg(F.array_join(F.transform(own, lambda x: x["text"]), "\n").alias("text"))
 
-def read_sales_csv(spark: SparkSession, pattern: str, partitions: int | None = None) -> DataFrame:
+
+def read_sales_csv(spark: SparkSession, pattern: str) -> DataFrame:
     """Read every file matching ``pattern`` (for example ``.../MOCK_DATA*.csv``).
 
     Columns are bound by each file's own header, in whatever order it has them, and
     kept as untrimmed text; a doubled quote inside a quoted field is a literal quote,
     an unquoted empty field is NULL and a quoted empty field is an empty string.
     ``source_file`` is the file's base name as it is on disk; where a file has no
-    ``id`` column, a line's number in its file takes its place.  A multi-line CSV file
-    cannot be split, so each file is read by one task; ``partitions`` spreads the
-    rows afterwards.
+    ``id`` column, a record's number in its file takes its place.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-    )
-    groups = _files_by_header(spark, pattern)
-    # Names may hold characters that a path pattern gives a meaning.
-    literal = [[re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files] for files in groups]
-    parts = []
-    for files in literal if len(groups) > 1 else [pattern]:
-        df = reader.csv(files)
-        df = df.withColumn("source_file", F.regexp_extract(_decoded(F.col("_metadata.file_path")), r"([^/]+)$", 1))
-        if "id" not in df.columns:
-            # one task reads a whole file, so these ids follow its lines
-            lines = Window.partitionBy("source_file").orderBy("_line")
-            df = df.withColumn("_line", F.monotonically_increasing_id()).withColumn("id", F.row_number().over(lines).cast("string"))
-        missing = {c: F.lit(None).cast("string") for c in RAW_TEXT_COLUMNS if c not in df.columns}
-        parts.append(df.withColumns(missing).select(*RAW_TEXT_COLUMNS))
-    df = reduce(DataFrame.unionByName, parts)
-    if partitions:
-        df = df.repartition(partitions)
-    return df
+    records, heads = csv_records(spark, pattern)
+    width = heads.agg(F.max(F.size(F.split("record", ",")))).first()[0] or 1
+    fields = [f"c{i}" for i in range(width)]
+
+    def values(text: Column) -> Column:
+        options = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        return F.from_csv(text, ", ".join(f"{f} string" for f in fields), options)
+
+    names = heads.select("file", values(F.regexp_replace("record", "^\uFEFF", "")).alias("h")).select("file", F.array(*(f"h.{f}" for f in fields)).alias("names"))
+    columns = [c for c in RAW_TEXT_COLUMNS if c != "source_file"]
+    places = names.select("file", F.array(*(F.array_position("names", c).cast("int") - 1 for c in columns)).alias("places"))
+    rows = records.where("number > 1").withColumn("v", values(F.col("record"))).join(places, "file")
+    rows = rows.select("file", "number", "places", F.array(*(f"v.{f}" for f in fields)).alias("values"))
+    found = {c: F.get("values", F.get("places", F.lit(i))) for i, c in enumerate(columns)}
+    found["id"] = F.when(F.get("places", F.lit(columns.index("id"))) >= 0, found["id"]).otherwise((F.col("number") - 1).cast("string"))
+    found["source_file"] = F.regexp_extract(_decoded(F.col("file")), r"([^/]+)$", 1)
+    return rows.select(*(found[c].alias(c) for c in RAW_TEXT_COLUMNS))
 
 
 def write_sales_csv(df: DataFrame, folder: str) -> None:

@@ -121,20 +121,26 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return bool(self._parts(name)) or path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
+    def read(self, name: str, schema: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as stored: base rows plus rows stored here.  Of a dimension member
         that later loads changed, only the latest version is returned.
 
+        With ``among``, only rows that agree with one of its rows in all its columns are
+        read.  In a dimension these must be key columns, which versions have in common.
+
         A table missing everywhere raises unless ``schema`` is given, in
         which case it reads as an empty table of that schema.
         """
         parts = self._parts(name)
         if name in MEMBER_IDS and any(p.versions for p in parts):
-            out = latest_versions(self._versions(name, schema, parts).drop(LOAD_COLUMN), MEMBER_IDS[name]).drop(ORDER_COLUMN)
+            versions = self._versions(name, schema, parts).drop(LOAD_COLUMN)
+            versions = versions if among is None else versions.join(among, among.columns, "left_semi")
+            out = latest_versions(versions, MEMBER_IDS[name]).drop(ORDER_COLUMN)
         else:
             out = self._rows(name, schema, parts)
             if out is None:
                 return self.spark.read.parquet(self.path(name)) if schema is None else self.spark.createDataFrame([], schema)
+            out = out if among is None else out.join(among, among.columns, "left_semi")
         return out if schema is None else _typed_columns(out, schema)
 
     def _below(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:

@@ -32,13 +32,15 @@ REJECT_SCHEMA = "msg_offset bigint, topic string, topic_partition int, partition
 STATUS_SCHEMA = "msg_offset bigint, status string, reason string"
 
 
-def current_members(wh: Warehouse, spec: DimensionSpec) -> DataFrame:
-    """The members with the sequence of the message that wrote them, if one did."""
-    return wh.read(spec.table, f"{dimension_ddl(spec)}, {WRITTEN_BY} bigint")
+def current_members(wh: Warehouse, spec: DimensionSpec, events: DataFrame | None = None) -> DataFrame:
+    """The members, or those that ``events`` name, with the sequence of the message that
+    wrote them, if one did."""
+    named = None if events is None else events.select(*spec.key).distinct()
+    return wh.read(spec.table, f"{dimension_ddl(spec)}, {WRITTEN_BY} bigint", among=named)
 
 
-def current_star(wh: Warehouse) -> dict[str, DataFrame]:
-    star = {spec.table: current_members(wh, spec) for spec in DIMENSIONS}
+def current_star(wh: Warehouse, events: DataFrame | None = None) -> dict[str, DataFrame]:
+    star = {spec.table: current_members(wh, spec, events) for spec in DIMENSIONS}
     star["fact_sales"] = wh.read("fact_sales", ddl(FACT_COLUMNS))
     return star
 
@@ -71,7 +73,8 @@ def _apply(wh: Warehouse, prepared: DataFrame, batch_id: int) -> None:
     if fresh is None:
         return
     bases = run_concurrently({table: (lambda table=table: wh.largest_id(table)) for table in ID_COLUMNS})
-    out = apply_events(accepted(fresh).select("msg_offset", *RECORD_COLUMNS), current_star(wh), bases)
+    events = accepted(fresh).select("msg_offset", *RECORD_COLUMNS)
+    out = apply_events(events, current_star(wh, events), bases)  # other members take no part
     timed = fresh.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "processed_at": F.current_timestamp()})
     rejected = fresh.where(F.col("status") == "REJECTED")
     tables = {

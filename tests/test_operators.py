@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from pawstar.operators.dimensions import first_per_key, insert_new_members, upsert_members
-from pawstar.operators.joins import lookup_id
+from pawstar.operators.joins import frequent_values, lookup_id
 from pawstar.operators.keys import assign_surrogate_keys, source_order_fields
 from pawstar.schema import SELLER, dimension_ddl
 
@@ -103,13 +103,19 @@ def test_lookup_paths_agree_and_spread_a_hot_key(spark):
     rows = [(i, "k1" if i % 3 == 0 else (f"k{i % 70}" if i % 11 else None)) for i in range(3000)]
     facts = spark.createDataFrame(rows, "rid bigint, k string")
     small = lookup_id(facts, dim, ["k"], "kid", spread=F.col("rid"))
-    salted = lookup_id(facts, dim, ["k"], "kid", spread=F.col("rid"), broadcast_rows=0, salt_buckets=8)
+    salted = lookup_id(facts, dim, ["k"], "kid", spread=F.col("rid"), broadcast_rows=0)
     assert small.count() == len(rows)
     assert sorted(small.select("rid", "kid").collect()) == sorted(salted.select("rid", "kid").collect())
     plan = salted._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_only_frequent_keys_are_found(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 100 == 1, 8).otherwise(F.col("id")).alias("k"))
+    assert sorted(frequent_values(rows, "k")) == [7, 8]
+    assert frequent_values(rows.limit(0), "k") == []
+
+
 def test_lookup_gives_one_id_per_row_even_with_repeated_keys(spark):
     dim = spark.createDataFrame([(3, "a"), (1, "a"), (2, "b")], "kid bigint, k string")
     facts = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "z")], "rid bigint, k string")
