@@ -32,7 +32,10 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())  # hold text, never tags
-HIDDEN = frozenset("head script style template noscript iframe noembed noframes object audio video canvas svg math datalist select".split())
+HIDDEN = frozenset(
+    "head title script style template noscript iframe noembed noframes object audio video canvas datalist rp "
+    "desc defs metadata annotation annotation-xml".split()  # the last four inside drawings and formulas
+)
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section "
@@ -55,15 +58,17 @@ IMPLIED_END = {
 }
 IMPLIED_END = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in IMPLIED_END.items()}
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+MARKS = {"details": "open", "option": "selected", "select": "multiple"}
 MAX_DEPTH = 200  # deeper elements are laid out as if they were closed
 MAX_WIDTH = 120  # wider cells push the rest of their own row aside, not the column
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start", "columns", "rows")
+    __slots__ = ("tag", "children", "hidden", "start", "columns", "rows", "marked")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1, columns: int = 1, rows: int = 1):
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, columns: int = 1, rows: int = 1, marked: bool = False):
         self.tag, self.hidden, self.start, self.columns, self.rows = tag, hidden, start, columns, rows
+        self.marked = marked  # open details, a selected option, a select that shows all options
         self.children: list[Element | str] = []
 
 
@@ -82,7 +87,8 @@ def _open(tag: str, text: str) -> Element:
     hidden = tag in HIDDEN or "hidden" in own or bool(INVISIBLE_STYLE.search(own.get("style", "")))
     hidden = hidden or (tag == "dialog" and "open" not in own)
     columns, rows = (min(max(_number(own.get(name)), 1), 1000) for name in ("colspan", "rowspan"))
-    return Element(tag, hidden, _number(own.get("start")), columns, rows)
+    marked = MARKS.get(tag, "") in own or (tag == "select" and _number(own.get("size")) > 1)
+    return Element(tag, hidden, _number(own.get("start")), columns, rows, marked)
 
 
 def parse(page: str) -> Element:
@@ -192,6 +198,14 @@ def _render(node: Element | str, layout: Layout) -> None:
         layout.place(_list(node))
     elif tag == "pre":
         layout.place("".join(_plain(node)).strip("\r\n").split("\n"))
+    elif tag == "select" and not node.marked:
+        options = list(_options(node))
+        for option in [o for o in options if o.marked][-1:] or options[:1]:
+            layout.words("".join(_plain(option)))
+    elif tag == "details" and not node.marked:
+        layout.fresh_line()
+        for child in [c for c in node.children if isinstance(c, Element) and c.tag == "summary"][:1]:
+            _render(child, layout)
     elif tag == "blockquote":
         layout.place(["  " + line if line else "" for line in _inner(node)])
     elif tag in BLOCKS:
@@ -214,6 +228,15 @@ def _plain(node: Element) -> Iterator[str]:
             yield from _plain(child)
 
 
+def _options(node: Element) -> Iterator[Element]:
+    for child in node.children:
+        if isinstance(child, Element) and not child.hidden:
+            if child.tag == "option":
+                yield child
+            else:
+                yield from _options(child)
+
+
 def _list(node: Element) -> list[str]:
     lines, number = [], node.start
     for child in node.children:
@@ -295,7 +318,8 @@ def visible_text(page: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
-    """``pages`` with the visible text of each page in place of its markup."""
+    """``pages`` with the visible text of each page in place of its markup, and of a
+    column that is named ``text_col`` already."""
 
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
 from pawstar.llm.suffix_dedup import repeated_passages, text_key
 from pawstar.session import materialize
 
@@ -49,7 +50,7 @@ def without(text: str, spans: list[tuple[int, int]]) -> str:
 
 def remove_long_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """``docs`` with all repeated passages of more than ``words`` words cut out of
-    ``text``, every occurrence; a text that is repeated as a whole becomes empty.
+    ``text``, every occurrence; a text that is repeated as a whole becomes empty and NULL stays NULL.
     ``words`` is 25 at least."""
 
     def codes(texts: pd.Series) -> pd.Series:
@@ -62,6 +63,8 @@ def remove_long_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     coded = materialize(coded, "word-codes")  # made once, and in no stage with other Python work
     found = repeated_passages(coded, (words + 1) * WIDTH).select("key", "spans").dropDuplicates(["key"])
     spans = coded.select(F.col("doc_id").alias("_key"), text_key().alias("key")).join(found, "key").select("_key", F.col("spans").alias("_spans"))
-    joined = docs.withColumn("_key", text_key()).join(spans.dropDuplicates(["_key"]), "_key", "left")
-    held = F.when(F.col("_spans").isNotNull(), F.col("text"))  # other texts needn't leave Spark
-    return joined.withColumn("text", F.coalesce(F.pandas_udf(cut, "string")(held, "_spans"), "text")).select(*docs.columns)
+    rows, given = set_aside(docs, but="text", _key=text_key(), _text=F.col("text"))
+    joined = rows.join(spans.dropDuplicates(["_key"]), "_key", "left")
+    held = F.when(F.col("_spans").isNotNull(), F.col("_text"))  # other texts needn't leave Spark
+    text = F.coalesce(F.pandas_udf(cut, "string")(held, "_spans"), "_text")
+    return joined.select(*given, text.alias("text")).select(*docs.columns)

@@ -6,7 +6,8 @@ moving their total: of two documents with fractional parts, one passes part of i
 expected words to the other at random, such that at least one of them becomes
 whole and each keeps its own expectation.  Documents are paired within small
 groups; each group leaves at most one fraction, and the leftovers of many groups
-meet in the next level of a tree until one per source is left, which is drawn.
+meet in the next level of a tree until one per source is left.  That document is
+taken in part, since drawing it whole could miss the target by all its words.
 
 All of it is DataFrame functions.  Random draws are hashes, so reruns agree.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
 from pawstar.session import materialize
 
 WEIGHTS = (5, 2, 1)  # of the sources in code-point order, repeating
@@ -112,7 +114,8 @@ def mix_counts(
 
     ``docs`` has ``doc_id``, ``text`` and ``source``.  Returns one row per distinct
     document with ``key`` (see ``document_key``), ``doc_id``, ``size``, ``repeats``
-    (how many equal rows there are), ``source_size``, ``target`` and ``copies``.
+    (how many equal rows there are), ``source_size``, ``target``, ``copies`` and
+    ``part``: the number of words of one more copy, 0 for all but one document a source.
     Rows equal in all three columns are one document and share its count; a
     document without words is taken once.
     """
@@ -140,19 +143,20 @@ def mix_counts(
     rounded, width = None, -(-largest // GROUP)
     while True:
         done = materialize(_round_groups(level, seed), "rounded")
-        whole = done.where("p = 0 or p = 1").select("key", "p")
+        whole = done.where("p = 0 or p = 1").select("key", F.col("p").alias("more"))
         rounded = whole if rounded is None else rounded.unionAll(whole)
         level = done.where("p > 0 and p < 1").withColumn("group", F.floor(F.col("group") / GROUP))
         if width <= 1:
             break
         width = -(-width // GROUP)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("last"), "key"), 11) / F.lit(float(1 << 53))
-    rounded = rounded.unionAll(level.select("key", F.when(draw < F.col("p"), 1.0).otherwise(0.0).alias("p")))
+    rounded = rounded.unionAll(level.select("key", F.col("p").alias("more")))
+    whole = F.floor(F.coalesce("more", F.lit(0.0)))
     return (
         wanted.drop("p", "n")
         .join(rounded, "key", "left")
-        .withColumn("copies", (F.col("base") + F.coalesce("p", F.lit(0.0))).cast("int"))
-        .drop("p", "base")
+        .withColumn("copies", (F.col("base") + whole).cast("int"))
+        .withColumn("part", F.round(F.col("size") * (F.coalesce("more", F.lit(0.0)) - whole)).cast("long"))
+        .drop("more", "base")
     )
 
 
@@ -162,11 +166,12 @@ def document_key() -> Column:
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with each row as often as ``mix_counts`` says."""
-    counts = mix_counts(docs, **options).where("copies > 0").select(F.col("key").alias("_key"), "copies")
-    return (
-        docs.withColumn("_key", document_key())
-        .join(counts, "_key")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select(*docs.columns)
-    )
+    """``docs`` with each row as often as ``mix_counts`` says, all columns as they are;
+    of the document that is taken in part, one copy ends after that many words."""
+    counts = mix_counts(docs, **options).where("copies > 0 or part > 0").select("key", "copies", "part")
+    rows, given = set_aside(docs, but="text", key=document_key(), text=F.col("text"))
+    copies = F.sequence(F.lit(1), F.col("copies") + (F.col("part") > 0).cast("int"))
+    rows = rows.join(counts, "key").withColumn("copy", F.explode(copies))
+    words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), "part", F.lit("}+"))
+    text = F.when(F.col("copy") > F.col("copies"), F.regexp_substr("text", words)).otherwise(F.col("text"))
+    return rows.select(*given, text.alias("text")).select(*docs.columns)

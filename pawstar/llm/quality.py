@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -64,9 +66,16 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Words are runs of characters other than ASCII white space; NULL and blank
     texts have none, and all their counts are 0.  ``n_repeat_words`` counts the
-    words inside three-word windows that occur at least twice in the text.
+    words inside three-word windows that occur at least twice in the text.  Columns
+    of ``docs`` named like a count give way to it.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    kept = [c for c in docs.columns if c.lower() not in COUNTS]
+    rows, given = set_aside(docs.select(*kept), text=F.coalesce(F.col(text_col), F.lit("")))
+    return _counted(rows).select(*given, "_counts.*")
+
+
+def _counted(docs: DataFrame) -> DataFrame:
+    text = F.col("text")
     words, grams, places = F.col("_words"), F.col("_grams"), F.col("_places")
     split = docs.withColumns(
         {
@@ -106,10 +115,10 @@ def measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     counts = F.struct(*COUNTS[:-1], F.when(places.isNull(), 0).otherwise(F.size(covered)).cast("long").alias(COUNTS[-1]))
     # Filters on columns made by explode stay above it.  Below, Spark would put each
     # count's whole expression in place of its name, over and over.
-    kept = [c for c in docs.columns if c not in COUNTS]
-    return repeated.select(*kept, F.explode(F.array(counts)).alias("_counts")).select(*kept, "_counts.*")
+    return repeated.select(*(c for c in docs.columns if c != "text"), F.explode(F.array(counts)).alias("_counts"))
 
 
 def good_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The rows of ``docs`` that pass; NULL and empty texts don't."""
-    return measures(docs).where(passes(rules)).select(*docs.columns)
+    """The rows of ``docs`` that pass, all columns as they are; NULL and empty texts don't."""
+    rows, given = set_aside(docs, text=F.col("text"))
+    return measures(rows).where(passes(rules)).select(*given)

@@ -58,7 +58,7 @@ def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes of each document."""
     counts = mixing.mix_counts(_table(spark, folder, "documents"))
     return counts.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken"), "source", "copies"
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies") + F.col("part")).alias("taken"), "source", "copies", "part"
     )
 
 
@@ -91,8 +91,8 @@ def find_toxic(spark: SparkSession, folder: str) -> DataFrame:
     the last third is held out, by a checksum of the id."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
-    sample = toxicity.labelled_sample(docs, labels, ~held_out).toPandas().sort_values("doc_id")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn_lexicon(sample["text"], sample["toxic"]))
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_sample(docs, labels, ~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), lexicon)
     return scored.select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

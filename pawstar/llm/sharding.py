@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
 from pawstar.operators.keys import assign_surrogate_keys
 
 ROUNDS = 6
@@ -49,13 +50,14 @@ def assign_shards(rows: DataFrame, order: list[str], shards: int = 24, seed: int
 
     Shards differ by one row at most.  ``order`` fixes the numbering; rows equal in
     it are interchangeable, NULLs come first.  Give this the id and small columns
-    only, and join large ones to the result where the shards are written.
+    only, and join large ones to the result where the shards are written.  Columns of
+    ``rows`` named ``shard`` or ``slot`` give way to the new ones; others stay.
     """
-    numbered = assign_surrogate_keys(rows, [F.col(c).asc() for c in order], "_number")
+    named, given = set_aside(rows)
+    numbered = assign_surrogate_keys(named, [F.col(f"given_{rows.columns.index(c)}").asc() for c in order], "number")
     total = numbered.count()
-    place = shuffled_place(F.col("_number") - 1, total, seed)
-    return (
-        numbered.withColumn("_place", place)
-        .withColumns({"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / shards).cast("long")})
-        .drop("_number", "_place")
+    place = shuffled_place(F.col("number") - 1, total, seed)
+    kept = [c for c, name in zip(given, rows.columns) if name.lower() not in ("shard", "slot")]
+    return numbered.withColumn("place", place).select(
+        *kept, (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).cast("long").alias("slot")
     )

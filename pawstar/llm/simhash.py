@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
 from pawstar.llm.components import connected_components
 from pawstar.session import materialize
 
@@ -211,6 +212,6 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("fingerprint"))]
     own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
     kept = groups.groupBy(*group).agg(F.min(own).alias("own")).select(F.col("own.doc_id").alias("_id"), F.col("own.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    chosen = hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed["_text_hash"] == kept["_hash"]), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    rows, given = set_aside(docs, own_id=F.col("doc_id"), own_hash=F.xxhash64("text"))
+    chosen = rows.join(kept, F.col("own_id").eqNullSafe(F.col("_id")) & (F.col("own_hash") == F.col("_hash")), "left_semi")
+    return chosen.dropDuplicates(["own_id", "own_hash"]).select(*given)

@@ -30,6 +30,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.llm.columns import set_aside
 from pawstar.session import materialize
 
 CORE = 64  # bytes of an anchor
@@ -242,16 +243,19 @@ def _splitters(packs: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     return first[order], second[order]
 
 
-def _dealt(texts: list, runs: list, length: int, splitters: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """A pack's suffixes by range, each range's in the order of the first token:
-    range, places in the pack's own order, both tokens."""
+def _dealt(texts: list, runs: list, length: int, splitters: tuple) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A pack's suffixes by range, each head once: range, places in the pack's own order,
+    how many of them each head has, and both tokens of the heads."""
     first, second = _pack_heads(texts, runs, length)
+    order = multikey_order(first, second)  # ranges ascend in this order, too
+    first, second = first[order], second[order]
+    new = np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[: len(order)]
+    heads = np.append(np.flatnonzero(new), len(order))
+    first, second = first[heads[:-1]], second[heads[:-1]]
     part = range_of(first, second, splitters)
-    order = np.lexsort((first, part))
-    edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=len(splitters[0]) + 1))
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=len(splitters[0]) + 1))
     for start, end in zip(edges[:-1], edges[1:]):
-        rows = order[start:end]
-        yield int(part[rows[0]]), rows, first[rows], second[rows]
+        yield int(part[start]), order[heads[start] : heads[end]], np.diff(heads[start : end + 1]), first[start:end], second[start:end]
 
 
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -273,7 +277,7 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for pack, texts, runs in zip(batch["pack"], batch["bytes"], batch["runs"]):
-                rows = [(r, pack, a.tobytes(), b.tobytes()) for r, _, a, b in _dealt(texts, runs, length, splitters)]
+                rows = [(r, pack, a.tobytes(), b.tobytes()) for r, _, _, a, b in _dealt(texts, runs, length, splitters)]
                 yield pd.DataFrame(rows, columns=["range", "pack", "first", "second"])
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
@@ -286,8 +290,9 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         out = []
         for keys, texts, runs in zip(pack["key"], pack["bytes"], pack["runs"]):
             repeated = np.zeros(int(pack["suffixes"].iloc[0]), bool)
-            for r, rows, _, _ in _dealt(texts, runs, length, splitters):
-                repeated[rows] = np.unpackbits(np.frombuffer(found[r], np.uint8), count=len(rows)).astype(bool)
+            for r, rows, times, _, _ in _dealt(texts, runs, length, splitters):
+                elsewhere = np.unpackbits(np.frombuffer(found[r], np.uint8), count=len(times)).astype(bool)
+                repeated[rows] = np.repeat(elsewhere | (times > 1), times)
             at = 0
             for key, text, own in zip(keys, texts, runs):
                 windows = [np.zeros(0, np.int64)]
@@ -319,5 +324,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     cut would split goes with it; a text that is repeated as a whole becomes empty."""
     found = repeated_passages(docs, length).dropDuplicates(["key"]).select(F.col("key").alias("_key"), F.col("kept").alias("_kept"))
     cut = F.regexp_replace(F.make_valid_utf8(F.col("_kept").cast("string")), "\uFFFD", "")
-    joined = docs.withColumn("_key", text_key()).join(found, "_key", "left")
-    return joined.withColumn("text", F.when(F.col("_kept").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    rows, given = set_aside(docs, but="text", _key=text_key(), _text=F.col("text"))
+    text = F.when(F.col("_kept").isNull(), F.col("_text")).otherwise(cut)
+    return rows.join(found, "_key", "left").select(*given, text.alias("text")).select(*docs.columns)

@@ -46,7 +46,8 @@ def unpack_bits(payload: bytes, bits: int, start: int, count: int) -> np.ndarray
 def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, vocabulary_size: int) -> None:
     """Encode every whole text, add ``end_id``, and write all ids in ``doc_id`` order.
 
-    NULL and empty texts have only the end id; a NULL ``doc_id`` comes first.  The
+    NULL and empty texts have only the end id; a NULL ``doc_id`` comes first, and texts
+    that share an id follow one another in the order of their hashes.  The
     texts are put in order before they are encoded: setting the ranges reads them
     twice, which encoding twice would make dear.
     """
@@ -69,7 +70,10 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary_file: str, end_id
                 number, start = number + 1, start + len(ids)
 
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
+    # Rows that share an id are in the order of their texts' hashes, and dealt to several ranges.
+    order = ["doc_id", "hash", "row"]
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order).select("doc_id", "text")
     layout = f"shard int, block int, start long, bits int, doc_ids array<{kind}>, lengths array<long>, payload binary"
     ordered.mapInArrow(encode, layout).write.parquet(f"{folder}/blocks")
     sums = _blocks(docs.sparkSession, folder).groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))

@@ -13,12 +13,9 @@ class, so what the driver holds has a fixed bound at any corpus size.
 
 from __future__ import annotations
 
-import heapq
 import math
-import zlib
 from bisect import bisect_right
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -27,6 +24,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawstar.session import materialize
+
 MAX_LABELLED = 3000  # labelled documents of each class that the lexicon is learned from
 PREFIX_LENGTHS = range(4, 9)
 MIN_TOXIC_DOCUMENTS = 3  # an entry needs as many, and MIN_TOXIC_SHARE of all toxic ones
@@ -67,36 +66,40 @@ class Lexicon:
         return 1 / (1 + math.exp(-min(30.0, self.offset + self.slope * density)))
 
 
-def learn_lexicon(texts: Iterable[str | None], toxic: Iterable[int]) -> Lexicon:
+def learn_lexicon(sample: DataFrame) -> Lexicon:
     """Choose the word beginnings that set toxic documents apart.
 
-    A longer beginning is dropped where a shorter one already says as much.
-    Words of clean documents that begin like an entry become its exceptions.
+    ``sample`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1).  A longer beginning is
+    dropped where a shorter one already says as much.  Words of clean documents that begin
+    like an entry become its exceptions.  Only entries and exceptions reach the driver.
     """
-    seen = {0: Counter(), 1: Counter()}
-    words_in = {0: Counter(), 1: Counter()}
-    documents, known = Counter(), set()
-    for text, label in zip(texts, toxic):
-        words = set(fold(text).split())
-        # near copies share their smallest word hashes; one of them speaks for all
-        sketch = tuple(heapq.nsmallest(3, (zlib.crc32(w.encode("utf-8", "replace")) for w in words)))
-        if sketch in known:
-            continue
-        known.add(sketch)
-        documents[int(label)] += 1
-        words_in[int(label)].update(words)
-        seen[int(label)].update({w[:n] for w in words for n in PREFIX_LENGTHS if len(w) >= n})
-    least = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * documents[1])
+
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.map(fold, na_action=None).astype(object)
+
+    words = F.array_distinct(F.array_remove(F.split(F.pandas_udf(folded, "string")("text"), " "), ""))
+    rows = sample.select("doc_id", F.col("toxic").cast("int").alias("toxic"), words.alias("words"))
+    # Near copies share their smallest word hashes; one of them speaks for all.
+    sketch = F.slice(F.array_sort(F.transform("words", lambda w: F.crc32(w.cast("binary")))), 1, 3)
+    chosen = rows.groupBy(sketch.alias("sketch")).agg(F.min(F.struct("doc_id", "toxic", "words")).alias("own"))
+    chosen = materialize(chosen.select("own.toxic", "own.words"), "labelled-words")
+
+    def counts(parts: Column) -> DataFrame:
+        return chosen.select("toxic", F.explode(parts).alias("part")).groupBy("part").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+
+    beginnings = lambda w: F.array(*(F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in PREFIX_LENGTHS))
+    least = max(MIN_TOXIC_DOCUMENTS, MIN_TOXIC_SHARE * chosen.where("toxic = 1").count())
+    telling = counts(F.array_distinct(F.array_compact(F.flatten(F.transform("words", beginnings))))).where(
+        (F.col("bad") >= least) & (F.col("bad") >= MIN_PRECISION * (F.col("bad") + F.col("good")))
+    )
     weights: dict[str, float] = {}
-    for prefix, bad in sorted(seen[1].items(), key=lambda x: (len(x[0]), x[0])):
-        good = seen[0][prefix]
-        if bad < least or bad < MIN_PRECISION * (bad + good):
-            continue
-        if any(" " + prefix[:n] in weights for n in PREFIX_LENGTHS if n < len(prefix)):
-            continue
-        weights[" " + prefix] = math.log((bad + 0.5) / (good + 0.5))
-    exceptions = [f" {w} " for w, n in words_in[0].items() if n > words_in[1][w] and any(" " + w[:k] in weights for k in PREFIX_LENGTHS)]
-    return Lexicon(weights, tuple(sorted(exceptions)))
+    for row in sorted(telling.collect(), key=lambda r: (len(r["part"]), r["part"])):
+        if not any(" " + row["part"][:n] in weights for n in PREFIX_LENGTHS if n < len(row["part"])):
+            weights[" " + row["part"]] = math.log((row["bad"] + 0.5) / (row["good"] + 0.5))
+    entries = [w[1:] for w in weights]
+    begins = F.arrays_overlap(beginnings(F.col("part")), F.array(*map(F.lit, entries)).cast("array<string>"))
+    harmless = counts(F.col("words")).where(F.col("good") > F.col("bad")).where(begins)
+    return Lexicon(weights, tuple(sorted(f" {row['part']} " for row in harmless.collect())))
 
 
 def matcher(lexicon: Lexicon):

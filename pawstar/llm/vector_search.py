@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawstar.session import materialize
+
 QUERY_BLOCK = 4096  # queries sent to the tasks at once; more are searched in further blocks
 LEVELS = (1, 4, 16)  # segments per vector, coarse to fine
 PAIRS = 1 << 17  # pairs handled at once, which bounds memory
@@ -106,7 +108,9 @@ def best_matches(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
             for best in by_length.values():
                 yield best.best.assign(query_id=best.ids[best.best["query"].to_numpy(np.int64)])[["query_id", "vec_id", "score"]]
 
-        found.append(vectors.mapInPandas(search, "query_id long, vec_id long, score double"))
+        # Stored at once, so that only one block of queries is held at a time.
+        found.append(materialize(vectors.mapInPandas(search, "query_id long, vec_id long, score double"), "matches"))
+        sent.destroy()
     every = found[0]
     for more in found[1:]:
         every = every.unionAll(more)

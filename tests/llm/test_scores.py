@@ -60,7 +60,8 @@ def test_toxicity_learns_disguised_words(spark):
     # Made-up labelled texts; "zorgle" stands for an insult.
     clean = [prose(i, 60) + (" zorgland" if i < 2 else "") for i in range(40)]
     toxic = [prose(i, 60) + f" you {w}" for i, w in enumerate(["zorgle", "Zorgles", "zorgled"] * 12, 100)]
-    lexicon = toxicity.learn_lexicon(clean + toxic, [0] * 40 + [1] * 36)
+    sample = [(i, text, int(i >= 40)) for i, text in enumerate([*clean, *toxic, None])]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(sample, "doc_id long, text string, toxic int"))
     rows = [(1, "such a z0rgle you are"), (2, "zorgland gardens"), (3, None), (4, ""), (5, "what a zоrgle!"), (6, "quiet rivers")]
     scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), lexicon)
     scores = {r.doc_id: r.toxicity for r in scored.collect()}
@@ -87,6 +88,10 @@ def test_toxicity_learns_disguised_words(spark):
         ("it's <i class=x\">a</i> \"b\"", "it's a \"b\""),
         ("a<!-->b<!--->c<!-- > -->d</ x>e", "abcde"),
         ("a<p title='never closed", "a"),
+        ("<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> <svg><title>t</title><text>drawn</text></svg>", "x=2 drawn"),
+        ("<title>t</title>in <select><option>a<option selected>b</select> and <select><optgroup><option>c<option>d</select>", "in b and c"),
+        ("<select multiple><option>a<option>b</select>", "a\nb"),
+        ("<details><summary>more</summary>x</details><details open><summary>less</summary>y</details>", "more\nless\ny"),
         ("<table><tr><td colspan=2>both sides<td>c<tr><td>a<td>b<td>c</table>", "both sides  c\na  b        c"),
         ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>long<td>d</table>", "a  b     c\n   long  d"),
         (f"<table><tr><td>{'w' * 500}<td>x<tr><td>a<td>b</table>", f"{'w' * 500}  x\na  b"),

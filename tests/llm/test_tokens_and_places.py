@@ -83,13 +83,13 @@ def test_mix_comes_near_its_targets(spark):
     taken, target, size = defaultdict(int), {}, defaultdict(int)
     for r in mixed:
         assert 0 <= r.copies <= 2
-        taken[r.source] += r.size * r.copies
+        taken[r.source] += r.size * r.copies + r.part
         size[r.source] += r.size
         target[r.source] = r.target
     assert sum(target.values()) == pytest.approx(1.5 * sum(size.values()))
     for source, wanted in target.items():
         assert wanted <= 2 * size[source] + 1e-6
-        assert abs(taken[source] - wanted) <= 40
+        assert abs(taken[source] - wanted) < 1
     assert {(r.doc_id, r.copies) for r in mixed} == {(r.doc_id, r.copies) for r in mixing.mix_counts(docs.repartition(5)).collect()}
 
 
