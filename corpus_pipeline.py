@@ -18,6 +18,11 @@ from pawstar.session import materialize
 PASSAGE_WORDS = 50  # repeated passages of more words are removed
 
 
+def with_lengths(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` after a change of ``text``."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules; NULL and empty texts do."""
     return quality.good_documents(docs)
@@ -30,13 +35,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long passages out that other documents, or other places, hold as well."""
-    cut = long_passages.remove_long_passages(docs, PASSAGE_WORDS)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return with_lengths(long_passages.remove_long_passages(docs, PASSAGE_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources have their target weights."""
-    return mixing.mix_sources(docs)
+    """Repeat or leave out documents so that the sources have their target weights; one
+    document of a source may be taken in part."""
+    return with_lengths(mixing.mix_sources(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
