@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pawstar.plans import batch as B
 from pawstar.plans import checks as C
+from pawstar.plans import companions as CP
 from pawstar.plans import corrections as CO
 from pawstar.plans import customers as CU
 from pawstar.plans import marts as M
@@ -280,6 +281,11 @@ def customer_scores(spark: SparkSession, warehouse: str) -> DataFrame:
     return CU.customer_scores(read_star(spark, warehouse)["fact_sales"])
 
 
+def products_bought_together(spark: SparkSession, warehouse: str) -> DataFrame:
+    """For each product the five others that most of its customers also bought."""
+    return CP.products_bought_together(read_star(spark, warehouse)["fact_sales"])
+
+
 # ---------------------------------------------------------------- corrections
 def resolve_unknown_products(spark: SparkSession, warehouse: str) -> DataFrame:
     """Load the raw sales, then merge products that exist twice because brand, color and size were missing."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
@@ -206,17 +206,26 @@ class Warehouse:
             self._base_largest[name] = int(found or 0)
         return max([self._base_largest[name], *(p.largest or 0 for p in self.log.parts(self.upto) if p.table == name)])
 
+    def superseded(self, name: str) -> list[str]:
+        """Paths of the table's files here that later loads have replaced whole.  Only
+        readers of earlier commits still open them."""
+        now = self._parts(name)
+        old = [f"{self.parts_path(name)}/{p.folder}" for p in self.log.parts(self.upto) if p.table == name and p not in now]
+        whole = bool(now) and now[0].replaces and path_exists(self.spark, self.path(name))
+        return [self.path(name), *old] if whole else old
+
     @contextmanager
-    def load(self, load_id: str) -> Iterator[Load]:
+    def load(self, load_id: str, alone: Iterable[str] = ()) -> Iterator[Load]:
         """Store several tables as one load.  What is appended inside the block becomes
         visible when it ends; if it fails, nothing does.  Raises ``ConcurrentLoad`` if
         another load has changed the same star tables since this warehouse was pinned
-        (see ``as_committed``) or, if it isn't, since the block began."""
+        (see ``as_committed``) or, if it isn't, since the block began.  The same holds for
+        the tables named in ``alone``."""
         since = self.log.newest() if self.upto is None else self.upto
         load = Load(self, load_id)
         yield load
         if load.parts:
-            self.log.add(load.parts, since, EXCLUSIVE)
+            self.log.add(load.parts, since, EXCLUSIVE.union(alone))
 
     def append(self, name: str, df: DataFrame, load_id: str) -> int | None:
         """Append ``df`` as load ``load_id``; returns the rows written, or None
