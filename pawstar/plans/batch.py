@@ -18,6 +18,7 @@ from pawstar.operators.joins import lookup_id
 from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order, source_order_fields
 from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
+from pawstar.plans.sums import summed_facts
 from pawstar.schema import DIMENSIONS, FACT_COLUMNS, PRODUCT, DimensionSpec, ddl, dimension_ddl
 from pawstar.session import materialize, run_concurrently
 from pawstar.sources.commits import until_alone
@@ -153,7 +154,8 @@ def refresh_marts(
     star: dict[str, DataFrame] | None = None,
     target=None,
 ) -> dict[str, int]:
-    """Recompute the twenty marts from the stored star and write each as a table.
+    """Build the twenty marts from the stored star and write each as a table.  Of the
+    facts, only those of new loads are read (see ``sums``), unless ``star`` gives them.
 
     Marts go to ``target`` (anything with ``write(name, df, mode)``, such as a
     ``Warehouse`` or a ``JdbcTarget``), by default the warehouse itself.
@@ -161,8 +163,10 @@ def refresh_marts(
     written per mart.
     """
     target = target or warehouse
-    star = dict(star or star_inputs(warehouse.as_committed()))
-    star["fact_sales"] = FactSummary.of(star["fact_sales"])
+    now = warehouse.as_committed()
+    star = dict(star or star_inputs(now) | {"fact_sales": summed_facts(now)})
+    if not isinstance(star["fact_sales"], FactSummary):
+        star["fact_sales"] = FactSummary.of(star["fact_sales"])
     # A warehouse shows all of them at once.
     with target.load(f"marts-{uuid.uuid4().hex}") if isinstance(target, Warehouse) else nullcontext(target) as store:
         writes = {name: (lambda name=name, build=build: store.write(name, build(star), mode)) for name, build in MARTS.items()}

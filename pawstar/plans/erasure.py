@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pawstar.functions.text import strip_space
 from pawstar.operators.joins import lookup_id
 from pawstar.plans.batch import refresh_marts, star_inputs
+from pawstar.plans.sums import summed_facts
 from pawstar.schema import CUSTOMER, WRITTEN_BY, dimension_ddl
 from pawstar.session import materialize, run_concurrently, scratch_scope
 from pawstar.sources.commits import until_alone
@@ -88,7 +89,7 @@ def _erase(requested: DataFrame, now: Warehouse, load_id: str) -> None:
         tables |= {name: _without_mentions(*marked) for name, marked in messages.items()}
         writes = {name: (lambda name=name, df=df: load.replace(name, df)) for name, df in tables.items()}
         run_concurrently(writes | {ERASURES: lambda: load.append(ERASURES, report)})
-        refresh_marts(now, star=star | {CUSTOMER.table: left}, target=load)
+        refresh_marts(now, star=star | {CUSTOMER.table: left, "fact_sales": summed_facts(now)}, target=load)
 
 
 def _without_customer(rows: DataFrame, people: DataFrame, size: int) -> DataFrame:

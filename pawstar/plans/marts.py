@@ -62,15 +62,22 @@ class FactSummary:
     @classmethod
     def of(cls, fact: DataFrame, per: tuple[str, ...] = ()) -> "FactSummary":
         """Summarise ``fact``; with ``per``, separately for each value of those columns."""
+        return cls(materialize(cls.sums(fact, per), "summary"))
+
+    @staticmethod
+    def sums(fact: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
         sets = [[F.col(c) for c in (*per, *group)] for group in SUMMARY_SETS]
         grouped = _with_period(fact).groupingSets(sets, *per, *GROUP_KEYS)
-        frame = grouped.agg(F.grouping_id().alias("_gid"), *_measures())
-        return cls(materialize(frame, "summary"))
+        return grouped.agg(F.grouping_id().alias("_gid"), *_measures())
+
+    @staticmethod
+    def added(sums: DataFrame) -> DataFrame:
+        """Sums over several sets of facts, added up."""
+        return sums.groupBy("_gid", *GROUP_KEYS).agg(*[F.sum(m).alias(m) for m in _MEASURES])
 
     def up_to(self, column: str, last) -> "FactSummary":
         """The summary over all rows whose ``column`` (one of ``per``) is at most ``last``."""
-        rows = self.frame.where(F.col(column) <= last).groupBy("_gid", *GROUP_KEYS)
-        return FactSummary(rows.agg(*[F.sum(m).alias(m) for m in _MEASURES]))
+        return FactSummary(self.added(self.frame.where(F.col(column) <= last)))
 
     @staticmethod
     def _gid(keys: tuple[str, ...]) -> int:

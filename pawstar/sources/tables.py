@@ -27,8 +27,11 @@ ORDER_COLUMN = "load_no"  # the number of the load's commit, 0 in the base table
 MEMBER_IDS = {spec.table: spec.id_col for spec in DIMENSIONS}
 ID_COLUMNS = MEMBER_IDS | {"fact_sales": "sale_id"}
 APPLIED_MESSAGES = "stream_offsets"
+FACT_SUMS = "fact_sums"
+SUMMED_UPTO = "summed_upto"  # the number of the last commit whose facts are in the sums
 # Two loads that change one of these have to know of each other: ids continue, and messages count once.
 EXCLUSIVE = frozenset({*ID_COLUMNS, APPLIED_MESSAGES})
+_LARGEST = ID_COLUMNS | {FACT_SUMS: SUMMED_UPTO}  # columns whose maximum the log keeps
 _PART = "part"
 
 
@@ -83,7 +86,7 @@ class Load:
 
     def _store(self, name: str, df: DataFrame, **marks: bool) -> int:
         folder, seen = f"{_PART}=p{uuid.uuid4().hex}", Observation()
-        largest = F.max(ID_COLUMNS[name]) if ID_COLUMNS.get(name) in df.columns else F.lit(None).cast("bigint")
+        largest = F.max(_LARGEST[name]) if _LARGEST.get(name) in df.columns else F.lit(None).cast("bigint")
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"), largest.alias("largest"))
         counted.write.parquet(f"{self._warehouse.parts_path(name)}/{folder}")
         found = seen.get
@@ -112,14 +115,14 @@ class Warehouse:
         pinned.upto = self.log.newest() if self.upto is None else self.upto
         return pinned
 
-    def _parts(self, name: str) -> list[Part]:
-        """The parts that make up the table now."""
+    def parts(self, name: str) -> list[Part]:
+        """The parts that make up the table now, in the order of their commits."""
         parts = [p for p in self.log.parts(self.upto) if p.table == name]
         last = max((i for i, p in enumerate(parts) if p.replaces), default=0)
         return parts[last:]
 
     def has(self, name: str) -> bool:
-        return bool(self._parts(name)) or path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
+        return bool(self.parts(name)) or path_exists(self.spark, self.path(name)) or (self.base is not None and self.base.has(name))
 
     def read(self, name: str, schema: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as stored: base rows plus rows stored here.  Of a dimension member
@@ -131,7 +134,7 @@ class Warehouse:
         A table missing everywhere raises unless ``schema`` is given, in
         which case it reads as an empty table of that schema.
         """
-        parts = self._parts(name)
+        parts = self.parts(name)
         if name in MEMBER_IDS and any(p.versions for p in parts):
             versions = self._versions(name, schema, parts).drop(LOAD_COLUMN)
             versions = versions if among is None else versions.join(among, among.columns, "left_semi")
@@ -143,7 +146,7 @@ class Warehouse:
             out = out if among is None else out.join(among, among.columns, "left_semi")
         return out if schema is None else _typed_columns(out, schema)
 
-    def _below(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
+    def below(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
         """What lies under the parts: a table stored whole, or the base's."""
         if parts and parts[0].replaces:
             return None
@@ -156,16 +159,20 @@ class Warehouse:
         # Only some parts of a dimension say which message wrote a member.
         return self.spark.read.option("basePath", self.parts_path(name)).option("mergeSchema", name in MEMBER_IDS).parquet(*folders)
 
+    def read_parts(self, name: str, parts: list[Part]) -> DataFrame:
+        """What some loads stored in the table."""
+        return self._stored(name, parts).drop(_PART)
+
     def _rows(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
-        below = self._below(name, schema, parts)
+        below = self.below(name, schema, parts)
         if not parts:
             return below
-        own = self._stored(name, parts).drop(_PART)
+        own = self.read_parts(name, parts)
         return own if below is None else below.unionByName(own, allowMissingColumns=True)
 
     def _versions(self, name: str, schema: str | None, parts: list[Part]) -> DataFrame | None:
         """All rows with the name and the number of their load."""
-        below = self._below(name, schema, parts)
+        below = self.below(name, schema, parts)
         if below is not None:
             below = below.withColumns({LOAD_COLUMN: F.lit(""), ORDER_COLUMN: F.lit(0).cast("bigint")})
         if not parts:
@@ -180,7 +187,7 @@ class Warehouse:
     def read_versions(self, name: str, schema: str | None = None) -> DataFrame:
         """All stored rows with their ``load_id`` ('' for base rows) and ``load_no``,
         the order in which loads were committed."""
-        found = self._versions(name, schema, self._parts(name))
+        found = self._versions(name, schema, self.parts(name))
         if schema is None:
             return self.spark.read.parquet(self.path(name)) if found is None else found
         schema = f"{schema}, {LOAD_COLUMN} string, {ORDER_COLUMN} bigint"
@@ -195,13 +202,13 @@ class Warehouse:
 
     def stored_loads(self, name: str) -> int:
         """How many loads a reader of the table has to put together."""
-        return len(self._parts(name))
+        return len(self.parts(name))
 
     def largest_id(self, name: str) -> int:
         """The largest id that the table ever had, 0 if none.  The log knows those of its
         loads; only what lies below them has to be read, once."""
         if name not in self._base_largest:
-            below = self._below(name, None, [])
+            below = self.below(name, None, [])
             found = below.agg(F.max(ID_COLUMNS[name])).first()[0] if below is not None else None
             self._base_largest[name] = int(found or 0)
         return max([self._base_largest[name], *(p.largest or 0 for p in self.log.parts(self.upto) if p.table == name)])
@@ -209,7 +216,7 @@ class Warehouse:
     def superseded(self, name: str) -> list[str]:
         """Paths of the table's files here that later loads have replaced whole.  Only
         readers of earlier commits still open them."""
-        now = self._parts(name)
+        now = self.parts(name)
         old = [f"{self.parts_path(name)}/{p.folder}" for p in self.log.parts(self.upto) if p.table == name and p not in now]
         whole = bool(now) and now[0].replaces and path_exists(self.spark, self.path(name))
         return [self.path(name), *old] if whole else old
