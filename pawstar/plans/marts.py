@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawstar.operators.aggregates import as_double, exact_sum, pearson, period_growth, rest_sum, safe_ratio, top_k, total
-from pawstar.session import materialize
+from pawstar.session import materialize, run_concurrently
 
 
 GROUP_KEYS = ("product_id", "customer_id", "store_id", "supplier_id", "year", "month")
@@ -45,6 +45,13 @@ def _measures() -> list:
 
 
 _MEASURES = ["_rev", "_rest", "_qty", "_sales", "_priced", "_unit_sum", "_unit_n"]
+# What the marts show of each dimension's members.
+MEMBER_ATTRIBUTES = {
+    "product_id": ("dim_product", ["product_name", "product_category", "product_rating", "product_reviews"]),
+    "customer_id": ("dim_customer", ["customer_email", "customer_country"]),
+    "store_id": ("dim_store", ["store_name", "store_country", "store_city"]),
+    "supplier_id": ("dim_supplier", ["supplier_name", "supplier_country"]),
+}
 
 
 class FactSummary:
@@ -56,8 +63,9 @@ class FactSummary:
     row per member and month and is written to the shared folder.
     """
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, members: dict[str, DataFrame] | None = None):
         self.frame = frame
+        self.members = members or {}  # by id column: its rows with their members' attributes
 
     @classmethod
     def of(cls, fact: DataFrame, per: tuple[str, ...] = ()) -> "FactSummary":
@@ -75,18 +83,39 @@ class FactSummary:
         """Sums over several sets of facts, added up."""
         return sums.groupBy("_gid", *GROUP_KEYS).agg(*[F.sum(m).alias(m) for m in _MEASURES])
 
-    def up_to(self, column: str, last) -> "FactSummary":
-        """The summary over all rows whose ``column`` (one of ``per``) is at most ``last``."""
-        return FactSummary(self.added(self.frame.where(F.col(column) <= last)))
+    def running(self, column: str, star: dict[str, DataFrame]) -> "FactSummary":
+        """Running totals along ``column`` (the one of ``per``), from which ``up_to`` takes
+        summaries without adding or joining anything again.
+
+        A row holds from its own value up to the member's next one, so there are no more
+        rows than before.  Members' attributes are looked up here, once for all summaries.
+        """
+        member = Window.partitionBy("_gid", *GROUP_KEYS).orderBy(column)
+        so_far = member.rowsBetween(Window.unboundedPreceding, 0)
+        totals = self.frame.where(F.col(column).isNotNull()).select(
+            "_gid", *GROUP_KEYS, F.col(column).alias("_from"), F.lead(column).over(member).alias("_until"), *(F.sum(m).over(so_far).alias(m) for m in _MEASURES)
+        )
+        whole = FactSummary(materialize(totals, "running"))
+
+        def joined(id_col: str) -> DataFrame:
+            table, attrs = MEMBER_ATTRIBUTES[id_col]
+            return materialize(whole.rows((id_col,), "_from", "_until").join(star[table].select(id_col, *attrs), id_col, "left"), "running-members")
+
+        return FactSummary(whole.frame, run_concurrently({id_col: (lambda id_col=id_col: joined(id_col)) for id_col in MEMBER_ATTRIBUTES}))
+
+    def up_to(self, last) -> "FactSummary":
+        """Of running totals, the summary over all rows up to the value ``last``."""
+        holds = (F.col("_from") <= last) & (F.col("_until").isNull() | (F.col("_until") > last))
+        return FactSummary(self.frame.where(holds), {id_col: rows.where(holds) for id_col, rows in self.members.items()})
 
     @staticmethod
     def _gid(keys: tuple[str, ...]) -> int:
         return sum(1 << (len(GROUP_KEYS) - 1 - i) for i, k in enumerate(GROUP_KEYS) if k not in keys)
 
-    def rows(self, keys: tuple[str, ...]) -> DataFrame:
+    def rows(self, keys: tuple[str, ...], *also: str) -> DataFrame:
         if keys == ("year",):
             return _rollup(self.rows(("year", "month")), ["year"])
-        return self.frame.where(F.col("_gid") == self._gid(keys)).select(*keys, *_MEASURES)
+        return self.frame.where(F.col("_gid") == self._gid(keys)).select(*keys, *also, *_MEASURES)
 
 
 def _per(fact, keys: tuple[str, ...]) -> DataFrame:
@@ -98,6 +127,8 @@ def _per(fact, keys: tuple[str, ...]) -> DataFrame:
 
 
 def _joined(fact, dim: DataFrame, id_col: str, attrs: list[str]) -> DataFrame:
+    if isinstance(fact, FactSummary) and id_col in fact.members:
+        return fact.members[id_col].select(id_col, *_MEASURES, *attrs)
     return _per(fact, (id_col,)).join(dim.select(id_col, *attrs), id_col, "left")
 
 

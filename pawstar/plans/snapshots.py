@@ -25,18 +25,18 @@ def mart_history(loads: DataFrame, fact_loads: DataFrame, star: dict[str, DataFr
     """Append to every mart, per load, its rows over the facts stored up to that load,
     and return row count and revenue of each.
 
-    The facts are read once and summed per load and member; a snapshot adds up the
-    sums of its load and those before it.  ``load_no`` alone orders the loads.  A
+    The facts are read once and summed per load and member, as running totals beside the
+    member's attributes; a snapshot picks the totals that hold at its load.  ``load_no`` alone orders the loads.  A
     snapshot stored before is left as it is.
     """
     fact = star["fact_sales"].join(fact_loads.select("sale_id", "load_no"), "sale_id")
-    summary = FactSummary.of(fact, per=("load_no",))
+    summary = FactSummary.of(fact, per=("load_no",)).running("load_no", star)
     listed = loads.select("load_no", "load_id", "committed_at").distinct()
     names = [(r.load_no, r.load_id) for r in listed.select("load_no", "load_id").orderBy("load_no").collect()]
     for load_no, load_id in names:
         if target.load_done(next(iter(MARTS)), load_id):
             continue
-        snapshot = dict(star, fact_sales=summary.up_to("load_no", load_no))
+        snapshot = dict(star, fact_sales=summary.up_to(load_no))
         with target.load(load_id) as load:
             run_concurrently({name: (lambda name=name, build=build: load.append(name, build(snapshot))) for name, build in MARTS.items()})
 

@@ -1,9 +1,11 @@
 """Customer history, merged duplicates, mart snapshots and stream lag on small made-up rows."""
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from folders import data_dir
 from pawstar import jobs
@@ -90,6 +92,18 @@ def test_snapshots_follow_the_order_of_loads(spark):
     assert {r.revenue for r in rows if r.mart_name == "stores_avg_check"} == {None}
 
 
+def test_a_snapshot_joins_and_adds_up_nothing_again(spark):
+    star = star_inputs(Warehouse(spark, data_dir("sf0.001")))
+    placed = star["fact_sales"].withColumn("load_no", F.nullif(F.col("sale_id") % 4, F.lit(3)))
+    now = M.FactSummary.of(placed, per=("load_no",)).running("load_no", star).up_to(1)
+    for name in ("products_best", "customers_top10", "stores_avg_check", "suppliers_top5", "time_monthly"):
+        found = M.MARTS[name](dict(star, fact_sales=now))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Join|Aggregate|BroadcastExchange", plan), name
+        direct = M.MARTS[name](dict(star, fact_sales=placed.where("load_no <= 1").drop("load_no")))
+        assert sorted(found.collect(), key=repr) == sorted(direct.collect(), key=repr), name
+
+
 def test_last_snapshot_equals_the_current_marts(spark):
     folder = data_dir("sf0.001")
     history = jobs.mart_history(spark, folder)
