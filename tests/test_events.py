@@ -76,3 +76,9 @@ def test_publish_then_decode_round_trips(spark):
     expect = raw.select(*[blank_to_null(c).alias(c) for c in MESSAGE_FIELDS])
     got = decoded.select(*MESSAGE_FIELDS)
     assert expect.exceptAll(got).count() == 0 and got.exceptAll(expect).count() == 0
+
+
+def test_messages_are_made_after_their_rows_are_sorted(spark):
+    published = jobs.publish_sales_events(spark, data_dir("odd"))
+    stored = spark.read.parquet(*{path.rsplit("/", 1)[0] for path in published.inputFiles() if "-ids-" in path})
+    assert set(stored.columns) - {"_part", "_pos"} == set(MESSAGE_FIELDS)
