@@ -174,23 +174,30 @@ def customer_change_preview(raw_typed: DataFrame, customers: DataFrame) -> DataF
     return out.select("customer_id", "customer_email", "_d.column_name", "_d.stored_value", "_d.new_value")
 
 
+def _line_digest(columns: list[str]) -> Column:
+    """SHA-256 of a whole row of text.  Each value goes in with its length before it, a
+    NULL as a dash, so different rows never give the same input."""
+    parts = [F.coalesce(F.concat(F.length(F.col(c).cast("string")).cast("string"), F.lit(":"), F.col(c).cast("string")), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
 def file_load_summary(raw_text: DataFrame) -> DataFrame:
     """Per raw file: rows, repeated lines, sale-date usability, missing
-    customer keys and the sale-date range."""
-    whole = raw_text.groupBy(*raw_text.columns).agg(F.count(F.lit(1)).alias("_n"))
+    customer keys and the sale-date range.
+
+    Lines are compared by their digests, so a task holds 32 bytes of each line, not its text."""
     date = batch_date(F.col("sale_date"))
-    flagged = whole.select(
-        "source_file", "_n", date.alias("_date"),
+    lines = raw_text.select(
+        "source_file", _line_digest(raw_text.columns).alias("_line"), date.alias("_date"),
         (F.col("sale_date").isNotNull() & date.isNull()).alias("_bad"),
         F.col("customer_email").isNull().alias("_no_customer"),
     )
-    n = F.col("_n")
-    return flagged.groupBy("source_file").agg(
-        F.sum(n).cast("bigint").alias("raw_rows"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        F.sum(F.when(F.col("_date").isNotNull(), n).otherwise(0)).cast("bigint").alias("usable_dates"),
-        F.sum(F.when(F.col("_bad"), n).otherwise(0)).cast("bigint").alias("bad_dates"),
-        F.sum(F.when(F.col("_no_customer"), n).otherwise(0)).cast("bigint").alias("null_customer_keys"),
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        (F.count(F.lit(1)) - F.count_distinct("_line")).alias("repeated_rows"),
+        F.count("_date").alias("usable_dates"),
+        F.count_if("_bad").alias("bad_dates"),
+        F.count_if("_no_customer").alias("null_customer_keys"),
         F.min("_date").alias("first_sale_date"),
         F.max("_date").alias("last_sale_date"),
     )
