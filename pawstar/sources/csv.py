@@ -3,6 +3,7 @@
 Whether a line begins inside a quoted field depends on all lines before it, yet a large
 file is read by many tasks.  So each block of it works out both cases, a pass over the
 blocks (one row each) tells which one holds, and the blocks' lines become records.
+A small file is read whole by one task instead, which needs no shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +15,10 @@ from pawstar.schema import RAW_TEXT_COLUMNS
 from pawstar.session import materialize
 
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+'  # without its end
+WHOLE_FILE = 8 << 20  # bytes up to which a file is read whole
+_FIELD = rf'(?:{_QUOTED}"[^,\n]*+|[^",\n][^,\n]*+)?+'
+# A record with its line end; a quote that is never closed takes the rest of the text.
+RECORD = rf'(?:{_FIELD}(?:,{_FIELD})*+(?:\n|\z)|(?:{_FIELD},)*+{_QUOTED}\z)'
 # A line that ends inside a quoted field: whole fields, then one that stays open.  Text
 # behind a closing quote belongs to the field, and quotes in other fields are plain text.
 STAYS_OPEN = rf'^(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+)?+,)*+{_QUOTED}\z'
@@ -40,14 +45,27 @@ def _with_state(rows: DataFrame, group: list[str], order: str) -> DataFrame:
     return rows.withColumns(state).drop("_turns", "_settled")
 
 
-def csv_records(spark: SparkSession, pattern: str) -> tuple[DataFrame, DataFrame]:
-    """The records of all matching files as text, and the files' header records, both
-    with ``file``, ``number`` (1 for the header) and ``record``.
+def whole_files(spark: SparkSession, pattern: str, upto: int) -> DataFrame:
+    """The matching files of at most ``upto`` bytes: ``file``, its header record ``head``,
+    and all its ``records`` in order, the header first.  Empty lines don't count."""
+    texts = spark.read.text(pattern, wholetext=True).where(F.col("_metadata.file_size") <= upto)
+    filled = F.filter(F.regexp_extract_all("value", F.lit(RECORD), F.lit(0)), lambda r: ~r.isin("", "\n", "\r", "\r\n"))
+    head = F.regexp_extract("value", rf"\A(?:\r?\n)*+({RECORD})", 1)
+    return texts.select(F.col("_metadata.file_path").alias("file"), _without_end(head).alias("head"), filled.alias("records"))
+
+
+def _without_end(record: str | Column) -> Column:
+    return F.regexp_replace(record, r"\r?\n\z|\r\z", "")
+
+
+def csv_records(spark: SparkSession, pattern: str, above: int = -1) -> tuple[DataFrame, DataFrame]:
+    """The records of all matching files of more than ``above`` bytes as text, and the
+    files' header records, both with ``file``, ``number`` (1 for the header) and ``record``.
 
     Empty lines between records don't count.  A quote that is never closed makes the rest
     of its file one record, as for any CSV reader.
     """
-    lines = spark.read.option("lineSep", "\n").text(pattern).select(
+    lines = spark.read.option("lineSep", "\n").text(pattern).where(F.col("_metadata.file_size") > above).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
@@ -70,7 +88,7 @@ def csv_records(spark: SparkSession, pattern: str) -> tuple[DataFrame, DataFrame
     begun = begun.select("file", "block", "inside", before.alias("before"))
 
     one_of = lambda name: F.when(F.col("inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
-    placed = lines.join(begun, ["file", "block"]).select(
+    placed = lines.join(F.broadcast(begun), ["file", "block"]).select(
         "file", (F.col("before") + one_of("n")).alias("number"), "block", "line", "text", "after_0", one_of("open").alias("open")
     )
     alone = placed.where(~F.col("open") & ~F.col("after_0") & ~blank).select("file", "number", "text")
@@ -94,18 +112,26 @@ def read_sales_csv(spark: SparkSession, pattern: str) -> DataFrame:
     ``source_file`` is the file's base name as it is on disk; where a file has no
     ``id`` column, a record's number in its file takes its place.
     """
-    records, heads = csv_records(spark, pattern)
-    width = heads.agg(F.max(F.size(F.split("record", ",")))).first()[0] or 1
+    upto = min(WHOLE_FILE, int(spark.conf.get("spark.sql.files.maxPartitionBytes").rstrip("b")))
+    small, (records, heads) = whole_files(spark, pattern, upto), csv_records(spark, pattern, above=upto)
+    every = small.select("head").unionAll(heads.select("record"))
+    width = every.agg(F.max(F.size(F.split("head", ",")))).first()[0] or 1
     fields = [f"c{i}" for i in range(width)]
+    columns = [c for c in RAW_TEXT_COLUMNS if c != "source_file"]
 
     def values(text: Column) -> Column:
         options = {"quote": '"', "escape": '"', "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
         return F.from_csv(text, ", ".join(f"{f} string" for f in fields), options)
 
-    names = heads.select("file", values(F.regexp_replace("record", "^\uFEFF", "")).alias("h")).select("file", F.array(*(f"h.{f}" for f in fields)).alias("names"))
-    columns = [c for c in RAW_TEXT_COLUMNS if c != "source_file"]
-    places = names.select("file", F.array(*(F.array_position("names", c).cast("int") - 1 for c in columns)).alias("places"))
-    rows = records.where("number > 1").withColumn("v", values(F.col("record"))).join(places, "file")
+    def with_places(files: DataFrame, head: str) -> DataFrame:
+        """Add where each column stands in its file, -1 if nowhere."""
+        names = files.withColumn("h", values(F.regexp_replace(head, "^\uFEFF", ""))).withColumn("names", F.array(*(f"h.{f}" for f in fields)))
+        return names.withColumn("places", F.array(*(F.array_position("names", c).cast("int") - 1 for c in columns)))
+
+    whole = with_places(small, "head").select("file", "places", F.posexplode("records").alias("pos", "text"))
+    whole = whole.select("file", (F.col("pos") + 1).cast("bigint").alias("number"), _without_end("text").alias("record"), "places")
+    parts = records.join(F.broadcast(with_places(heads, "record").select("file", "places")), "file")
+    rows = whole.unionByName(parts).where("number > 1").withColumn("v", values(F.col("record")))
     rows = rows.select("file", "number", "places", F.array(*(f"v.{f}" for f in fields)).alias("values"))
     found = {c: F.get("values", F.get("places", F.lit(i))) for i, c in enumerate(columns)}
     found["id"] = F.when(F.get("places", F.lit(columns.index("id"))) >= 0, found["id"]).otherwise((F.col("number") - 1).cast("string"))
