@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pawstar.operators.dimensions import insert_new_members, with_defaults
 from pawstar.operators.joins import lookup_id
-from pawstar.operators.keys import assign_surrogate_keys, max_id, source_order, source_order_fields
+from pawstar.operators.keys import max_id, number_in_source_order, source_order_fields
 from pawstar.plans.marts import MARTS, FactSummary
 from pawstar.plans.raw import type_raw_sales
 from pawstar.plans.sums import summed_facts
@@ -29,11 +29,6 @@ def member_order() -> list:
     return source_order_fields()
 
 
-def raw_order(df: DataFrame) -> list:
-    """Source order of typed rows carrying their ``_t_`` text columns."""
-    return source_order([c for c in df.columns if c.startswith("_t_")])
-
-
 def new_members_for(raw_typed: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Insert-only load: the first raw row of each key that is not stored yet."""
     return insert_new_members(raw_typed, stored, spec, member_order())
@@ -50,7 +45,7 @@ def facts_for(
     key_cols = sorted({c for d in DIMENSIONS for c in d.key})
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = raw_typed.select(*key_cols, "sale_date", "sale_quantity", "sale_total_price", "source_id", "source_file", *text)
-    rows = assign_surrogate_keys(rows, raw_order(raw_typed), "sale_id", base_sale_id, sort_only=text)
+    rows = number_in_source_order(rows, text, "sale_id", base_sale_id)
     rows = with_defaults(rows, PRODUCT)
     for spec in DIMENSIONS:
         size = (sizes or {}).get(spec.table)

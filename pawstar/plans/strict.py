@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawstar.operators.joins import lookup_id
-from pawstar.operators.keys import assign_surrogate_keys, source_order
+from pawstar.operators.keys import number_in_source_order
 from pawstar.schema import (
     DIMENSIONS,
     FACT_COLUMNS,
@@ -118,7 +118,7 @@ def strict_facts(raw_typed: DataFrame, dims: dict[str, DataFrame], base_sale_id:
     key_cols = sorted({c for d in DIMENSIONS for c in d.key})
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = raw_typed.select(*key_cols, "sale_date", "sale_quantity", "sale_total_price", "source_id", "source_file", *text)
-    rows = assign_surrogate_keys(rows, source_order(text), "sale_id", base_sale_id, sort_only=text)
+    rows = number_in_source_order(rows, text, "sale_id", base_sale_id)
     for spec in DIMENSIONS:
         rows = lookup_id(rows, dims[spec.table], spec.key, spec.id_col, spread=F.col("sale_id"))
     return rows.select(*FACT_COLUMNS)
@@ -193,7 +193,7 @@ def strict_members(raw_typed: DataFrame, spec: DimensionSpec) -> DataFrame:
     """One member per strict row, numbered 1, 2, ... in source order."""
     text = [c for c in raw_typed.columns if c.startswith("_t_")]
     rows = strict_rows(raw_typed, spec).select("source_file", "source_id", *text, *spec.columns)
-    return assign_surrogate_keys(rows, source_order(text), spec.id_col, 0, sort_only=text).select(*spec.stored_columns)
+    return number_in_source_order(rows, text, spec.id_col).select(*spec.stored_columns)
 
 
 def load_star_strict(raw_typed: DataFrame, warehouse, load_id: str = "strict") -> list[tuple[str, bool, int]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pawstar.operators.dimensions import first_per_key, insert_new_members, upsert_members
 from pawstar.operators.joins import frequent_values, lookup_id
-from pawstar.operators.keys import assign_surrogate_keys, source_order_fields
+from pawstar.operators.keys import assign_surrogate_keys, number_in_source_order, source_order_fields, with_ties
 from pawstar.schema import SELLER, dimension_ddl
 
 
@@ -27,6 +27,24 @@ def test_surrogate_ids_on_empty_input(spark):
     assert assign_surrogate_keys(df, [F.col("k").asc()], "id", base=5).count() == 0
 
 
+def test_only_repeated_lines_are_sorted_with_their_text(spark):
+    rng = random.Random(3)
+    lines = [("a.csv", n, f"x{n}", None) for n in range(300)]
+    lines += [(rng.choice(["a.csv", "b.csv", None]), rng.choice([1, 2, None]), rng.choice(["p", "q", None]), rng.choice(["", "z", None])) for _ in range(300)]
+    df = spark.createDataFrame(lines, "source_file string, source_id bigint, t string, u string").repartition(7)
+    df = df.withColumns({"was_t": F.col("t"), "was_u": F.col("u")})
+    ties = {(r.source_file, r.source_id) for r in with_ties(df, ["t", "u"]).where("_ties is not null").collect()}
+    assert ties == {line[:2] for line in lines if sum(line[:2] == other[:2] for other in lines) > 1}
+
+    def nulls_first(v):
+        return (v is not None, v or "")
+
+    got = number_in_source_order(df, ["t", "u"], "sid", 10).orderBy("sid").collect()
+    assert [r.sid for r in got] == list(range(11, 611))
+    expect = sorted(lines, key=lambda r: (nulls_first(r[0]), r[1] is None, r[1] or 0, nulls_first(r[2]), nulls_first(r[3])))
+    assert [(r.source_file, r.source_id, r.was_t, r.was_u) for r in got] == expect
+
+
 def _seller_rows(spark, rows):
     schema = "source_file string, source_id bigint, " + ", ".join(f"{c} string" for c in SELLER.columns)
     return spark.createDataFrame(rows, schema)
